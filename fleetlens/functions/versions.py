@@ -37,7 +37,8 @@ def parse_bound(text: str) -> tuple[int, int, int, int]:
     parts = [int(p) for p in text.strip().split(".")]
     if not 1 <= len(parts) <= 4:
         raise ValueError(f"version bound must have one to four parts: {text!r}")
-    return tuple(parts + [0] * (4 - len(parts)))  # type: ignore[return-value]
+    padded = parts + [0] * (4 - len(parts))
+    return padded[0], padded[1], padded[2], padded[3]
 
 
 def _as_array(parts: Column) -> Column:

@@ -2,11 +2,20 @@
 
 import pytest
 
-from fleetlens.plans import metrics
+from fleetlens.plans import capacity, metrics
 from tests.oracle import assert_same, duck
 
 CASES = {
     "priority_items": (metrics.priority_items, metrics.PRIORITY_ITEMS_SQL),
+    "file_inventory": (capacity.file_inventory, capacity.FILE_INVENTORY_SQL),
+    "file_space_union": (capacity.file_space_union, capacity.FILE_SPACE_UNION_SQL),
+    "shrink_rank": (capacity.shrink_rank, capacity.SHRINK_RANK_SQL),
+    "shrink_plan": (capacity.shrink_plan, capacity.SHRINK_PLAN_SQL),
+    "file_volume_match": (capacity.file_volume_match, capacity.FILE_VOLUME_MATCH_SQL),
+    "volume_discovery": (capacity.volume_discovery, capacity.VOLUME_DISCOVERY_SQL),
+    "volume_eligibility": (capacity.volume_eligibility, capacity.VOLUME_ELIGIBILITY_SQL),
+    "volume_reclaim": (capacity.volume_reclaim, capacity.VOLUME_RECLAIM_SQL),
+    "capacity_report": (capacity.capacity_report, capacity.CAPACITY_REPORT_SQL),
 }
 
 
