@@ -46,15 +46,18 @@ def _as_array(parts: Column) -> Column:
 
 
 def version_number(parts: Column) -> Column:
-    """``major + minor/100 + build/1e6 + revision/1e8`` as an exact decimal(18,8)."""
-    d = "decimal(38,10)"
-    total = (
-        parts["major"].cast(d)
-        + parts["minor"].cast(d) / F.lit(100).cast(d)
-        + parts["build"].cast(d) / F.lit(1000000).cast(d)
-        + parts["revision"].cast(d) / F.lit(100000000).cast(d)
+    """``major + minor/100 + build/1e6 + revision/1e8`` as an exact decimal(18,8).
+
+    The sum is formed in integer hundred-millionths and scaled once, so no digit is lost to
+    decimal division.
+    """
+    units = (
+        parts["major"].cast("decimal(38,0)") * 100000000
+        + parts["minor"].cast("decimal(38,0)") * 1000000
+        + parts["build"].cast("decimal(38,0)") * 100
+        + parts["revision"].cast("decimal(38,0)")
     )
-    return total.try_cast("decimal(18,8)")
+    return (units.cast("decimal(28,0)") * F.lit("0.00000001").cast("decimal(9,8)")).try_cast("decimal(18,8)")
 
 
 def skip_reason(parts: Column, minimum: str | None, maximum: str | None) -> Column:

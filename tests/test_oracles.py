@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import capacity, metrics
+from fleetlens.plans import capacity, inventory, metrics
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -16,6 +16,19 @@ CASES = {
     "volume_eligibility": (capacity.volume_eligibility, capacity.VOLUME_ELIGIBILITY_SQL),
     "volume_reclaim": (capacity.volume_reclaim, capacity.VOLUME_RECLAIM_SQL),
     "capacity_report": (capacity.capacity_report, capacity.CAPACITY_REPORT_SQL),
+    "instances_union": (inventory.instances_union, inventory.INSTANCES_UNION_SQL),
+    "instance_pivot": (inventory.instance_pivot, inventory.INSTANCE_PIVOT_SQL),
+    "instance_property_grid": (inventory.instance_property_grid, inventory.INSTANCE_PROPERTY_GRID_SQL),
+    "instances_filter": (inventory.instances_filter, inventory.INSTANCES_FILTER_SQL),
+    "server_paths": (inventory.server_paths, inventory.SERVER_PATHS_SQL),
+    "group_server_counts": (inventory.group_server_counts, inventory.GROUP_SERVER_COUNTS_SQL),
+    "group_version_matrix": (inventory.group_version_matrix, inventory.GROUP_VERSION_MATRIX_SQL),
+    "version_gate": (inventory.version_gate, inventory.VERSION_GATE_SQL),
+    "version_inventory": (inventory.version_inventory, inventory.VERSION_INVENTORY_SQL),
+    "target_selection": (inventory.target_selection, inventory.TARGET_SELECTION_SQL),
+    "property_usage": (inventory.property_usage, inventory.PROPERTY_USAGE_SQL),
+    "property_conflicts": (inventory.property_conflicts, inventory.PROPERTY_CONFLICTS_SQL),
+    "inventory_discovery": (inventory.inventory_discovery, inventory.INVENTORY_DISCOVERY_SQL),
 }
 
 
