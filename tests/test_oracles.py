@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import capacity, inventory, metrics
+from fleetlens.plans import capacity, fleet, inventory, logs, metrics
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -29,6 +29,17 @@ CASES = {
     "property_usage": (inventory.property_usage, inventory.PROPERTY_USAGE_SQL),
     "property_conflicts": (inventory.property_conflicts, inventory.PROPERTY_CONFLICTS_SQL),
     "inventory_discovery": (inventory.inventory_discovery, inventory.INVENTORY_DISCOVERY_SQL),
+    "policy_checks": (fleet.policy_checks, fleet.POLICY_CHECKS_SQL),
+    "message_errors": (fleet.message_errors, fleet.MESSAGE_ERRORS_SQL),
+    "ack_summary": (fleet.ack_summary, fleet.ACK_SUMMARY_SQL),
+    "block_leaders": (fleet.block_leaders, fleet.BLOCK_LEADERS_SQL),
+    "connections_to_close": (fleet.connections_to_close, fleet.CONNECTIONS_TO_CLOSE_SQL),
+    "log_level_filter": (logs.log_level_filter, logs.LOG_LEVEL_FILTER_SQL),
+    "log_blocks": (logs.log_blocks, logs.LOG_BLOCKS_SQL),
+    "log_run_summary": (logs.log_run_summary, logs.LOG_RUN_SUMMARY_SQL),
+    "changelog_entries": (logs.changelog_entries, logs.CHANGELOG_ENTRIES_SQL),
+    "changelog_versions": (logs.changelog_versions, logs.CHANGELOG_VERSIONS_SQL),
+    "message_top_approx": (logs.message_top_approx, logs.MESSAGE_TOP_APPROX_SQL),
 }
 
 
