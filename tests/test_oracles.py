@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import capacity, fleet, inventory, logs, metrics
+from fleetlens.plans import access, capacity, fleet, inventory, logs, metrics
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -40,6 +40,12 @@ CASES = {
     "changelog_entries": (logs.changelog_entries, logs.CHANGELOG_ENTRIES_SQL),
     "changelog_versions": (logs.changelog_versions, logs.CHANGELOG_VERSIONS_SQL),
     "message_top_approx": (logs.message_top_approx, logs.MESSAGE_TOP_APPROX_SQL),
+    "principals_snapshot": (access.principals_snapshot, access.PRINCIPALS_SNAPSHOT_SQL),
+    "orphaned_users": (access.orphaned_users, access.ORPHANED_USERS_SQL),
+    "role_memberships": (access.role_memberships, access.ROLE_MEMBERSHIPS_SQL),
+    "database_owners": (access.database_owners, access.DATABASE_OWNERS_SQL),
+    "permissions_resolve": (access.permissions_resolve, access.PERMISSIONS_RESOLVE_SQL),
+    "access_script": (access.access_statements, access.ACCESS_SCRIPT_SQL),
 }
 
 
