@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import access, capacity, fleet, inventory, logs, metrics
+from fleetlens.plans import access, capacity, fleet, inventory, logs, metrics, placement
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -46,6 +46,13 @@ CASES = {
     "database_owners": (access.database_owners, access.DATABASE_OWNERS_SQL),
     "permissions_resolve": (access.permissions_resolve, access.PERMISSIONS_RESOLVE_SQL),
     "access_script": (access.access_statements, access.ACCESS_SCRIPT_SQL),
+    "place_manual": (placement.place_manual, placement.PLACE_MANUAL_SQL),
+    "place_existing": (placement.place_existing, placement.PLACE_EXISTING_SQL),
+    "place_round_robin": (placement.place_round_robin, placement.PLACE_ROUND_ROBIN_SQL),
+    "restore_paths": (placement.restore_paths, placement.RESTORE_PATHS_SQL),
+    "latest_backup": (placement.latest_backup, placement.LATEST_BACKUP_SQL),
+    "source_fallback": (placement.source_fallback, placement.SOURCE_FALLBACK_SQL),
+    "backup_manifest": (placement.backup_manifest, placement.BACKUP_MANIFEST_SQL),
 }
 
 
