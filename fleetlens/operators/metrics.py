@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.render import render_value
+from fleetlens.functions.render import render_value, sender_field
 
 ITEM_SCHEMA = "host string, key string, value string, error string"
 
@@ -237,3 +237,9 @@ def collect_metrics(spark: SparkSession, *definition_sets: Iterable[Metric], che
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sender_lines(items: DataFrame) -> DataFrame:
+    """Items as sender input lines ``- key value``; a field with a space or quote is double-quoted."""
+    line = F.concat(F.lit("- "), sender_field(F.col("key")), F.lit(" "), sender_field(F.col("value")))
+    return items.select("host", line.alias("line"))

@@ -53,6 +53,16 @@ CASES = {
     "latest_backup": (placement.latest_backup, placement.LATEST_BACKUP_SQL),
     "source_fallback": (placement.source_fallback, placement.SOURCE_FALLBACK_SQL),
     "backup_manifest": (placement.backup_manifest, placement.BACKUP_MANIFEST_SQL),
+    "metric_unpivot": (metrics.metric_unpivot, metrics.METRIC_UNPIVOT_SQL),
+    "discovery_json": (metrics.discovery_json, metrics.DISCOVERY_JSON_SQL),
+    "metric_columns": (metrics.metric_columns, metrics.METRIC_COLUMNS_SQL),
+    "metric_custom_source": (metrics.metric_custom_source, metrics.METRIC_CUSTOM_SOURCE_SQL),
+    "metric_lines": (metrics.metric_lines, metrics.METRIC_LINES_SQL),
+    "metric_collection": (metrics.metric_collection, metrics.METRIC_COLLECTION_SQL),
+    "backup_age_items": (metrics.backup_age_items, metrics.BACKUP_AGE_ITEMS_SQL),
+    "blocking_items": (metrics.blocking_items, metrics.BLOCKING_ITEMS_SQL),
+    "log_error_items": (metrics.log_error_items, metrics.LOG_ERROR_ITEMS_SQL),
+    "volume_free_items": (metrics.volume_free_items, metrics.VOLUME_FREE_ITEMS_SQL),
 }
 
 
