@@ -164,3 +164,24 @@ SELECT s.server_id, CAST(coalesce(v.n, 0) AS BIGINT) AS fixed_volumes, CAST(coal
        CAST(coalesce(f.lb, 0) AS BIGINT) AS log_bytes
 FROM fleet_servers s LEFT JOIN v ON s.server_id = v.server_id LEFT JOIN f ON s.server_id = f.server_id
 """
+
+
+# Quantiles of the fleet's free-space fraction, and the accuracy of their sketch (rank error about
+# 1 / accuracy).
+FREE_QUANTILES = (0.5, 0.9, 0.99)
+QUANTILE_ACCURACY = 10000
+
+
+def volume_free_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate fleet-wide quantiles of the free fraction of fixed volumes.
+
+    One pass with a mergeable quantile sketch; the rank error is about one in ten thousand.
+    """
+    v = Tables(spark, root).volumes.where(
+        (F.col("drive_type") == 3) & F.col("free_bytes").isNotNull() & (F.col("total_bytes") > 0)
+    )
+    frac = F.col("free_bytes").cast("double") / F.col("total_bytes").cast("double")
+    qs = v.agg(F.percentile_approx(frac, list(FREE_QUANTILES), QUANTILE_ACCURACY).alias("v"))
+    return qs.select(F.posexplode("v").alias("i", "value")).select(
+        F.element_at(F.array(*[F.lit(q) for q in FREE_QUANTILES]), F.col("i") + 1).alias("q"), "value"
+    )

@@ -10,7 +10,7 @@ from fleetlens.operators import capacity as C
 from fleetlens.operators import fleet as FL
 from fleetlens.operators import sessions as S
 from fleetlens.operators.logs import distinct_lines
-from fleetlens.plans.inventory import target_selection
+from fleetlens.plans.inventory import _PROPS_CTE, _VERSION_CTE, target_selection
 from fleetlens.sources.tables import Tables
 
 
@@ -142,3 +142,39 @@ WITH l AS (SELECT * FROM session_snapshots s
 SELECT server_id, database_name, list_sort(list(DISTINCT session_id)) AS sessions, count(DISTINCT session_id) AS session_count
 FROM l WHERE session_id >= 51 GROUP BY ALL
 """
+
+
+QUERY_FANOUT_SQL = "WITH " + _PROPS_CTE + "," + _VERSION_CTE + """,
+sel AS (SELECT ver.server_id FROM ver JOIN piv ON ver.server_id = piv.server_id
+        WHERE lower(piv.environment) = 'prod'
+          AND (CASE WHEN vp IS NULL OR vp < [10, 50, 0, 0] OR vp > [13, 0, 0, 0] THEN 1 ELSE 0 END) = 0)
+SELECT server_id AS target, database_name, count(*) AS file_count, sum(size_pages) AS size_pages
+FROM db_files WHERE server_id IN (SELECT server_id FROM sel) GROUP BY ALL
+"""
+
+QUERY_FANOUT_STATUS_SQL = "WITH " + _VERSION_CTE + """,
+r AS (SELECT server_id, count(DISTINCT database_name) AS n FROM db_files GROUP BY 1),
+g AS (SELECT server_id, CASE WHEN vp IS NULL THEN 'unknown version' WHEN vp < [10, 50, 0, 0] THEN 'below minimum'
+                             WHEN vp > [13, 0, 0, 0] THEN 'above maximum' END AS reason FROM ver)
+SELECT g.server_id AS target,
+       CASE WHEN reason IS NOT NULL THEN 'skipped' WHEN coalesce(n, 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
+       CASE WHEN reason IS NOT NULL THEN 0 ELSE coalesce(n, 0) END AS rows, reason AS error
+FROM g LEFT JOIN r ON g.server_id = r.server_id
+"""
+
+
+def distinct_logins_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per login (trimmed, any case), the number of distinct server databases it was seen in.
+
+    The count is exact: pairs are de-duplicated by a partially aggregated group-by, then counted
+    per login, so a login seen everywhere is still split over many tasks in the first step.
+    """
+    s = Tables(spark, root).session_snapshots
+    pairs = s.select(F.lower(F.trim("login_name")).alias("login"), "server_id", "database_name").distinct()
+    return pairs.groupBy("login").agg(F.count(F.lit(1)).alias("approx_databases"))
+
+
+DISTINCT_LOGINS_APPROX_SQL = """
+SELECT lower(trim(login_name)) AS login, count(DISTINCT (server_id, database_name)) AS approx_databases
+FROM session_snapshots GROUP BY 1
+"""

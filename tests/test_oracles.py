@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import access, capacity, fleet, inventory, logs, metrics, placement
+from fleetlens.plans import access, capacity, fleet, inventory, loads, logs, metrics, placement
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -63,6 +63,13 @@ CASES = {
     "blocking_items": (metrics.blocking_items, metrics.BLOCKING_ITEMS_SQL),
     "log_error_items": (metrics.log_error_items, metrics.LOG_ERROR_ITEMS_SQL),
     "volume_free_items": (metrics.volume_free_items, metrics.VOLUME_FREE_ITEMS_SQL),
+    "query_fanout": (fleet.query_fanout, fleet.QUERY_FANOUT_SQL),
+    "query_fanout_status": (fleet.query_fanout_status, fleet.QUERY_FANOUT_STATUS_SQL),
+    "distinct_logins_approx": (fleet.distinct_logins_approx, fleet.DISTINCT_LOGINS_APPROX_SQL),
+    "inventory_load": (loads.inventory_load, loads.INVENTORY_LOAD_SQL),
+    "property_values_merge": (loads.property_values_merge, loads.PROPERTY_VALUES_MERGE_SQL),
+    "capacity_snapshot_load": (loads.capacity_snapshot_load, loads.CAPACITY_SNAPSHOT_LOAD_SQL),
+    "access_snapshot_load": (loads.access_snapshot_load, loads.ACCESS_SNAPSHOT_LOAD_SQL),
 }
 
 
