@@ -9,9 +9,11 @@ works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for a table location."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -67,6 +69,36 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     same table.
     """
     current = read_current(spark, path, updates.schema)
-    merged = updates if current is None else current.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    if current is None:
+        merged = updates
+    else:
+        keys = updates.select(*[F.col(k).alias(f"__k_{k}") for k in key]).distinct()
+        cond = None
+        for k in key:
+            c = current[k].eqNullSafe(keys[f"__k_{k}"])
+            cond = c if cond is None else cond & c
+        merged = current.join(keys, cond, "left_anti").unionByName(updates)
     write_version(merged, path)
     return read_current(spark, path, updates.schema)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a location is an existing folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a finished folder into place in one file-system rename."""
+    fs, p = _fs(spark, src)
+    return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def next_version_path(spark: SparkSession, path: str) -> str:
+    """Location the next version of a table would take."""
+    vs = versions(spark, path)
+    fs, p = _fs(spark, path)
+    n = (vs[-1] if vs else 0) + 1
+    while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"v{n:06d}")):
+        n += 1
+    return f"{path}/v{n:06d}"

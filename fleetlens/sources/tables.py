@@ -88,11 +88,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a snapshot table's files as a stream with its declared schema."""
+    """Read a snapshot table's files as a stream with its declared schema.
+
+    A table stored as a folder streams every file that lands in it; a table stored as one file
+    streams that file and any later ``name-*.parquet`` files beside it.
+    """
+    from fleetlens.sources.curated import is_directory
+
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if not is_directory(spark, path):
+        path = os.path.join(root, name + "*.parquet")
+    return reader.parquet(path)
 
 
 class Tables:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import access, capacity, fleet, inventory, loads, logs, metrics, placement
+from fleetlens.plans import access, capacity, copy, fleet, inventory, loads, logs, metrics, placement
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -70,6 +70,10 @@ CASES = {
     "property_values_merge": (loads.property_values_merge, loads.PROPERTY_VALUES_MERGE_SQL),
     "capacity_snapshot_load": (loads.capacity_snapshot_load, loads.CAPACITY_SNAPSHOT_LOAD_SQL),
     "access_snapshot_load": (loads.access_snapshot_load, loads.ACCESS_SNAPSHOT_LOAD_SQL),
+    "copy_tables": (copy.copy_tables, copy.COPY_TABLES_SQL),
+    "copy_post_sql": (copy.copy_post_sql, copy.COPY_POST_SQL_SQL),
+    "query_multi_result": (copy.query_multi_result, copy.QUERY_MULTI_RESULT_SQL),
+    "query_source": (copy.query_source, copy.QUERY_SOURCE_SQL),
 }
 
 
