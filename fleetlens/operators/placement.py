@@ -145,6 +145,9 @@ def place_biggest_first(files: DataFrame, volumes: DataFrame) -> DataFrame:
     smaller name. A file that fits nowhere gets error ``no volume`` and placing goes on; its
     database is marked ``job_failed``.
     """
+    from fleetlens.session import ship_package
+
+    ship_package(files.sparkSession)
     f = files.select("server_id", "database_name", "file_id", "type_code", "size_bytes")
     v = volumes.where(F.col("free_bytes").isNotNull()).select("server_id", "name", "free_bytes", "tags")
     placed = f.groupBy("server_id").cogroup(v.groupBy("server_id")).applyInPandas(_place_server, _PLACED_SCHEMA)

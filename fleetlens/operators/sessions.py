@@ -122,6 +122,9 @@ def block_leaders(snapshots: DataFrame) -> DataFrame:
     each snapshot's wait graph fits one task however many snapshots a server has. Snapshots with
     no wait link are dropped before the groups are formed.
     """
+    from fleetlens.session import ship_package
+
+    ship_package(snapshots.sparkSession)
     links = wait_links(distinct_sessions(snapshots))
     blocked_snapshots = links.where(F.col("blocker_id").isNotNull()).select(*SNAPSHOT_KEY).distinct()
     graph = links.join(blocked_snapshots, SNAPSHOT_KEY, "left_semi")
