@@ -99,11 +99,10 @@ def standard_metrics(spark: SparkSession, root: str) -> list[M.Metric]:
     files = _file_sizes(spark, root).groupBy("server_id", "host", "database_name").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_pages").alias("size_pages")
     ).drop("server_id")
-    broken = Tables(spark, root).db_files.select("server_id", "no_such_column")
     return [
         M.Metric("mssql.files[?database_name,?]", files),
         M.Metric("mssql.sessions[?]", lambda s: _session_counts(s, root)),
-        M.Metric("mssql.broken[?]", lambda s: broken),
+        M.Metric("mssql.broken[?]", lambda s: Tables(s, root).db_files.select("server_id", "no_such_column")),
     ]
 
 
