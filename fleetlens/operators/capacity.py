@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import SYSTEM_DATABASES, like_any, with_final_backslash
+from fleetlens.operators.ordering import number_within
 
 PAGE_BYTES = 8192
 FILE_KEY = ["server_id", "database_name", "file_id"]
@@ -59,12 +60,12 @@ def rank_files(db_files: DataFrame, min_free_pages: int | None = 128, where: Col
         *FILE_KEY, "logical_name", "type_code", "type_desc", "size_pages", "used_pages",
         (F.col("size_pages") - F.col("used_pages")).alias("free_pages"),
     )
-    w = Window.partitionBy("server_id").orderBy(
-        F.when(F.col("type_code") == 1, 0).otherwise(1), F.col("free_pages").asc_nulls_last(),
-        "database_name", "file_id",
-    )
-    ranked = files
-    ranked = ranked.withColumn("rank", F.row_number().over(w))
+    order = [
+        F.when(F.col("type_code") == 1, 0).otherwise(1),
+        F.when(F.col("free_pages").isNull(), 1).otherwise(0), F.col("free_pages"),
+        F.col("database_name"), F.col("file_id"),
+    ]
+    ranked = number_within(files, ["server_id"], order, "rank")
     if min_free_pages is not None:
         ranked = ranked.where(F.col("free_pages") >= min_free_pages)
     if where is not None:

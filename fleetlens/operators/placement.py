@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import folder_of, normalized_server_name, wildcard_regex, with_final_backslash
 from fleetlens.functions.versions import version_parts
 from fleetlens.operators.capacity import PAGE_BYTES, user_files
+from fleetlens.operators.ordering import number_within
 
 
 def _job_failed(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -83,8 +84,7 @@ def place_round_robin(files: DataFrame, folders: DataFrame) -> DataFrame:
 
     Folders are numbered by name; a server with no folder leaves its files without one.
     """
-    fw = Window.partitionBy("server_id").orderBy("database_name", "file_id")
-    f = files.withColumn("__k", F.row_number().over(fw))
+    f = number_within(files, ["server_id"], [F.col("database_name"), F.col("file_id")], "__k")
     vw = Window.partitionBy("server_id").orderBy("folder")
     v = folders.withColumn("__j", F.row_number().over(vw)).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("server_id")))
     counts = v.select(F.col("server_id").alias("__cs"), "__n").distinct()
@@ -96,21 +96,20 @@ def place_round_robin(files: DataFrame, folders: DataFrame) -> DataFrame:
 
 
 _PLACED_SCHEMA = "server_id bigint, database_name string, file_id int, volume_name string, free_after bigint, error string"
+_PLACED_COLS = ["server_id", "database_name", "file_id", "volume_name", "free_after", "error"]
 
 
-def _place_server(key, files: pd.DataFrame, vols: pd.DataFrame) -> pd.DataFrame:
+def _place_server(files: pd.DataFrame, vols: pd.DataFrame) -> pd.DataFrame:
     """Greedy placement on one server: biggest file first onto the roomiest volume that fits.
 
     Each choice changes the free space the next one sees, so the loop is sequential within a
-    server; servers are independent and run in parallel.
+    server; servers are independent.
     """
-    if files.empty:
-        return pd.DataFrame(columns=["server_id", "database_name", "file_id", "volume_name", "free_after", "error"])
     files = files.sort_values(["size_bytes", "database_name", "file_id"], ascending=[False, True, True], kind="stable")
     vols = vols.sort_values("name", kind="stable")
     names = vols["name"].tolist()
-    free = vols["free_bytes"].to_numpy(dtype=np.int64).copy() if len(vols) else np.zeros(0, dtype=np.int64)
-    tags = [set(t) if t is not None else set() for t in vols["tags"]] if len(vols) else []
+    free = vols["free_bytes"].to_numpy(dtype=np.int64).copy()
+    tags = [set(t) if t is not None else set() for t in vols["tags"]]
     out_vol, out_free, out_err = [], [], []
     for size, type_code in zip(files["size_bytes"].to_numpy(), files["type_code"].to_numpy()):
         best = -1
@@ -138,19 +137,52 @@ def _place_server(key, files: pd.DataFrame, vols: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _place_servers(pdf: pd.DataFrame) -> pd.DataFrame:
+    parts = []
+    for _, g in pdf.groupby("server_id", sort=False):
+        files = g[g["__kind"] == 0]
+        if len(files):
+            parts.append(_place_server(files, g[g["__kind"] == 1]))
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_PLACED_COLS)
+
+
+def _place_partition(batches):
+    """Place the servers of a partition sorted by server; a server cut by a batch edge is carried."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["server_id"] == pdf["server_id"].iloc[-1]
+        carry = pdf[last]
+        done = pdf[~last]
+        if len(done):
+            yield _place_servers(done)
+    if carry is not None and len(carry):
+        yield _place_servers(carry)
+
+
 def place_biggest_first(files: DataFrame, volumes: DataFrame) -> DataFrame:
     """Plan every destination server at once, biggest file first onto the eligible volume with most room.
 
-    Files and volumes are co-grouped by server; ties between equally free volumes go to the
-    smaller name. A file that fits nowhere gets error ``no volume`` and placing goes on; its
-    database is marked ``job_failed``.
+    Files and volumes are stacked and hash-partitioned by server, then each partition places its
+    servers in pandas, many servers per call; one server's files and volumes stay in one task.
+    Ties between equally free volumes go to the smaller name. A file that fits nowhere gets
+    error ``no volume`` and placing goes on; its database is marked ``job_failed``.
     """
     from fleetlens.session import ship_package
 
     ship_package(files.sparkSession)
-    f = files.select("server_id", "database_name", "file_id", "type_code", "size_bytes")
-    v = volumes.where(F.col("free_bytes").isNotNull()).select("server_id", "name", "free_bytes", "tags")
-    placed = f.groupBy("server_id").cogroup(v.groupBy("server_id")).applyInPandas(_place_server, _PLACED_SCHEMA)
+    f = files.select("server_id", F.lit(0).alias("__kind"), "database_name", "file_id", "type_code", "size_bytes",
+                     F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("free_bytes"),
+                     F.lit(None).cast("array<string>").alias("tags"))
+    v = volumes.where(F.col("free_bytes").isNotNull()).select(
+        "server_id", F.lit(1).alias("__kind"), F.lit(None).cast("string").alias("database_name"),
+        F.lit(None).cast("int").alias("file_id"), F.lit(None).cast("int").alias("type_code"),
+        F.lit(None).cast("bigint").alias("size_bytes"), "name", "free_bytes", "tags")
+    both = f.unionByName(v).repartition("server_id").sortWithinPartitions("server_id", "__kind")
+    placed = both.mapInPandas(_place_partition, _PLACED_SCHEMA)
     return placed.withColumn("job_failed", _job_failed(placed, ["server_id", "database_name"]))
 
 

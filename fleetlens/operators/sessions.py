@@ -25,26 +25,15 @@ def wait_links(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _rank_snapshot(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Blocked counts of one snapshot's wait graph, where every session waits on at most one other.
+def _blocked_counts(parent: np.ndarray) -> np.ndarray:
+    """Blocked count of every node of a forest of wait graphs where each node waits on at most one.
 
-    A session X blocks every session whose chain of waits reaches X. Off a cycle that is X's
-    subtree in the reversed forest; on a cycle it is the whole component hanging on the cycle.
-    Both are found in linear time: cycles by walking each chain once, subtree sizes by adding
-    sizes from the deepest sessions up.
+    A node X blocks every node whose chain of waits reaches X. Off a cycle that is X's subtree
+    in the reversed forest; on a cycle it is the whole component hanging on the cycle. Both take
+    linear time: cycles by walking each chain once, subtree sizes by adding sizes from the
+    deepest nodes up.
     """
-    server_id, snapshot_ts = pdf["server_id"].iloc[0], pdf["snapshot_ts"].iloc[0]
-    sessions = pdf["session_id"].to_numpy()
-    blockers = pdf["blocker_id"].to_numpy()
-    nodes = np.unique(np.concatenate([sessions, blockers[~pd.isna(blockers)].astype(sessions.dtype)]))
-    index = {int(s): i for i, s in enumerate(nodes)}
-    n = len(nodes)
-    parent = np.full(n, -1, dtype=np.int64)
-    for s, b in zip(sessions, blockers):
-        if not pd.isna(b):
-            parent[index[int(s)]] = index[int(b)]
-
-    # 0 unvisited, 1 on the current walk, 2 done; comp[i] is the cycle id of the component or -1
+    n = len(parent)
     state = np.zeros(n, dtype=np.int8)
     on_cycle = np.zeros(n, dtype=bool)
     for start in range(n):
@@ -65,8 +54,6 @@ def _rank_snapshot(pdf: pd.DataFrame) -> pd.DataFrame:
                     break
         for k in walk:
             state[k] = 2
-
-    # depth from the tree root (a session waiting on nobody, or one on a cycle)
     depth = np.full(n, -1, dtype=np.int64)
     for start in range(n):
         if depth[start] >= 0:
@@ -87,40 +74,87 @@ def _rank_snapshot(pdf: pd.DataFrame) -> pd.DataFrame:
         if not on_cycle[i] and parent[i] != -1:
             size[parent[i]] += size[i]
     blocked = size - 1
-    if on_cycle.any():
-        # every member of a cycle reaches every other member and is reached by all trees on it
-        cycle_root = np.full(n, -1, dtype=np.int64)
-        for i in np.nonzero(on_cycle)[0]:
-            if cycle_root[i] >= 0:
-                continue
-            members = [i]
-            j = parent[i]
-            while j != i:
-                members.append(j)
-                j = parent[j]
-            total = int(size[members].sum())
-            for m in members:
-                cycle_root[m] = i
-                blocked[m] = total - 1
-    keep = blocked >= 1
+    seen = np.zeros(n, dtype=bool)
+    for i in np.nonzero(on_cycle)[0]:
+        if seen[i]:
+            continue
+        members = [i]
+        j = parent[i]
+        while j != i:
+            members.append(j)
+            j = parent[j]
+        total = int(size[members].sum())
+        for m in members:
+            seen[m] = True
+            blocked[m] = total - 1
+    return blocked
+
+
+def _rank_snapshots(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rank the blockers of every snapshot in a frame holding whole snapshots.
+
+    All snapshots are solved as one forest whose nodes are (snapshot, session) pairs, so no
+    edge crosses snapshots and the work is linear in the rows.
+    """
+    cols = ["server_id", "snapshot_ts", "session_id", "blocked_count", "is_head", "rank"]
+    if pdf.empty:
+        return pd.DataFrame(columns=cols)
+    snap = pdf.groupby(["server_id", "snapshot_ts"], sort=False).ngroup().to_numpy().astype(np.int64)
+    sessions = pdf["session_id"].to_numpy(dtype=np.int64)
+    has_link = pdf["blocker_id"].notna().to_numpy()
+    linked_to = pdf["blocker_id"].to_numpy(dtype="float64")[has_link].astype(np.int64)
+    node_snap = np.concatenate([snap, snap[has_link]])
+    node_sess = np.concatenate([sessions, linked_to])
+    width = np.int64(1) << 32
+    codes, uniques = pd.factorize(node_snap * width + (node_sess + (1 << 31)))
+    n = len(uniques)
+    parent = np.full(n, -1, dtype=np.int64)
+    m = len(sessions)
+    parent[codes[:m][has_link]] = codes[m:]
+    blocked = _blocked_counts(parent)
+    keep = np.nonzero(blocked >= 1)[0]
+    u = np.asarray(uniques, dtype=np.int64)
+    u_snap = u // width
+    u_sess = (u % width) - (1 << 31)
+    first = pd.Series(np.arange(len(snap))).groupby(snap).first()
     out = pd.DataFrame({
-        "server_id": server_id,
-        "snapshot_ts": snapshot_ts,
-        "session_id": nodes[keep].astype("int32"),
+        "snap": u_snap[keep],
+        "session_id": u_sess[keep].astype("int32"),
         "blocked_count": blocked[keep].astype("int64"),
         "is_head": parent[keep] == -1,
     })
-    out = out.sort_values(["blocked_count", "session_id"], ascending=[False, True], kind="stable")
-    out["rank"] = np.arange(1, len(out) + 1, dtype="int32")
-    return out
+    out = out.sort_values(["snap", "blocked_count", "session_id"], ascending=[True, False, True], kind="stable")
+    out["rank"] = (out.groupby("snap").cumcount() + 1).astype("int32")
+    rows = first.loc[out["snap"].to_numpy()].to_numpy()
+    out["server_id"] = pdf["server_id"].to_numpy()[rows]
+    out["snapshot_ts"] = pdf["snapshot_ts"].to_numpy()[rows]
+    return out[cols]
+
+
+def _rank_partition(batches):
+    """Rank snapshots over a partition sorted by snapshot; a snapshot cut by a batch edge is carried."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = (pdf["server_id"] == pdf["server_id"].iloc[-1]) & (pdf["snapshot_ts"] == pdf["snapshot_ts"].iloc[-1])
+        carry = pdf[last]
+        done = pdf[~last]
+        if len(done):
+            yield _rank_snapshots(done.reset_index(drop=True))
+    if carry is not None and len(carry):
+        yield _rank_snapshots(carry.reset_index(drop=True))
 
 
 def block_leaders(snapshots: DataFrame) -> DataFrame:
     """Per snapshot, every session blocking others directly or through chains, ranked.
 
-    A snapshot is one group: its size is bounded by the number of sessions a server admits, so
-    each snapshot's wait graph fits one task however many snapshots a server has. Snapshots with
-    no wait link are dropped before the groups are formed.
+    Rows are hash-partitioned by snapshot and sorted, then each partition is solved in pandas
+    batch by batch, many snapshots per call. A snapshot never spans partitions, and its size is
+    bounded by the sessions a server admits, however many snapshots a server has. Snapshots
+    with no wait link are dropped first.
     """
     from fleetlens.session import ship_package
 
@@ -128,7 +162,8 @@ def block_leaders(snapshots: DataFrame) -> DataFrame:
     links = wait_links(distinct_sessions(snapshots))
     blocked_snapshots = links.where(F.col("blocker_id").isNotNull()).select(*SNAPSHOT_KEY).distinct()
     graph = links.join(blocked_snapshots, SNAPSHOT_KEY, "left_semi")
-    return graph.groupBy(*SNAPSHOT_KEY).applyInPandas(_rank_snapshot, BLOCKERS_SCHEMA)
+    graph = graph.repartition(*SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
+    return graph.mapInPandas(_rank_partition, BLOCKERS_SCHEMA)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -124,11 +124,14 @@ def access_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def write_scripts(statements: DataFrame, path: str) -> None:
     """One script file per database, statements in order, under ``path/server_id=../database_name=..``."""
-    (statements.where(F.col("statement").isNotNull())
-     .repartition("server_id", "database_name")
-     .sortWithinPartitions("server_id", "database_name", "stmt_no")
-     .select("server_id", "database_name", "statement")
-     .write.mode("errorifexists").partitionBy("server_id", "database_name").text(path))
+    from fleetlens.session import MANY_FILES, settings
+
+    with settings(statements.sparkSession, MANY_FILES):
+        (statements.where(F.col("statement").isNotNull())
+         .repartition("server_id", "database_name")
+         .sortWithinPartitions("server_id", "database_name", "stmt_no")
+         .select("server_id", "database_name", "statement")
+         .write.mode("errorifexists").partitionBy("server_id", "database_name").text(path))
 
 
 def access_script(spark: SparkSession, root: str) -> DataFrame:

@@ -84,3 +84,31 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+class settings:
+    """Temporarily change SQL settings for the writes inside a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, values: dict[str, str]):
+        self.spark = spark
+        self.values = values
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for k, v in self.values.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+# Writes that fan out into one file per key keep their shuffle partitions, so many small files
+# are written by many tasks at once instead of being coalesced into one task.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -55,10 +55,19 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     n = (vs[-1] if vs else 0) + 1
     while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"v{n:06d}")):
         n += 1
+    if partition_by:
+        # contiguous key ranges per task: about one file per key, and a key holding many rows is
+        # still split over several tasks by the tie-breaking columns
+        ties = [c for c in df.columns if c not in partition_by][:2]
+        df = df.repartitionByRange(*partition_by, *ties)
     w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/v{n:06d}")
+        from fleetlens.session import MANY_FILES, settings
+
+        with settings(spark, MANY_FILES):
+            w.partitionBy(*partition_by).parquet(f"{path}/v{n:06d}")
+    else:
+        w.parquet(f"{path}/v{n:06d}")
     return n
 
 

@@ -10,4 +10,7 @@ def write_lines(lines: DataFrame, path: str, by: str = "host") -> None:
 
     Rows are hash-partitioned on the key first, so each key's lines land in one task and one file.
     """
-    (lines.select(by, "line").repartition(by).write.mode("errorifexists").partitionBy(by).text(path))
+    from fleetlens.session import MANY_FILES, settings
+
+    with settings(lines.sparkSession, MANY_FILES):
+        lines.select(by, "line").repartition(by).write.mode("errorifexists").partitionBy(by).text(path)
