@@ -65,9 +65,9 @@ UNION ALL SELECT 'no_filestream', server_id, c = 0, 'violations: ' || c FROM s
 
 def message_errors(spark: SparkSession, root: str) -> DataFrame:
     """Per target: server messages, errors among them and the error texts in order."""
-    lines = distinct_lines(Tables(spark, root).op_logs)
-    msgs = lines.where(F.col("severity").isNotNull() & F.col("server_id").isNotNull())
-    return FL.summarize_errors(msgs)
+    # copies of a line are identical, so filtering before removing them is the same and reaches the scan
+    logs = Tables(spark, root).op_logs.where(F.col("severity").isNotNull() & F.col("server_id").isNotNull())
+    return FL.summarize_errors(distinct_lines(logs))
 
 
 MESSAGE_ERRORS_SQL = """
@@ -81,7 +81,7 @@ FROM m GROUP BY server_id
 
 def ack_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monitoring-server answers per host: success, failure, malformed lines and summed counters."""
-    lines = distinct_lines(Tables(spark, root).op_logs).where(F.col("tool") == "sender")
+    lines = distinct_lines(Tables(spark, root).op_logs.where(F.col("tool") == "sender"))
     return FL.summarize_acks(FL.parse_acks(lines))
 
 

@@ -74,7 +74,8 @@ FROM x GROUP BY run_id
 
 
 def _deploy_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root).where(F.col("tool") == "deploy")
+    # copies of a line are identical, so the tool filter can run first and reach the scan
+    return LG.distinct_lines(Tables(spark, root).op_logs.where(F.col("tool") == "deploy"))
 
 
 def changelog_entries(spark: SparkSession, root: str) -> DataFrame:
