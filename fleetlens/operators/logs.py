@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+
+from fleetlens.operators.ordering import running_max
 from pyspark.sql import functions as F
 
 LINE_KEY = ["run_id", "seq"]
@@ -54,22 +56,20 @@ def log_blocks(lines: DataFrame) -> DataFrame:
     retain and the last flush before it, so two running maxima over the run find every block
     without a sequential pass. A block open at the run's end is emitted incomplete.
     """
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     opener = F.col("is_retain") & ~F.col("is_flush")
-    x = lines.select(
-        "run_id", "seq", "ts", "message", "is_retain", "is_flush",
-        F.max(F.when(opener, F.col("seq"))).over(w).alias("__last_open"),
-        F.max(F.when(F.col("is_flush"), F.col("seq"))).over(w).alias("__last_flush"),
+    x = running_max(
+        lines.select("run_id", "seq", "ts", "message", "is_retain", "is_flush"), ["run_id"], "seq",
+        {"__last_open": F.when(opener, F.col("seq")), "__last_flush": F.when(F.col("is_flush"), F.col("seq"))},
+        inclusive=False,
     )
-    # a block is open before this line when some opener came after the last flush; its start is the
-    # first opener after that flush, found as the minimum opener seq above the last flush
-    w_all = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a block is open before this line when some opener came after the last flush; the line that
+    # opens a block is an opener with no block open, and a member's block starts at the latest such line
     open_before = F.col("__last_open").isNotNull() & (
         F.col("__last_flush").isNull() | (F.col("__last_open") > F.col("__last_flush"))
     )
     starts_here = ~open_before & opener
-    x = x.withColumn("__member", open_before | starts_here)
-    x = x.withColumn("__start", F.max(F.when(starts_here, F.col("seq"))).over(w_all))
+    x = x.withColumn("__member", open_before | starts_here).withColumn("__opens", starts_here)
+    x = running_max(x, ["run_id"], "seq", {"__start": F.when(F.col("__opens"), F.col("seq"))}, inclusive=True)
     members = x.where("__member")
     blocks = members.groupBy("run_id", F.col("__start").alias("start_seq")).agg(
         F.max("seq").alias("end_seq"),
@@ -92,8 +92,8 @@ def run_summary(lines: DataFrame) -> DataFrame:
     A line is late when some earlier line of the run has a later timestamp, found with a running
     maximum of ``ts`` over the preceding lines.
     """
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    x = lines.withColumn("__late", F.coalesce(F.col("ts") < F.max("ts").over(w), F.lit(False)))
+    x = running_max(lines, ["run_id"], "seq", {"__before": F.col("ts")}, inclusive=False)
+    x = x.withColumn("__late", F.coalesce(F.col("ts") < F.col("__before"), F.lit(False)))
     return x.groupBy("run_id").agg(
         F.min_by(F.struct("tool", "server_id"), "seq").alias("__first"),
         F.count(F.lit(1)).alias("lines"),
@@ -137,16 +137,16 @@ def changelog_entries(lines: DataFrame, text: str = "message") -> DataFrame:
     t = F.coalesce(F.col(text), F.lit(""))
     is_rel = t.rlike(RELEASE_RE)
     is_grp = t.rlike(GROUP_RE)
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rel = F.last(F.when(is_rel, F.struct(F.col("seq").alias("s"), F.regexp_extract(t, RELEASE_RE, 1).alias("v"))),
-                 ignorenulls=True).over(w)
-    grp = F.last(F.when(is_grp, F.struct(F.col("seq").alias("s"), F.regexp_extract(t, GROUP_RE, 1).alias("g"))),
-                 ignorenulls=True).over(w)
-    x = lines.select(
-        "run_id", "seq", F.col(text).alias("message"), rel.alias("__rel"), grp.alias("__grp"),
-        is_rel.alias("__is_rel"), is_grp.alias("__is_grp"),
+    base = lines.select(
+        "run_id", "seq", F.col(text).alias("message"), is_rel.alias("__is_rel"), is_grp.alias("__is_grp"),
+        F.when(is_rel, F.regexp_extract(t, RELEASE_RE, 1)).alias("__v"),
+        F.when(is_grp, F.regexp_extract(t, GROUP_RE, 1)).alias("__g"),
         (t.rlike(r"^\s*$") | t.rlike(LINK_RE)).alias("__skip"),
     )
+    x = running_max(base, ["run_id"], "seq", {
+        "__rel": F.when(F.col("__is_rel"), F.struct(F.col("seq").alias("s"), F.col("__v").alias("v"))),
+        "__grp": F.when(F.col("__is_grp"), F.struct(F.col("seq").alias("s"), F.col("__g").alias("g"))),
+    }, inclusive=True)
     entries = x.where(F.col("__rel").isNotNull() & ~F.col("__is_rel") & ~F.col("__is_grp") & ~F.col("__skip"))
     comp = F.regexp_extract(F.coalesce(F.col("message"), F.lit("")), COMPONENT_RE, 1)
     return entries.select(

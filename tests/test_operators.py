@@ -244,3 +244,30 @@ def test_acks_parse_success_failure_malformed(spark):
     a = got[1]
     assert (a.success_lines, a.failure_lines, a.malformed_lines, a.processed, a.failed, a.total) == (1, 1, 2, 3, 3, 4)
     assert got[None].malformed_lines == 1
+
+
+def test_running_max_across_pieces_equals_window(spark):
+    from pyspark.sql import Window
+
+    from fleetlens.operators.ordering import running_max
+
+    rng = random.Random(3)
+    rows = [(g, s, rng.choice([None, rng.randint(0, 50)])) for g in range(3) for s in range(rng.randint(0, 30))]
+    df = spark.createDataFrame(rows, "g int, s bigint, v int")
+    got = running_max(df, ["g"], "s", {"m": F.col("v")}, inclusive=False, piece_rows=4)
+    w = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_number_within_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from fleetlens.operators.ordering import number_within
+
+    rng = random.Random(4)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), i, rng.randint(0, 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, "g int, id int, v int").repartition(7)
+    got = number_within(df, ["g"], [F.col("v"), F.col("id")], "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
