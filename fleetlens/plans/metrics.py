@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import host_of
 from fleetlens.operators import metrics as M
+from fleetlens.operators.capacity import distinct_files, volumes_in_use
+from fleetlens.operators.sessions import blocking_summary, distinct_sessions, latest_snapshots
 from fleetlens.plans.capacity import _MATCH_CTE
+from fleetlens.plans.fleet import message_errors
+from fleetlens.session import run_dir
+from fleetlens.sources.sinks import write_lines
 from fleetlens.sources.tables import Tables
 
 
@@ -78,15 +83,11 @@ FROM volumes WHERE drive_type = 3 GROUP BY server_id
 
 
 def _file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    from fleetlens.operators.capacity import distinct_files
-
     files = distinct_files(Tables(spark, root).db_files).join(_hosts(spark, root), "server_id")
     return files
 
 
 def _session_counts(spark: SparkSession, root: str) -> DataFrame:
-    from fleetlens.operators.sessions import distinct_sessions, latest_snapshots
-
     latest = distinct_sessions(latest_snapshots(Tables(spark, root).session_snapshots))
     b = F.col("blocking_session_id")
     return latest.join(_hosts(spark, root), "server_id").groupBy("server_id", "host").agg(
@@ -127,8 +128,6 @@ SELECT * FROM (VALUES ('database_name', 'key', 0), ('logical_name', 'key', 1), (
 
 def long_waits(spark: SparkSession, root: str, min_wait_ms: int = 1000) -> DataFrame:
     """Custom source: per host, sessions of the latest snapshot waiting at least ``min_wait_ms``."""
-    from fleetlens.operators.sessions import distinct_sessions, latest_snapshots
-
     latest = distinct_sessions(latest_snapshots(Tables(spark, root).session_snapshots))
     return latest.join(_hosts(spark, root), "server_id").groupBy("server_id", "host").agg(
         F.count_if(F.col("wait_ms") >= min_wait_ms).alias("n")
@@ -160,9 +159,6 @@ def volume_free_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_lines(spark: SparkSession, root: str) -> DataFrame:
     """Sender input lines for volume free space, written as one text file per host."""
-    from fleetlens.session import run_dir
-    from fleetlens.sources.sinks import write_lines
-
     lines = volume_free_lines(spark, root).persist()
     write_lines(lines, run_dir(spark, "metric_lines") + "/lines")
     return lines
@@ -196,9 +192,6 @@ def collection_definitions(spark: SparkSession, root: str) -> list[M.Metric]:
 
 def metric_collection(spark: SparkSession, root: str) -> DataFrame:
     """Database size items and discovery documents for every host, written as sender input files."""
-    from fleetlens.session import run_dir
-    from fleetlens.sources.sinks import write_lines
-
     items = M.collect_metrics(spark, collection_definitions(spark, root), check=False).persist()
     out = run_dir(spark, "metric_collection")
     good = items.where(F.col("error").isNull()).select("host", "key", "value")
@@ -222,12 +215,12 @@ UNION ALL SELECT host, 'mssql.db.discovery',
           FROM n GROUP BY host
 """
 
-# Reference time of backup ages.
+# The time backup ages are measured at.
 BACKUP_AGE_AT = "2026-07-01 00:00:00"
 
 
 def backup_age_items(spark: SparkSession, root: str) -> DataFrame:
-    """``mssql.backup.age[db]``: seconds from each database's newest backup to the reference time."""
+    """``mssql.backup.age[db]``: seconds from each database's newest backup to the as-of time."""
     b = Tables(spark, root).backup_files.where(F.col("last_write_time").isNotNull())
     newest = b.groupBy("server_id", "database_name").agg(F.max("last_write_time").alias("t"))
     ref = F.lit(BACKUP_AGE_AT).cast("timestamp_ntz")
@@ -247,16 +240,12 @@ FROM n JOIN fleet_servers s ON n.server_id = s.server_id
 
 def blocking_items(spark: SparkSession, root: str) -> DataFrame:
     """``mssql.blocking[heads|blocked|top]`` per host from each server's latest snapshot."""
-    from fleetlens.operators.sessions import blocking_summary
-
     summary = blocking_summary(Tables(spark, root).session_snapshots).join(_hosts(spark, root), "server_id")
     return M.to_items(summary, "mssql.blocking[?]", host="host", columns=["heads", "blocked", "top"])
 
 
 def log_error_items(spark: SparkSession, root: str) -> DataFrame:
     """``mssql.messages[total|errors]`` per target host from server messages."""
-    from fleetlens.plans.fleet import message_errors
-
     m = message_errors(spark, root).withColumnRenamed("target", "server_id").join(_hosts(spark, root), "server_id")
     return M.to_items(m.withColumnRenamed("messages", "total"), "mssql.messages[?]", host="host", columns=["total", "errors"])
 
@@ -274,8 +263,6 @@ SELECT """ + _HOST + """, 'mssql.messages[errors]', CAST(errors AS VARCHAR) FROM
 
 def volume_free_items(spark: SparkSession, root: str) -> DataFrame:
     """``vfs.fs.free[volume]`` and ``vfs.fs.dbfiles[volume]`` for every volume holding database files."""
-    from fleetlens.operators.capacity import volumes_in_use
-
     t = Tables(spark, root)
     v = volumes_in_use(t.db_files, t.volumes).join(_hosts(spark, root), "server_id")
     v = v.select("host", "volume_name", F.col("free_bytes").alias("free"), F.col("file_count").alias("dbfiles"))
