@@ -46,3 +46,51 @@ def query_many(spark: SparkSession, statements: Sequence[str]) -> tuple[DataFram
             status.append((i, False, None, str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__))
             results.append(None)
     return spark.createDataFrame(status, STATUS_SCHEMA), results
+
+
+def jdbc_query(spark: SparkSession, url: str, sql: str, properties: Mapping[str, str] | None = None,
+               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Run a query on a database server through JDBC and return its rows as a DataFrame.
+
+    With a numeric ``partition_column`` and its bounds the read is split into ``num_partitions``
+    ranges read in parallel; the bounds only shape the ranges, no row is left out. The SQL is
+    the server's own dialect and is sent unchanged as a derived table.
+    """
+    if not sql or not sql.strip():
+        raise ValueError("no SQL to run")
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({sql}) AS q")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        if lower is None or upper is None or not num_partitions:
+            raise ValueError("a partitioned read needs lower and upper bounds and a partition count")
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
+    return reader.load()
+
+
+def fanout_jdbc(spark: SparkSession, targets: Sequence[tuple[str, str]], sql: str,
+                properties: Mapping[str, str] | None = None) -> tuple[DataFrame | None, DataFrame]:
+    """Run one query on many servers given as ``(target, url)`` pairs; keep each row's origin.
+
+    A target that cannot be reached or analysed becomes a failed status row and the others go
+    on; a lone target's failure is raised. Returns the tagged union of results and the statuses.
+    """
+    from pyspark.sql import functions as F
+
+    results, status = [], []
+    for name, url in targets:
+        try:
+            df = jdbc_query(spark, url, sql, properties).withColumn("target", F.lit(name))
+            df.schema
+            results.append(df)
+            status.append((name, "ok", None))
+        except PySparkException as exc:
+            if len(targets) == 1:
+                raise
+            status.append((name, "failed", str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__))
+    union = None
+    for df in results:
+        union = df if union is None else union.unionByName(df, allowMissingColumns=True)
+    return union, spark.createDataFrame(status, "target string, status string, error string")
