@@ -86,14 +86,15 @@ def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: s
     replayed batch sees exactly what it saw the first time.
     """
     prefer_rocksdb(stream)
-    stored = BatchLog(store, SNAPSHOT_SCHEMA)
+    stored = BatchLog(store, SNAPSHOT_SCHEMA, bucket_by="server_id")
     results = BatchLog(out, DELTA_SCHEMA)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         stored.write(df.select("server_id", "snapshot_ts", "sessions"), batch_id)
         touched = df.select("server_id").distinct()
-        snap = stored.latest(spark, ["server_id", "snapshot_ts"], upto=batch_id).join(touched, "server_id", "left_semi")
+        rows = stored.read_keys(spark, touched, upto=batch_id)
+        snap = rows.groupBy("server_id", "snapshot_ts").agg(F.max_by("sessions", "batch").alias("sessions"))
         w = Window.partitionBy("server_id").orderBy("snapshot_ts")
         prev = F.lag("sessions").over(w)
         results.write(snap.select("server_id", "snapshot_ts", "sessions", prev.alias("previous_sessions"),
@@ -210,7 +211,7 @@ def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, ch
     """
     prefer_rocksdb(stream)
     lines_log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                                    "is_retain boolean, is_flush boolean")
+                                    "is_retain boolean, is_flush boolean", bucket_by="run_id")
     blocks_log = BatchLog(blocks_out, "run_id bigint, start_seq bigint, end_seq bigint, line_count bigint, text string, "
                                       "flush_ts timestamp_ntz, complete boolean")
 
@@ -219,7 +220,7 @@ def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, ch
         lines = df.withColumn("level", LG.infer_level(F.col("level"), F.col("message")))
         lines_log.write(lines.select("run_id", "seq", "ts", "level", "message", "is_retain", "is_flush"), batch_id)
         runs = df.select("run_id").distinct()
-        seen = lines_log.read_all(spark, upto=batch_id).drop("batch").join(runs, "run_id", "left_semi")
+        seen = lines_log.read_keys(spark, runs, upto=batch_id).drop("batch")
         blocks_log.write(LG.log_blocks(seen), batch_id)
 
     return start(stream.dropDuplicates(LG.LINE_KEY), checkpoint, every=every, foreach_batch=handle)
@@ -237,6 +238,6 @@ def current_blocks(spark: SparkSession, blocks_out: str) -> DataFrame:
 def kept_lines(spark: SparkSession, lines_out: str, max_level: str = "DETAILED") -> DataFrame:
     """Lines of a log-processing stream at or below the threshold level."""
     log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                              "is_retain boolean, is_flush boolean")
+                              "is_retain boolean, is_flush boolean", bucket_by="run_id")
     rows = log.read_all(spark).drop("batch")
     return rows.where(LG.level_rank(F.col("level")) <= LG.LEVELS.index(max_level) + 1)

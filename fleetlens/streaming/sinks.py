@@ -17,14 +17,39 @@ from fleetlens.sources.curated import is_directory
 
 
 class BatchLog:
-    """Rows written by micro-batches of one streaming query, readable in one batch read."""
+    """Rows written by micro-batches of one streaming query, readable in one batch read.
 
-    def __init__(self, path: str, schema: str):
+    With ``bucket_by`` the rows of a batch are also split into hash buckets of that key, so a
+    later batch that needs the rows of a few keys reads only their buckets.
+    """
+
+    def __init__(self, path: str, schema: str, bucket_by: str | None = None, buckets: int = 64):
         self.path = path
         self.schema = schema
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    def bucket_of(self, col) -> "F.Column":
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        target = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        if self.bucket_by is None:
+            df.write.mode("errorifexists").parquet(target)
+        else:
+            df.withColumn("bucket", self.bucket_of(F.col(self.bucket_by))).write.mode("errorifexists") \
+                .partitionBy("bucket").parquet(target)
+
+    def read_keys(self, spark: SparkSession, keys: DataFrame, upto: int | None = None) -> DataFrame:
+        """Rows of every batch (up to ``upto``) whose ``bucket_by`` value is in ``keys``.
+
+        Only the buckets of those keys are read: their numbers (at most ``buckets`` small
+        integers) are gathered first and pruned at the scan.
+        """
+        col = self.bucket_by
+        wanted = [r[0] for r in keys.select(self.bucket_of(F.col(col)).alias("b")).distinct().collect()]
+        rows = self.read_all(spark, upto, bucket_filter=wanted)
+        return rows.join(keys.select(col).distinct(), col, "left_semi")
 
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch ids with at least one complete attempt, in order."""
@@ -48,14 +73,17 @@ class BatchLog:
         """Rows of one batch."""
         return self.read_all(spark).where(F.col("batch") == batch_id).drop("batch")
 
-    def read_all(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def read_all(self, spark: SparkSession, upto: int | None = None, bucket_filter: list[int] | None = None) -> DataFrame:
         """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``."""
         cols = [f.split()[0] for f in self.schema.split(",")]
         if not is_directory(spark, self.path):
             return spark.createDataFrame([], self.schema + ", batch bigint")
-        df = spark.read.schema(self.schema + ", batch bigint, attempt string").parquet(self.path)
+        extra = ", bucket int" if self.bucket_by is not None else ""
+        df = spark.read.schema(self.schema + ", batch bigint, attempt string" + extra).parquet(self.path)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
+        if bucket_filter is not None:
+            df = df.where(F.col("bucket").isin(*bucket_filter)) if bucket_filter else df.where(F.lit(False))
         first = df.groupBy(F.col("batch").alias("__b")).agg(F.min("attempt").alias("__a"))
         df = df.join(first, (df["batch"] == first["__b"]) & (df["attempt"] == first["__a"]), "left_semi")
         return df.select(*cols, "batch")
