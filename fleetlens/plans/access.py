@@ -189,3 +189,26 @@ SELECT server_id, database_name,
        kind, statement, error
 FROM st
 """
+
+
+def unused_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Server logins that no database user on the same server maps to, by security id.
+
+    Built-in and fixed server roles and ``##`` names are left out. An anti join of logins
+    against the sids of database principals per server.
+    """
+    p = Tables(spark, root).db_principals
+    logins = p.where(F.col("database_name").isNull() & ~F.col("is_fixed_role") & ~F.col("name").startswith("##")
+                     & F.col("type_desc").isin("SQL_LOGIN", "WINDOWS_LOGIN", "WINDOWS_GROUP"))
+    users = p.where(F.col("database_name").isNotNull() & F.col("sid").isNotNull()).select("server_id", "sid").distinct()
+    return logins.join(users, ["server_id", "sid"], "left_anti").select(
+        "server_id", "principal_id", F.col("name").alias("login_name"), "type_desc").distinct()
+
+
+UNUSED_LOGINS_SQL = """
+SELECT DISTINCT l.server_id, l.principal_id, l.name AS login_name, l.type_desc FROM db_principals l
+WHERE l.database_name IS NULL AND NOT l.is_fixed_role AND NOT starts_with(l.name, '##')
+  AND l.type_desc IN ('SQL_LOGIN', 'WINDOWS_LOGIN', 'WINDOWS_GROUP')
+  AND NOT EXISTS (SELECT 1 FROM db_principals u WHERE u.database_name IS NOT NULL AND u.server_id = l.server_id
+                  AND u.sid = l.sid)
+"""

@@ -306,3 +306,23 @@ def copy_plan(spark: SparkSession, root: str) -> DataFrame:
     plan = report.join(sources, ["server_id", "database_name"], "left")
     failed = F.col("job_failed") | F.col("source_error").isNotNull()
     return plan.withColumn("job_failed", failed).orderBy("server_id", "database_name", "file_id")
+
+
+def databases_without_backup(spark: SparkSession, root: str) -> DataFrame:
+    """User databases of registered servers with no copy backup written since the cutoff.
+
+    These are the copy jobs that would have to take a new backup; the check is an anti join
+    of the databases against the recent copy backups.
+    """
+    t = Tables(spark, root)
+    dbs = C.user_files(t.db_files).select("server_id", "database_name").distinct().join(
+        t.fleet_servers.select("server_id"), "server_id", "left_semi")
+    recent = P.latest_backup(t.backup_files, RECENT_MASK, F.lit(RECENT_SINCE).cast("timestamp_ntz"))
+    return dbs.join(recent.select("server_id", "database_name"), ["server_id", "database_name"], "left_anti")
+
+
+DATABASES_WITHOUT_BACKUP_SQL = "WITH " + _LATEST_CTE + """
+SELECT DISTINCT server_id, database_name FROM db_files
+WHERE """ + _USER_DB + """ AND server_id IN (SELECT server_id FROM fleet_servers)
+  AND (server_id, database_name) NOT IN (SELECT (server_id, database_name) FROM lb)
+"""

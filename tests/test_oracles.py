@@ -74,6 +74,8 @@ CASES = {
     "copy_post_sql": (copy.copy_post_sql, copy.COPY_POST_SQL_SQL),
     "query_multi_result": (copy.query_multi_result, copy.QUERY_MULTI_RESULT_SQL),
     "query_source": (copy.query_source, copy.QUERY_SOURCE_SQL),
+    "databases_without_backup": (placement.databases_without_backup, placement.DATABASES_WITHOUT_BACKUP_SQL),
+    "unused_logins": (access.unused_logins, access.UNUSED_LOGINS_SQL),
 }
 
 
