@@ -243,3 +243,12 @@ def sender_lines(items: DataFrame) -> DataFrame:
     """Items as sender input lines ``- key value``; a field with a space or quote is double-quoted."""
     line = F.concat(F.lit("- "), sender_field(F.col("key")), F.lit(" "), sender_field(F.col("value")))
     return items.select("host", line.alias("line"))
+
+
+def duplicate_items(items: DataFrame) -> DataFrame:
+    """Items whose (host, key) occurs more than once, for a strict check before sending.
+
+    Items are emitted as computed, repeats included; a sender that must not see one key twice
+    can refuse a batch for which this frame is not empty.
+    """
+    return items.groupBy("host", "key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

@@ -271,3 +271,9 @@ def test_number_within_equals_row_number(spark):
     got = number_within(df, ["g"], [F.col("v"), F.col("id")], "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_duplicate_items_finds_repeated_keys(spark):
+    items = spark.createDataFrame([("h", "k", "1"), ("h", "k", "2"), ("h", "j", "3"), (None, "k", "4")],
+                                  "host string, key string, value string")
+    assert [(r.host, r.key, r.copies) for r in M.duplicate_items(items).collect()] == [("h", "k", 2)]
