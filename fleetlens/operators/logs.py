@@ -52,25 +52,19 @@ def log_blocks(lines: DataFrame) -> DataFrame:
     """Retained lines merged into one record per block, from a retain marker through the next flush.
 
     A retain line opens a block when none is open; every later line joins it; a flush line
-    closes it, flush beating retain. Whether a line is inside a block depends only on the last
-    retain and the last flush before it, so two running maxima over the run find every block
-    without a sequential pass. A block open at the run's end is emitted incomplete.
+    closes it, flush beating retain. After any flush no block is open, so the lines that follow
+    one flush up to and including the next form a segment, and the segment's block starts at
+    its first retain line. One running maximum (the last flush before each line) finds the
+    segments; the block starts are a grouped minimum, with no sequential pass. A block open at
+    the run's end is emitted incomplete.
     """
     opener = F.col("is_retain") & ~F.col("is_flush")
     x = running_max(
         lines.select("run_id", "seq", "ts", "message", "is_retain", "is_flush"), ["run_id"], "seq",
-        {"__last_open": F.when(opener, F.col("seq")), "__last_flush": F.when(F.col("is_flush"), F.col("seq"))},
-        inclusive=False,
-    )
-    # a block is open before this line when some opener came after the last flush; the line that
-    # opens a block is an opener with no block open, and a member's block starts at the latest such line
-    open_before = F.col("__last_open").isNotNull() & (
-        F.col("__last_flush").isNull() | (F.col("__last_open") > F.col("__last_flush"))
-    )
-    starts_here = ~open_before & opener
-    x = x.withColumn("__member", open_before | starts_here).withColumn("__opens", starts_here)
-    x = running_max(x, ["run_id"], "seq", {"__start": F.when(F.col("__opens"), F.col("seq"))}, inclusive=True)
-    members = x.where("__member")
+        {"__last_flush": F.when(F.col("is_flush"), F.col("seq"))}, inclusive=False,
+    ).withColumn("__seg", F.coalesce(F.col("__last_flush"), F.lit(-1)))
+    starts = x.where(opener).groupBy("run_id", "__seg").agg(F.min("seq").alias("__start"))
+    members = x.join(starts, ["run_id", "__seg"]).where(F.col("seq") >= F.col("__start"))
     blocks = members.groupBy("run_id", F.col("__start").alias("start_seq")).agg(
         F.max("seq").alias("end_seq"),
         F.count(F.lit(1)).alias("line_count"),
