@@ -277,3 +277,25 @@ def test_duplicate_items_finds_repeated_keys(spark):
     items = spark.createDataFrame([("h", "k", "1"), ("h", "k", "2"), ("h", "j", "3"), (None, "k", "4")],
                                   "host string, key string, value string")
     assert [(r.host, r.key, r.copies) for r in M.duplicate_items(items).collect()] == [("h", "k", 2)]
+
+
+def test_reloader_refreshes_on_period_and_keeps_last_good_set():
+    from fleetlens.streaming.jobs import DefinitionReloader
+
+    now = [0.0]
+    calls = []
+
+    def load():
+        calls.append(now[0])
+        if len(calls) == 2:
+            raise ValueError("definitions file unreadable")
+        return [M.Metric(f"k{len(calls)}", "SELECT 1 AS v")]
+
+    r = DefinitionReloader(load, reload_after=600, clock=lambda: now[0])
+    assert [m.key for m in r.definitions()] == ["k1"]
+    now[0] = 599
+    assert [m.key for m in r.definitions()] == ["k1"] and len(calls) == 1
+    now[0] = 600
+    assert [m.key for m in r.definitions()] == ["k1"] and len(calls) == 2 and r.failures
+    now[0] = 1200
+    assert [m.key for m in r.definitions()] == ["k3"]
