@@ -209,6 +209,7 @@ def test_message_errors_example(spark):
 
 
 def test_level_inference_examples(spark):
+    # made-up log lines for the test
     df = spark.createDataFrame([(None, "\tRestore command: x"), (None, "\tok"), (None, "Command: x"), ("trace", "x"),
                                 (" debug", ""), (None, None)], "level string, message string")
     got = [r.l for r in df.select(LG.infer_level(F.col("level"), F.col("message")).alias("l")).collect()]
@@ -226,6 +227,7 @@ def test_log_blocks_flush_beats_retain_and_open_block(spark):
 
 def test_block_leaders_chains_cycles_and_absent_blockers(spark):
     ts = "2026-01-01 00:00:00"
+    # made-up sessions: a chain, a self-block, a two-session cycle, an absent blocker and a repeat
     rows = [(1, 10, 0), (1, 11, 10), (1, 12, 11), (1, 13, 13), (1, 20, 21), (1, 21, 20), (1, 30, 99), (1, 12, 11)]
     df = spark.createDataFrame([(s, ts, a, b) for s, a, b in rows],
                                "server_id bigint, snapshot_ts string, session_id int, blocking_session_id int"
@@ -235,6 +237,7 @@ def test_block_leaders_chains_cycles_and_absent_blockers(spark):
 
 
 def test_acks_parse_success_failure_malformed(spark):
+    # made-up monitoring-server answers, including broken ones, for the test
     lines = spark.createDataFrame(
         [(1, 'answer [{"response":"success","info":"processed: 3; failed: 1; total: 4; seconds spent: 0.1"}]'),
          (1, 'answer [{"response":"failed","info":"processed: x; failed: 2"}]'),
