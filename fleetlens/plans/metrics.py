@@ -192,7 +192,7 @@ def collection_definitions(spark: SparkSession, root: str) -> list[M.Metric]:
 
 def metric_collection(spark: SparkSession, root: str) -> DataFrame:
     """Database size items and discovery documents for every host, written as sender input files."""
-    items = M.collect_metrics(spark, collection_definitions(spark, root), check=False).persist()
+    items = M.collect_metrics(spark, collection_definitions(spark, root), check=True).persist()
     out = run_dir(spark, "metric_collection")
     good = items.where(F.col("error").isNull()).select("host", "key", "value")
     write_lines(M.sender_lines(good), out + "/lines")
