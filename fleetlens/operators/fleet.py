@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import wildcard_match
+from fleetlens.sources.literals import rows_frame
 
 
 def fanout(targets: DataFrame, data: DataFrame, query: Callable[[DataFrame], DataFrame],
@@ -51,7 +52,7 @@ def check_policies(df: DataFrame, policies: Mapping[str, Column], targets: DataF
     """
     names = [p for p in policies if wildcard_match(p, pattern)]
     if not names:
-        return targets.sparkSession.createDataFrame([], "policy string, target bigint, result boolean, details string")
+        return rows_frame(targets.sparkSession, [], "policy string, target bigint, result boolean, details string")
     agg = df.groupBy(F.col(key).alias("__k")).agg(
         *[F.count_if(~F.coalesce(policies[p], F.lit(False))).alias(f"__p{i}") for i, p in enumerate(names)]
     )

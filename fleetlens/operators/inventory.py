@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.versions import skip_reason, version_number, version_parts
+from fleetlens.sources.literals import rows_frame
 
 
 def instances(servers: DataFrame, self_name: str) -> DataFrame:
@@ -16,8 +17,8 @@ def instances(servers: DataFrame, self_name: str) -> DataFrame:
     registered = servers.select(
         "server_id", F.col("name").alias("display_name"), F.col("server_name").alias("connection_name"), "description"
     )
-    me = spark.createDataFrame(
-        [(-1, self_name, self_name, "CMS")],
+    me = rows_frame(
+        spark, [(-1, self_name, self_name, "CMS")],
         "server_id bigint, display_name string, connection_name string, description string",
     )
     return registered.unionByName(me)
@@ -182,7 +183,7 @@ def property_usage(servers: DataFrame, values: DataFrame, catalog: Sequence[str]
         F.count(F.lit(1)).alias("servers"), F.countDistinct("v").alias("distinct_values")
     )
     spark = servers.sparkSession
-    cat = spark.createDataFrame([(p, i) for i, p in enumerate(catalog)], "prop_name string, position int")
+    cat = rows_frame(spark, [(p, i) for i, p in enumerate(catalog)], "prop_name string, position int")
     out = cat.join(usage, cat["prop_name"] == usage["__p"], "left")
     return out.select(
         "prop_name", "position",

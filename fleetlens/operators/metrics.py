@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.render import render_value, sender_field
+from fleetlens.sources.literals import rows_frame
 
 ITEM_SCHEMA = "host string, key string, value string, error string"
 
@@ -79,7 +80,7 @@ def metric_columns(df: DataFrame, template: str, listed: list[str] | None = None
     """The key/value role of each listed column of a metric source, as a small frame."""
     rows = column_roles(df.columns, template, listed)
     schema = "column_name string, role string, position int"
-    return df.sparkSession.createDataFrame(rows, schema)
+    return rows_frame(df.sparkSession, rows, schema)
 
 
 def to_items(
@@ -232,7 +233,7 @@ def collect_metrics(spark: SparkSession, *definition_sets: Iterable[Metric], che
             parts.append(items)
         except (AnalysisException, PySparkException, ValueError) as exc:
             msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            parts.append(spark.createDataFrame([(None, m.key, None, msg)], ITEM_SCHEMA))
+            parts.append(rows_frame(spark, [(None, m.key, None, msg)], ITEM_SCHEMA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

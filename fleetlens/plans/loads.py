@@ -11,6 +11,7 @@ from fleetlens.functions.text import normalized_server_name
 from fleetlens.operators.inventory import merge_properties
 from fleetlens.session import run_dir
 from fleetlens.sources import curated
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import read_table
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_duplicate bigint, rows_quarantined bigint, rows_written bigint"
@@ -100,7 +101,7 @@ def _load_one(name: str, raw: DataFrame, invalid: Column | None, reason: str, ou
     ).withColumn("rows_written", F.col("rows_read") - F.col("rows_duplicate") - F.col("rows_quarantined"))
     rows = report.collect()
     flagged.unpersist()
-    return raw.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+    return rows_frame(raw.sparkSession, [tuple(r) for r in rows], REPORT_SCHEMA)
 
 
 def capacity_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +173,7 @@ def _load_one_checked(name: str, checked: DataFrame, cols: list[str], invalid: C
     ).collect()[0]
     flagged.unpersist()
     read, dup, q = (int(rows[0] or 0), int(rows[1] or 0), int(rows[2] or 0))
-    return checked.sparkSession.createDataFrame([(name, read, dup, q, read - dup - q)], REPORT_SCHEMA)
+    return rows_frame(checked.sparkSession, [(name, read, dup, q, read - dup - q)], REPORT_SCHEMA)
 
 
 ACCESS_SNAPSHOT_LOAD_SQL = """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import capacity as C
 from fleetlens.operators import placement as P
 from fleetlens.plans.capacity import ALLOWED_PATTERNS, DATA_PATTERNS, LOG_PATTERNS
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import Tables
 
 # The database copied by the placement examples, and its manual file map (logical name to path).
@@ -35,7 +36,7 @@ def place_manual(spark: SparkSession, root: str) -> DataFrame:
     """Files of every server's Billing database placed by the manual map; unmapped files are errors."""
     t = Tables(spark, root)
     files = C.distinct_files(t.db_files).where(F.col("database_name") == COPY_DATABASE)
-    mapping = spark.createDataFrame(list(MANUAL_MAP.items()), "logical_name string, restore_path string")
+    mapping = rows_frame(spark, list(MANUAL_MAP.items()), "logical_name string, restore_path string")
     placed = P.place_manual(files, mapping)
     return placed.select("server_id", "file_id", "logical_name", "restore_path", "error", "job_failed")
 
@@ -292,7 +293,7 @@ def plan_placement(jobs: DataFrame, db_files: DataFrame, volumes: DataFrame, map
 def placement_report(spark: SparkSession, root: str) -> DataFrame:
     """Each copy job's strategy and every file's restore target, sorted by job and file."""
     t = Tables(spark, root)
-    mapping = spark.createDataFrame(list(MANUAL_MAP.items()), "logical_name string, restore_path string")
+    mapping = rows_frame(spark, list(MANUAL_MAP.items()), "logical_name string, restore_path string")
     plan = plan_placement(copy_jobs(spark, root), t.db_files, t.volumes, mapping)
     return plan.orderBy("server_id", "database_name", "file_id")
 

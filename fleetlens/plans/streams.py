@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import metrics as M
 from fleetlens.session import run_dir
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import SCHEMAS, read_stream, read_table
 from fleetlens.streaming import jobs as J
 from fleetlens.streaming.sinks import BatchLog
@@ -92,7 +93,7 @@ def metric_stream_reload(spark: SparkSession, root: str, max_files: int | None =
     """Session metrics evaluated on each batch with definitions reloaded from a file on a period."""
     base, ck = _dirs(spark, "metric_stream_reload")
     defs = os.path.join(base, "definitions.json")
-    spark.createDataFrame([(d["key"], d["sql"]) for d in SESSION_DEFINITIONS], "key string, sql string") \
+    rows_frame(spark, [(d["key"], d["sql"]) for d in SESSION_DEFINITIONS], "key string, sql string") \
         .coalesce(1).write.mode("errorifexists").json(defs)
     reloader = J.DefinitionReloader(lambda: definitions_from_file(spark, defs), reload_after)
     hosts = read_table(spark, root, "fleet_servers").select(

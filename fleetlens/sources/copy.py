@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import curated
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import read_table
 
 COPY_SCHEMA = "table_name string, source_rows bigint, dest_rows bigint, action string"
@@ -57,7 +58,7 @@ def copy_tables(spark: SparkSession, src: str, dst: str, tables: Sequence[str],
         if not curated.rename(spark, staging, curated.next_version_path(spark, target)):
             raise RuntimeError(f"{name}: could not publish the copy")
         out.append((name, source_rows, dest_rows, "copied"))
-    return spark.createDataFrame(out, COPY_SCHEMA)
+    return rows_frame(spark, out, COPY_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -92,4 +93,4 @@ def apply_post_sql(spark: SparkSession, copy_root: str, tables: Sequence[str], s
         except PySparkException:
             out.append((s.name, "failed", None))
             stopped = on_error == "StopOnError"
-    return spark.createDataFrame(out, SCRIPT_SCHEMA)
+    return rows_frame(spark, out, SCRIPT_SCHEMA)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import read_table
 
 STATUS_SCHEMA = "result_index int, ok boolean, row_count bigint, error string"
@@ -45,7 +46,7 @@ def query_many(spark: SparkSession, statements: Sequence[str]) -> tuple[DataFram
         except PySparkException as exc:
             status.append((i, False, None, str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__))
             results.append(None)
-    return spark.createDataFrame(status, STATUS_SCHEMA), results
+    return rows_frame(spark, status, STATUS_SCHEMA), results
 
 
 def jdbc_query(spark: SparkSession, url: str, sql: str, properties: Mapping[str, str] | None = None,
@@ -93,4 +94,4 @@ def fanout_jdbc(spark: SparkSession, targets: Sequence[tuple[str, str]], sql: st
     union = None
     for df in results:
         union = df if union is None else union.unionByName(df, allowMissingColumns=True)
-    return union, spark.createDataFrame(status, "target string, status string, error string")
+    return union, rows_frame(spark, status, "target string, status string, error string")

@@ -17,6 +17,7 @@ from fleetlens.operators import fleet as FL
 from fleetlens.operators import logs as LG
 from fleetlens.operators import metrics as M
 from fleetlens.operators import sessions as S
+from fleetlens.sources.literals import rows_frame
 from fleetlens.streaming.runner import prefer_rocksdb, start
 from fleetlens.streaming.sinks import BatchLog
 
@@ -121,7 +122,7 @@ class BlockingStream:
     def _pending_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         earlier = [b for b in self.pending.batches(spark) if b < batch_id]
         if not earlier:
-            return spark.createDataFrame([], self.RAW)
+            return rows_frame(spark, [], self.RAW)
         return self.pending.read_batch(spark, earlier[-1])
 
     def handle(self, df: DataFrame, batch_id: int) -> None:

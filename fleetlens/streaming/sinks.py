@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.curated import is_directory
+from fleetlens.sources.literals import rows_frame
 
 
 class BatchLog:
@@ -52,7 +53,7 @@ class BatchLog:
         """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``."""
         cols = [f.split()[0] for f in self.schema.split(",")]
         if not is_directory(spark, self.path):
-            return spark.createDataFrame([], self.schema + ", batch bigint")
+            return rows_frame(spark, [], self.schema + ", batch bigint")
         df = spark.read.schema(self.schema + ", batch bigint, attempt string").parquet(self.path)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
