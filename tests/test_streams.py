@@ -88,3 +88,23 @@ def test_restart_resumes_without_loss_or_double_counting(spark, sf001, tmp_path)
     J.message_errors_stream(read_stream(spark, src, "op_logs"), out, ck).awaitTermination()
     got = BatchLog(out, J.ERRORS_SCHEMA).latest(spark, ["target"])
     _same(got, fleet.message_errors(spark, src))
+
+
+def test_blocking_and_snapshot_streams_resume_after_restart(spark, sf001, tmp_path):
+    snaps = read_table(spark, sf001, "session_snapshots")
+    w = Window.orderBy("snapshot_ts", "session_id", "server_id")
+    n = snaps.count()
+    ranked = snaps.withColumn("__half", F.floor((F.row_number().over(w) - 1) * 2 / n)).persist()
+    src = str(tmp_path / "in")
+    path = os.path.join(src, "session_snapshots.parquet")
+    out = {k: str(tmp_path / k) for k in ("rank", "pend", "final", "ck1", "store", "delta", "ck2")}
+    job = J.BlockingStream(out["rank"], out["pend"])
+    for half in (0, 1):
+        ranked.where(F.col("__half") == half).drop("__half").write.mode("append").parquet(path)
+        job.start(read_stream(spark, src, "session_snapshots"), out["ck1"]).awaitTermination()
+        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out["store"], out["delta"],
+                                out["ck2"]).awaitTermination()
+    job.flush(spark, out["final"])
+    _same(job.result(spark, out["final"]), fleet.block_leaders(spark, src))
+    got = BatchLog(out["delta"], J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
+    assert got.count() == snaps.select("server_id", "snapshot_ts").distinct().count()
