@@ -80,11 +80,12 @@ def session_items_stream(stream: DataFrame, servers: DataFrame, out: str, checkp
 
 
 def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: str,
-                          every: str | None = None) -> StreamingQuery:
+                          every: str | None = None, compact_every: int = 50) -> StreamingQuery:
     """Sessions per snapshot next to the previous snapshot's, through a stored snapshot table.
 
     Each batch first stores its updated counts, then reads only batches up to its own, so a
-    replayed batch sees exactly what it saw the first time.
+    replayed batch sees exactly what it saw the first time. Every ``compact_every`` batches the
+    store is compacted to one row per snapshot, so later batches read a base and a few batches.
     """
     prefer_rocksdb(stream)
     stored = BatchLog(store, SNAPSHOT_SCHEMA)
@@ -99,6 +100,8 @@ def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: s
         prev = F.lag("sessions").over(w)
         results.write(snap.select("server_id", "snapshot_ts", "sessions", prev.alias("previous_sessions"),
                                   (F.col("sessions") - prev).alias("delta")), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            stored.compact(spark, ["server_id", "snapshot_ts"], batch_id)
 
     return start(snapshot_counts(stream).select("server_id", "snapshot_ts", "sessions"), checkpoint, every=every,
                  output_mode="update", foreach_batch=handle)

@@ -29,37 +29,67 @@ class BatchLog:
 
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch ids with at least one complete attempt, in order."""
-        if not is_directory(spark, self.path):
+        return self._complete(spark, self.path, "batch=")
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows of one batch."""
+        return self.read_all(spark).where(F.col("batch") == batch_id).drop("batch")
+
+    def _complete(self, spark: SparkSession, root: str, prefix: str) -> list[int]:
+        if not is_directory(spark, root):
             return []
         jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        top = jvm.org.apache.hadoop.fs.Path(root)
+        fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         out = []
-        for b in fs.listStatus(root):
+        for b in fs.listStatus(top):
             name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith("batch=")):
+            if not (b.isDirectory() and name.startswith(prefix)):
                 continue
             for a in fs.listStatus(b.getPath()):
                 if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-                    out.append(int(name[len("batch="):]))
+                    out.append(int(name[len(prefix):]))
                     break
         return sorted(out)
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows of one batch."""
-        return self.read_all(spark).where(F.col("batch") == batch_id).drop("batch")
+    @property
+    def base_path(self) -> str:
+        return self.path + "_base"
+
+    def _read_one_attempt(self, spark: SparkSession, root: str, part: str) -> DataFrame:
+        df = spark.read.schema(self.schema + f", {part} bigint, attempt string").parquet(root)
+        first = df.groupBy(F.col(part).alias("__b")).agg(F.min("attempt").alias("__a"))
+        return df.join(first, (df[part] == first["__b"]) & (df["attempt"] == first["__a"]), "left_semi")
 
     def read_all(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``."""
+        """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``.
+
+        After a compaction the rows of the batches it covers come from its single base instead.
+        """
         cols = [f.split()[0] for f in self.schema.split(",")]
-        if not is_directory(spark, self.path):
+        bases = [b for b in self._complete(spark, self.base_path, "upto=") if upto is None or b <= upto]
+        parts = []
+        if bases:
+            base = self._read_one_attempt(spark, self.base_path, "upto").where(F.col("upto") == bases[-1])
+            parts.append(base.select(*cols, F.col("upto").alias("batch")))
+        if is_directory(spark, self.path):
+            df = self._read_one_attempt(spark, self.path, "batch")
+            if upto is not None:
+                df = df.where(F.col("batch") <= upto)
+            if bases:
+                df = df.where(F.col("batch") > bases[-1])
+            parts.append(df.select(*cols, "batch"))
+        if not parts:
             return rows_frame(spark, [], self.schema + ", batch bigint")
-        df = spark.read.schema(self.schema + ", batch bigint, attempt string").parquet(self.path)
-        if upto is not None:
-            df = df.where(F.col("batch") <= upto)
-        first = df.groupBy(F.col("batch").alias("__b")).agg(F.min("attempt").alias("__a"))
-        df = df.join(first, (df["batch"] == first["__b"]) & (df["attempt"] == first["__a"]), "left_semi")
-        return df.select(*cols, "batch")
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, spark: SparkSession, key: list[str], upto: int) -> None:
+        """Write the latest row per key up to batch ``upto`` as one base, so readers skip older batches.
+
+        Older batch folders stay where they are; they are simply no longer read.
+        """
+        rows = self.latest(spark, key, upto)
+        rows.write.mode("errorifexists").parquet(f"{self.base_path}/upto={upto}/attempt={uuid.uuid4().hex}")
 
     def latest(self, spark: SparkSession, key: list[str], upto: int | None = None) -> DataFrame:
         """For every key, the row written by the most recent batch."""

@@ -108,3 +108,24 @@ def test_blocking_and_snapshot_streams_resume_after_restart(spark, sf001, tmp_pa
     _same(job.result(spark, out["final"]), fleet.block_leaders(spark, src))
     got = BatchLog(out["delta"], J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
     assert got.count() == snaps.select("server_id", "snapshot_ts").distinct().count()
+
+
+def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
+    log = BatchLog(str(tmp_path / "log"), "k bigint, v bigint")
+    for b, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21)]]):
+        log.write(spark.createDataFrame(rows, "k bigint, v bigint"), b)
+        if b == 2:
+            before = sorted(map(tuple, log.latest(spark, ["k"]).collect()))
+            log.compact(spark, ["k"], 2)
+            assert sorted(map(tuple, log.latest(spark, ["k"]).collect())) == before
+    assert sorted(map(tuple, log.latest(spark, ["k"]).collect())) == [(1, 11), (2, 21), (3, 30)]
+    assert sorted(map(tuple, log.latest(spark, ["k"], upto=1).collect())) == [(1, 11), (2, 20)]
+
+
+def test_snapshot_deltas_with_frequent_compaction(spark, chunked, tmp_path):
+    base = str(tmp_path)
+    J.snapshot_delta_stream(read_stream(spark, chunked, "session_snapshots", 1), base + "/store", base + "/delta",
+                            base + "/ck", compact_every=2).awaitTermination()
+    got = BatchLog(base + "/delta", J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
+    assert os.path.isdir(base + "/store_base")
+    _same(got, streams.metric_snapshot(spark, chunked, max_files=1))
