@@ -209,12 +209,13 @@ def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, ch
                           max_level: str = "DETAILED", every: str | None = None) -> StreamingQuery:
     """Distinct lines with effective levels up to a threshold, and retained blocks of the runs touched.
 
-    Kept lines are appended per batch; blocks of every run that received lines are recomputed
-    from that run's lines so far, so a block spanning batches comes out whole.
+    Kept lines are appended per batch, filed by run-id range; blocks of every run that received
+    lines are recomputed from that run's lines so far, reading only the ranges of those runs, so a
+    block spanning batches comes out whole.
     """
     prefer_rocksdb(stream)
     lines_log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                                    "is_retain boolean, is_flush boolean")
+                                    "is_retain boolean, is_flush boolean", range_key="run_id")
     blocks_log = BatchLog(blocks_out, "run_id bigint, start_seq bigint, end_seq bigint, line_count bigint, text string, "
                                       "flush_ts timestamp_ntz, complete boolean")
 
@@ -223,7 +224,7 @@ def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, ch
         lines = df.withColumn("level", LG.infer_level(F.col("level"), F.col("message")))
         lines_log.write(lines.select("run_id", "seq", "ts", "level", "message", "is_retain", "is_flush"), batch_id)
         runs = df.select("run_id").distinct()
-        seen = lines_log.read_all(spark, upto=batch_id).drop("batch").join(runs, "run_id", "left_semi")
+        seen = lines_log.read_keys(spark, runs, upto=batch_id).drop("batch")
         blocks_log.write(LG.log_blocks(seen), batch_id)
 
     return start(stream.dropDuplicates(LG.LINE_KEY), checkpoint, every=every, foreach_batch=handle)
@@ -241,6 +242,6 @@ def current_blocks(spark: SparkSession, blocks_out: str) -> DataFrame:
 def kept_lines(spark: SparkSession, lines_out: str, max_level: str = "DETAILED") -> DataFrame:
     """Lines of a log-processing stream at or below the threshold level."""
     log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                              "is_retain boolean, is_flush boolean")
+                              "is_retain boolean, is_flush boolean", range_key="run_id")
     rows = log.read_all(spark).drop("batch")
     return rows.where(LG.level_rank(F.col("level")) <= LG.LEVELS.index(max_level) + 1)

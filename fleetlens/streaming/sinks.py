@@ -18,14 +18,39 @@ from fleetlens.sources.literals import rows_frame
 
 
 class BatchLog:
-    """Rows written by micro-batches of one streaming query, readable in one batch read."""
+    """Rows written by micro-batches of one streaming query, readable in one batch read.
 
-    def __init__(self, path: str, schema: str):
+    With ``range_key`` each batch's rows are also filed under ranges of that integer key (of
+    ``range_width`` values each). Keys that grow over time, such as run ids, then keep old
+    ranges out of reads that only need recent keys.
+    """
+
+    def __init__(self, path: str, schema: str, range_key: str | None = None, range_width: int = 10000):
         self.path = path
         self.schema = schema
+        self.range_key = range_key
+        self.range_width = range_width
+
+    def _range_of(self, col):
+        return F.floor(col / F.lit(self.range_width)).cast("bigint")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        target = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        if self.range_key is None:
+            df.write.mode("errorifexists").parquet(target)
+        else:
+            ranged = df.withColumn("key_range", self._range_of(F.col(self.range_key)))
+            ranged.repartition("key_range").write.mode("errorifexists").partitionBy("key_range").parquet(target)
+
+    def read_keys(self, spark: SparkSession, keys: DataFrame, upto: int | None = None) -> DataFrame:
+        """Rows (up to batch ``upto``) whose ``range_key`` is among ``keys``, reading only their ranges.
+
+        The few range numbers of the keys are gathered first so the scan prunes every other range.
+        """
+        col = self.range_key
+        ranges = [r[0] for r in keys.select(self._range_of(F.col(col)).alias("r")).distinct().collect()]
+        rows = self.read_all(spark, upto, ranges=ranges)
+        return rows.join(keys.select(col).distinct(), col, "left_semi")
 
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch ids with at least one complete attempt, in order."""
@@ -56,12 +81,15 @@ class BatchLog:
     def base_path(self) -> str:
         return self.path + "_base"
 
-    def _read_one_attempt(self, spark: SparkSession, root: str, part: str) -> DataFrame:
-        df = spark.read.schema(self.schema + f", {part} bigint, attempt string").parquet(root)
+    def _read_one_attempt(self, spark: SparkSession, root: str, part: str, ranges: list[int] | None = None) -> DataFrame:
+        extra = ", key_range bigint" if self.range_key is not None and part == "batch" else ""
+        df = spark.read.schema(self.schema + f", {part} bigint, attempt string" + extra).parquet(root)
+        if ranges is not None:
+            df = df.where(F.col("key_range").isin(*ranges)) if ranges else df.where(F.lit(False))
         first = df.groupBy(F.col(part).alias("__b")).agg(F.min("attempt").alias("__a"))
         return df.join(first, (df[part] == first["__b"]) & (df["attempt"] == first["__a"]), "left_semi")
 
-    def read_all(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def read_all(self, spark: SparkSession, upto: int | None = None, ranges: list[int] | None = None) -> DataFrame:
         """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``.
 
         After a compaction the rows of the batches it covers come from its single base instead.
@@ -73,7 +101,7 @@ class BatchLog:
             base = self._read_one_attempt(spark, self.base_path, "upto").where(F.col("upto") == bases[-1])
             parts.append(base.select(*cols, F.col("upto").alias("batch")))
         if is_directory(spark, self.path):
-            df = self._read_one_attempt(spark, self.path, "batch")
+            df = self._read_one_attempt(spark, self.path, "batch", ranges)
             if upto is not None:
                 df = df.where(F.col("batch") <= upto)
             if bases:
