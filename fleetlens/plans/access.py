@@ -212,3 +212,18 @@ WHERE l.database_name IS NULL AND NOT l.is_fixed_role AND NOT starts_with(l.name
   AND NOT EXISTS (SELECT 1 FROM db_principals u WHERE u.database_name IS NOT NULL AND u.server_id = l.server_id
                   AND u.sid = l.sid)
 """
+
+
+def unresolved_permissions(spark: SparkSession, root: str) -> DataFrame:
+    """Permission rows whose securable class or name cannot be resolved, which a replay would fail on.
+
+    These are grants on objects that no longer exist or whose id names several securables.
+    """
+    t = Tables(spark, root)
+    perms = A.resolve_permissions(t.perm_grants, t.db_principals, t.securables)
+    return perms.where(F.col("securable_class").isNull() | F.col("securable_name").isNull())
+
+
+UNRESOLVED_PERMISSIONS_SQL = "WITH " + _PRINCIPALS_CTE + "," + _PERMS_CTE + """
+SELECT * FROM perm WHERE securable_class IS NULL OR securable_name IS NULL
+"""

@@ -76,6 +76,7 @@ CASES = {
     "query_source": (copy.query_source, copy.QUERY_SOURCE_SQL),
     "databases_without_backup": (placement.databases_without_backup, placement.DATABASES_WITHOUT_BACKUP_SQL),
     "unused_logins": (access.unused_logins, access.UNUSED_LOGINS_SQL),
+    "unresolved_permissions": (access.unresolved_permissions, access.UNRESOLVED_PERMISSIONS_SQL),
 }
 
 
