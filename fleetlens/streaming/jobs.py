@@ -38,13 +38,29 @@ def ingest_logs(stream: DataFrame, table: str, checkpoint: str, every: str | Non
     return start(stream.dropDuplicates(LG.LINE_KEY), checkpoint, every=every, path=table)
 
 
+# Keyed update logs are compacted to one row per key after this many batches.
+COMPACT_EVERY = 50
+
+
+def _keyed_writer(log: BatchLog, key: list[str], compact_every: int | None = None):
+    """A ``foreachBatch`` function that writes a batch's updated rows and compacts periodically."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        n = COMPACT_EVERY if compact_every is None else compact_every
+        log.write(df, batch_id)
+        if n and batch_id > 0 and batch_id % n == 0:
+            log.compact(df.sparkSession, key, batch_id)
+
+    return handle
+
+
 def message_errors_stream(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Per-target message and error counts and ordered error texts, updated per batch."""
     prefer_rocksdb(stream)
     lines = stream.dropDuplicates(LG.LINE_KEY).where(F.col("severity").isNotNull() & F.col("server_id").isNotNull())
     log = BatchLog(out, ERRORS_SCHEMA)
     return start(FL.summarize_errors(lines), checkpoint, every=every, output_mode="update",
-                 foreach_batch=lambda df, bid: log.write(df, bid))
+                 foreach_batch=_keyed_writer(log, ["target"]))
 
 
 def ack_summary_stream(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -53,7 +69,7 @@ def ack_summary_stream(stream: DataFrame, out: str, checkpoint: str, every: str
     lines = stream.dropDuplicates(LG.LINE_KEY).where(F.col("tool") == "sender")
     log = BatchLog(out, ACKS_SCHEMA)
     return start(FL.summarize_acks(FL.parse_acks(lines)), checkpoint, every=every, output_mode="update",
-                 foreach_batch=lambda df, bid: log.write(df, bid))
+                 foreach_batch=_keyed_writer(log, ["server_id"]))
 
 
 def snapshot_counts(stream: DataFrame) -> DataFrame:
@@ -71,10 +87,12 @@ def session_items_stream(stream: DataFrame, servers: DataFrame, out: str, checkp
     hosts = servers.select("server_id", host_of("server_name").alias("host"))
     log = BatchLog(out, ITEMS_SCHEMA)
 
+    write = _keyed_writer(log, ["server_id", "ts", "key"])
+
     def handle(df: DataFrame, batch_id: int) -> None:
         src = df.join(hosts, "server_id").withColumnRenamed("snapshot_ts", "ts")
         items = M.to_items(src, "mssql.sessions[?]", host="host", columns=["sessions", "blocked"], extra=["server_id", "ts"])
-        log.write(items.select("server_id", "host", "ts", "key", "value"), batch_id)
+        write(items.select("server_id", "host", "ts", "key", "value"), batch_id)
 
     return start(snapshot_counts(stream), checkpoint, every=every, output_mode="update", foreach_batch=handle)
 

@@ -129,3 +129,9 @@ def test_snapshot_deltas_with_frequent_compaction(spark, chunked, tmp_path):
     got = BatchLog(base + "/delta", J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
     assert os.path.isdir(base + "/store_base")
     _same(got, streams.metric_snapshot(spark, chunked, max_files=1))
+
+
+def test_count_streams_equal_batch_with_frequent_compaction(spark, chunked, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
+    _same(streams.message_errors_stream(spark, chunked, max_files=1), fleet.message_errors(spark, chunked))
+    _same(streams.ack_summary_stream(spark, chunked, max_files=1), fleet.ack_summary(spark, chunked))
