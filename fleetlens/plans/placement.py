@@ -327,3 +327,47 @@ SELECT DISTINCT server_id, database_name FROM db_files
 WHERE """ + _USER_DB + """ AND server_id IN (SELECT server_id FROM fleet_servers)
   AND (server_id, database_name) NOT IN (SELECT (server_id, database_name) FROM lb)
 """
+
+
+PLACE_BIGGEST_FIRST_SQL = """
+WITH RECURSIVE
+v AS (SELECT server_id, CASE WHEN suffix(name, chr(92)) THEN name ELSE name || chr(92) END AS vn, free_bytes
+      FROM volumes WHERE drive_type = 3 AND NOT is_system AND NOT is_boot AND free_bytes IS NOT NULL),
+vt AS (SELECT *, list_filter([CASE WHEN lower(vn) LIKE 'd:' || chr(92) || '%' OR lower(vn) LIKE 'e:' || chr(92) || '%' THEN 'D' END,
+                              CASE WHEN lower(vn) LIKE 'l:' || chr(92) || '%' OR lower(vn) LIKE 't:' || chr(92) || '%' THEN 'L' END],
+                             lambda x: x IS NOT NULL) AS tags FROM v),
+vs AS (SELECT server_id, list(vn ORDER BY vn) AS names, list(free_bytes ORDER BY vn) AS frees,
+              list(tags ORDER BY vn) AS tagl FROM vt GROUP BY server_id),
+f AS (SELECT DISTINCT server_id, database_name, file_id, type_code, size_pages * 8192 AS sz FROM db_files
+      WHERE """ + _USER_DB + """),
+fo AS (SELECT *, row_number() OVER (PARTITION BY server_id ORDER BY sz DESC, database_name, file_id) AS k FROM f),
+q AS (SELECT fo.server_id, fo.k, fo.sz,
+             list_transform(coalesce(vs.tagl, []::VARCHAR[][]),
+                            lambda t: len(t) = 0 OR (list_contains(t, 'D') AND fo.type_code = 0)
+                                      OR (list_contains(t, 'L') AND fo.type_code = 1)) AS ok,
+             coalesce(vs.names, []::VARCHAR[]) AS names
+      FROM fo LEFT JOIN vs ON fo.server_id = vs.server_id),
+walk(server_id, k, frees, vol, free_after) AS (
+  SELECT s.server_id, 0, coalesce(vs.frees, []::BIGINT[]), NULL::VARCHAR, NULL::BIGINT
+  FROM (SELECT DISTINCT server_id FROM fo) s LEFT JOIN vs ON s.server_id = vs.server_id
+  UNION ALL
+  SELECT server_id, k,
+         CASE WHEN idx IS NULL THEN frees
+              ELSE list_transform(list_zip(frees, range(1, len(frees) + 1), list_resize([]::BIGINT[], len(frees), idx),
+                                           list_resize([]::BIGINT[], len(frees), sz)),
+                                  lambda p: CASE WHEN p[2] = p[3] THEN p[1] - p[4] ELSE p[1] END) END,
+         CASE WHEN idx IS NOT NULL THEN names[idx] END,
+         CASE WHEN idx IS NOT NULL THEN frees[idx] - sz END
+  FROM (
+    SELECT *, CASE WHEN list_max(cand) IS NOT NULL THEN list_position(cand, list_max(cand)) END AS idx
+    FROM (
+      SELECT w.server_id, w.k + 1 AS k, w.frees, q.sz, q.names,
+             list_transform(list_zip(w.frees, q.ok, list_resize([]::BIGINT[], len(w.frees), q.sz)),
+                            lambda p: CASE WHEN p[2] AND p[1] >= p[3] THEN p[1] END) AS cand
+      FROM walk w JOIN q ON q.server_id = w.server_id AND q.k = w.k + 1))
+)
+SELECT fo.server_id, fo.database_name, fo.file_id, w.vol AS volume_name, w.free_after,
+       CASE WHEN w.vol IS NULL THEN 'no volume' END AS error,
+       bool_or(w.vol IS NULL) OVER (PARTITION BY fo.server_id, fo.database_name) AS job_failed
+FROM fo JOIN walk w ON w.server_id = fo.server_id AND w.k = fo.k
+"""

@@ -77,6 +77,7 @@ CASES = {
     "databases_without_backup": (placement.databases_without_backup, placement.DATABASES_WITHOUT_BACKUP_SQL),
     "unused_logins": (access.unused_logins, access.UNUSED_LOGINS_SQL),
     "unresolved_permissions": (access.unresolved_permissions, access.UNRESOLVED_PERMISSIONS_SQL),
+    "place_biggest_first": (placement.place_biggest_first, placement.PLACE_BIGGEST_FIRST_SQL),
 }
 
 
