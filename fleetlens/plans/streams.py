@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import metrics as M
+from fleetlens.plans import fleet
 from fleetlens.session import run_dir
 from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import SCHEMAS, read_stream, read_table
@@ -112,3 +113,34 @@ def log_processing(spark: SparkSession, root: str, max_files: int | None = None)
     return J.current_blocks(spark, blocks_out)
 
 
+
+
+# SQL statements of the final results: each stream ends equal to its batch job.
+OP_LOGS_INGEST_SQL = "SELECT DISTINCT ON (run_id, seq) * FROM op_logs"
+MESSAGE_ERRORS_STREAM_SQL = fleet.MESSAGE_ERRORS_SQL
+ACK_SUMMARY_STREAM_SQL = fleet.ACK_SUMMARY_SQL
+BLOCKING_STREAM_SQL = fleet.BLOCK_LEADERS_SQL
+
+_SNAPSHOT_COUNTS_CTE = """
+s AS (SELECT DISTINCT ON (server_id, snapshot_ts, session_id) * FROM session_snapshots),
+c AS (SELECT server_id, snapshot_ts, count(*) AS sessions,
+             count(*) FILTER (WHERE blocking_session_id IS NOT NULL AND blocking_session_id <> 0) AS blocked
+      FROM s GROUP BY ALL)
+"""
+
+METRIC_STREAM_SQL = "WITH " + _SNAPSHOT_COUNTS_CTE + """
+SELECT replace(trim(f.server_name), chr(92), ' ') AS host, c.snapshot_ts AS ts, 'mssql.sessions[sessions]' AS key,
+       CAST(c.sessions AS VARCHAR) AS value
+FROM c JOIN fleet_servers f ON c.server_id = f.server_id
+UNION ALL
+SELECT replace(trim(f.server_name), chr(92), ' '), c.snapshot_ts, 'mssql.sessions[blocked]',
+       CASE WHEN c.blocked = 0 THEN '0' ELSE CAST(c.blocked AS VARCHAR) END
+FROM c JOIN fleet_servers f ON c.server_id = f.server_id
+"""
+
+METRIC_SNAPSHOT_SQL = "WITH " + _SNAPSHOT_COUNTS_CTE + """
+SELECT server_id, snapshot_ts, sessions,
+       lag(sessions) OVER (PARTITION BY server_id ORDER BY snapshot_ts) AS previous_sessions,
+       sessions - lag(sessions) OVER (PARTITION BY server_id ORDER BY snapshot_ts) AS delta
+FROM c
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import access, capacity, copy, fleet, inventory, loads, logs, metrics, placement
+from fleetlens.plans import access, capacity, copy, fleet, inventory, loads, logs, metrics, placement, streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -78,6 +78,12 @@ CASES = {
     "unused_logins": (access.unused_logins, access.UNUSED_LOGINS_SQL),
     "unresolved_permissions": (access.unresolved_permissions, access.UNRESOLVED_PERMISSIONS_SQL),
     "place_biggest_first": (placement.place_biggest_first, placement.PLACE_BIGGEST_FIRST_SQL),
+    "op_logs_ingest": (streams.op_logs_ingest, streams.OP_LOGS_INGEST_SQL),
+    "message_errors_stream": (streams.message_errors_stream, streams.MESSAGE_ERRORS_STREAM_SQL),
+    "ack_summary_stream": (streams.ack_summary_stream, streams.ACK_SUMMARY_STREAM_SQL),
+    "blocking_stream": (streams.blocking_stream, streams.BLOCKING_STREAM_SQL),
+    "metric_stream": (streams.metric_stream, streams.METRIC_STREAM_SQL),
+    "metric_snapshot": (streams.metric_snapshot, streams.METRIC_SNAPSHOT_SQL),
 }
 
 
