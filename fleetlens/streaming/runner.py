@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 def prefer_rocksdb(df: DataFrame) -> None:
     """Keep streaming state in RocksDB, which spills to local disk instead of executor memory.
 
-    Applies only while the session uses the default in-memory provider; a provider chosen for
-    the cluster is left as it is. The choice is recorded in a query's checkpoint at its first
+    Applies only while the session uses the default HDFS-backed provider, which keeps all state
+    in memory; any other provider chosen for the cluster is left as it is. The choice is recorded in a query's checkpoint at its first
     start.
     """
     spark = df.sparkSession
