@@ -32,32 +32,30 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", shuffl
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    Only a local-mode session without the setting gets a fresh folder of its own; a cluster session
-    without it is an error, since a machine-local folder is not visible to all executors.
+    Only a local-mode session without the setting gets a fresh folder of its own, one for each
+    application; a cluster session without it is an error, since a machine-local folder is not
+    visible to all executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(sc.applicationId)
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local") or "cluster" in sc.master:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    spark.sparkContext.setCheckpointDir(path)
+        path = _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="fleetlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared folder; never reused between runs."""
-    base = shared_dir(spark)
-    path = os.path.join(base, "fleetlens", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(shared_dir(spark), "fleetlens", job, uuid.uuid4().hex)
 
 
 _SHIPPED: set[str] = set()
