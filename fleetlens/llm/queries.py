@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, sharding, simhash
+from fleetlens.llm import mixing, phrases, sharding, simhash
 from fleetlens.sources.tables import read_table
 
 
@@ -41,3 +41,18 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint all documents and name each one's group of near copies."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Find benchmark passages of ten words in all documents."""
+    index = phrases.build_index(read_table(spark, root, "documents"))
+    found = phrases.search(index, read_table(spark, root, "benchmark"))
+    x = phrases.overlap_report(index, found)
+    return x.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
