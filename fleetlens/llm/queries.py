@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, phrases, sharding, simhash
+from fleetlens.llm import language, lattice, mixing, phrases, quality, sharding, simhash
 from fleetlens.sources.tables import read_table
 
 
@@ -56,3 +56,27 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def quality_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh all documents by likeness to good text and keep the good share."""
+    return quality.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def _id_hash(parts: int) -> Column:
+    """A number from 0 to ``parts - 1`` drawn from the document's id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents, learning from two thirds of them."""
+    docs = read_table(spark, root, "documents")
+    model = language.fit(docs, _id_hash(3) != 1)
+    return language.identify(docs, model).select("doc_id", (_id_hash(3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def lattice_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a subword model learned from nine tenths of them."""
+    held_out = _id_hash(10) == 0
+    x = lattice.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return x.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -79,24 +79,33 @@ def _power(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every span of bytes; equal spans have equal hashes.
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`span_hashes` needs to hash any span of ``data``."""
+    up, down = _power(max(len(data) + 1, SLICE_BYTES))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
+def span_hashes(sums: np.ndarray, down: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span: a polynomial in its bytes, as the difference of two running sums."""
+    out = (sums[ends] - sums[starts]) * down[starts]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    return out
+
 
-    It is a polynomial in the bytes, taken as the difference of two running sums, so its cost does
-    not depend on how the bytes are cut into words.
-    """
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every span of bytes; equal spans have equal hashes. Works in runs of spans."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + SLICE_BYTES)))
-        low, high = int(starts[i]), int(ends[i:j].max())
-        up, down = _power(max(high - low, SLICE_BYTES))
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * up[: high - low], out=sums[1:])
-        out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + SLICE_BYTES // 2)))
+        low = int(starts[i])
+        sums = running_sums(data[low : int(ends[i:j].max())])
+        out[i:j] = span_hashes(*sums, starts[i:j] - low, ends[i:j] - low)
         i = j
-    out ^= out >> np.uint64(32)
-    out *= np.uint64(0xD6E8FEB86659FD93)
-    return out ^ (out >> np.uint64(32))
+    return out
 
 
 def take(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
