@@ -51,15 +51,15 @@ def importance(documents: DataFrame, ratios: np.ndarray, keep: Sequence[str], te
     """
     ship_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(ratios)
-    x = documents.select(F.col(text).alias("_text"), *keep)
+    x = documents.select(*keep, *([] if text in keep else [text]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tokens.slices(batch, "_text"):
-                doc, bucket = ngrams.buckets(*tokens.flat(part["_text"]), NGRAM, BITS)
+            for part in tokens.slices(batch, text):
+                doc, bucket = ngrams.buckets(*tokens.flat(part[text]), NGRAM, BITS)
                 weight = np.bincount(doc, sent.value[bucket], part.num_rows)
                 none = np.bincount(doc, minlength=part.num_rows) == 0
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(weight, mask=none)], [*keep, "log_weight"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(weight, mask=none)], [*keep, "log_weight"])
 
     schema = x.select(*keep, F.lit(None).cast("double").alias("log_weight")).schema
     return stage(x.mapInArrow(score, schema), "importance")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, lattice, mixing, phrases, quality, sharding, simhash
+from fleetlens.llm import language, lattice, mixing, phrases, quality, sharding, simhash, urls, warc
+from fleetlens.session import run_dir
+from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import read_table
 
 
@@ -80,3 +82,35 @@ def lattice_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _id_hash(10) == 0
     x = lattice.score_texts(read_table(spark, root, "documents"), ~held_out)
     return x.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block all pages by host and path rules, redirects and canonical links."""
+    pages = read_table(spark, root, "pages")
+    rules = rows_frame(spark, RULES, "rule_host string, rule_path string, verdict string")
+    return urls.judge(pages, rules, urls.declared_links(pages))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones once, and read the archives back."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), path)
+    x = warc.read_records(spark, path)
+    number = r"<urn:page:(-?\d+)>"
+    return x.select(
+        F.regexp_extract("record", number, 1).try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"),
+        "intact",
+    )
