@@ -18,7 +18,10 @@ from fleetlens.session import ship_package
 
 # words whose training counts are sent to every task; the counts of all others are joined
 FREQUENT = 500_000
-WORDS = 1 << 16
+# bytes of words that are segmented at once
+CELLS = 1 << 18
+# text whose words are counted together
+TEXT_BYTES = 4 << 20
 SMOOTHING = 0.1
 
 
@@ -70,46 +73,51 @@ def word_scores(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.n
     how often each piece is expected in ``times`` copies of the words.
     """
     scores, expected = np.zeros(len(starts)), np.zeros(len(pieces.keys))
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(pieces.keys >> np.uint64(44)).astype(np.int64)] = True
-    # words of like length together
-    order = np.argsort(starts - ends, kind="stable")
-    for block in (order[i : i + WORDS] for i in range(0, len(order), WORDS)):
-        size = (ends - starts)[block]
-        first = np.cumsum(size + 1) - size - 1
-        text = np.full(int(size.sum()) + len(size), 0x20, np.uint8)
-        run = np.repeat(np.arange(len(size)), size)
-        within = np.arange(len(run)) - (first - np.arange(len(size)))[run]
-        text[first[run] + 1 + within] = data[starts[block][run] + within]
+    # the first piece for each value of a hash's upper 20 bits, and how many pieces share one
+    upper = (pieces.keys >> np.uint64(44)).astype(np.int64)
+    maybe, begin = np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
+    maybe[upper] = True
+    begin[upper[::-1]] = np.arange(len(upper), dtype=np.int32)[::-1]
+    most = int(np.bincount(upper).max())
+    # words of like length together, the longest first; each is a column with a space on top
+    order, i = np.argsort(starts - ends, kind="stable"), 0
+    while i < len(order):
+        rows = int((ends - starts)[order[i]]) + 1
+        block = order[i : i + max(1, CELLS // rows)]
+        i += len(block)
+        size, column = (ends - starts)[block] + 1, np.arange(len(block))
+        text = np.full((rows, len(block)), 0x20, np.uint8)
+        for k in range(1, rows):
+            text[k] = data[np.minimum(starts[block] + k - 1, len(data) - 1)]
         sums, down = tokens.running_sums(text)
-        # a word of n bytes and its space has n + 2 places in ``forward``
-        place = first + np.arange(len(size))
-        forward = np.full(len(text) + len(size), -np.inf)
-        forward[place] = 0.0
+        forward = np.full((rows + 1, len(block)), -np.inf)
+        forward[0] = 0.0
         steps = []
-        for k in range(1, int(size.max(initial=-1)) + 2):
-            active = int(np.searchsorted(-size, 1 - k, "right"))
+        for k in range(1, rows + 1):
+            active = int(np.searchsorted(-size, -k, "right"))
             for length in range(1, min(k, pieces.longest) + 1):
-                at = first[:active] + k
-                h = tokens.span_hashes(sums, down, at - length, at)
-                hit = np.flatnonzero(maybe[(h >> np.uint64(44)).astype(np.int64)])
-                piece = np.minimum(np.searchsorted(pieces.keys, h[hit]), len(pieces.keys) - 1)
-                same = pieces.keys[piece] == h[hit]
+                h = tokens.mix((sums[k, :active] - sums[k - length, :active]) * down[k - length])
+                upper = (h >> np.uint64(44)).view(np.int64)
+                hit = np.flatnonzero(maybe[upper])
+                wanted, piece = h[hit], begin[upper[hit]]
+                for _ in range(most - 1):
+                    piece = np.minimum(piece + (pieces.keys[piece] < wanted), len(pieces.keys) - 1)
+                same = pieces.keys[piece] == wanted
                 hit, piece = hit[same], piece[same]
-                end = place[hit] + k
-                forward[end] = np.logaddexp(forward[end], forward[end - length] + pieces.scores[piece])
-                if times is not None:
-                    steps.append((hit, piece, end, length))
-        total = forward[place + size + 1]
+                if len(hit):
+                    forward[k, hit] = np.logaddexp(forward[k, hit], forward[k - length, hit] + pieces.scores[piece])
+                    if times is not None:
+                        steps.append((k, length, hit, piece))
+        total = forward[size, column]
         scores[block] = total
         if times is not None:
-            backward = np.full(len(forward), -np.inf)
-            backward[place + size + 1] = 0.0
-            for hit, piece, end, length in reversed(steps):
-                after = backward[end] + pieces.scores[piece]
-                share = np.exp(forward[end - length] + after - total[hit]) * times[block][hit]
+            backward = np.full(forward.shape, -np.inf)
+            backward[size, column] = 0.0
+            for k, length, hit, piece in reversed(steps):
+                after = backward[k, hit] + pieces.scores[piece]
+                share = np.exp(forward[k - length, hit] + after - total[hit]) * times[block][hit]
                 expected += np.bincount(piece, share, len(expected))
-                backward[end - length] = np.logaddexp(backward[end - length], after)
+                backward[k - length, hit] = np.logaddexp(backward[k - length, hit], after)
     return scores, expected
 
 
@@ -119,7 +127,7 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tokens.slices(batch, "_text"):
+            for part in tokens.slices(batch, "_text", TEXT_BYTES):
                 data, offsets = tokens.flat(part["_text"])
                 w = tokens.split(tokens.lower(data), offsets)
                 h, first, n = np.unique(tokens.hashes(w.data, w.starts, w.ends), return_index=True, return_counts=True)
@@ -191,7 +199,7 @@ def score_texts(documents: DataFrame, learn_from: Column, key: str = "doc_id", t
         pieces, known, counts = sent.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in tokens.slices(batch, "_text"):
+            for part in tokens.slices(batch, "_text", TEXT_BYTES):
                 data, offsets = tokens.flat(part["_text"])
                 w = tokens.split(tokens.lower(data), offsets)
                 h, first, word = np.unique(tokens.hashes(w.data, w.starts, w.ends), return_index=True, return_inverse=True)

@@ -17,6 +17,7 @@ from fleetlens.session import ship_package
 
 # text bytes of queries that are sent to every task at once; more queries go in several passes
 QUERY_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 INDEX = "part long, keys {key}, firsts binary, terms binary, counts binary, positions binary"
 
 
@@ -34,7 +35,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in tokens.slices(batch, "_text"):
+            for part in tokens.slices(batch, "_text", PART_BYTES):
                 data, offsets = tokens.flat(part["_text"])
                 w = tokens.split(tokens.lower(data), offsets, tokens.ALPHANUMERIC)
                 h = tokens.hashes(w.data, w.starts, w.ends)

@@ -19,7 +19,8 @@ SPACED[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
-SLICE_BYTES = 4 << 20
+# text that is worked on at once: arrays of eight bytes per byte of it are held several times over
+SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -80,30 +81,32 @@ def _power(n: int) -> list[np.ndarray]:
 
 
 def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What :func:`span_hashes` needs to hash any span of ``data``."""
+    """Sums from which any span down the first axis can be hashed, and factors to multiply with.
+
+    The hash of bytes i to j is ``mix((sums[j] - sums[i]) * factors[i])``: a polynomial in the bytes.
+    """
     up, down = _power(max(len(data) + 1, SLICE_BYTES))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    sums = np.zeros((len(data) + 1, *data.shape[1:]), np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)].reshape(-1, *[1] * (data.ndim - 1)), axis=0, out=sums[1:])
     return sums, down
 
 
-def span_hashes(sums: np.ndarray, down: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span: a polynomial in its bytes, as the difference of two running sums."""
-    out = (sums[ends] - sums[starts]) * down[starts]
-    out ^= out >> np.uint64(32)
-    out *= np.uint64(0xD6E8FEB86659FD93)
-    out ^= out >> np.uint64(32)
-    return out
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of a hash, in place."""
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every span of bytes; equal spans have equal hashes. Works in runs of spans."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + SLICE_BYTES // 2)))
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + SLICE_BYTES)))
         low = int(starts[i])
-        sums = running_sums(data[low : int(ends[i:j].max())])
-        out[i:j] = span_hashes(*sums, starts[i:j] - low, ends[i:j] - low)
+        sums, factors = running_sums(data[low : int(ends[i:j].max())])
+        out[i:j] = mix((sums[ends[i:j] - low] - sums[starts[i:j] - low]) * factors[starts[i:j] - low])
         i = j
     return out
 
