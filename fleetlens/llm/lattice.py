@@ -205,11 +205,11 @@ def score_texts(documents: DataFrame, learn_from: Column, key: str = "doc_id", t
                 h, first, word = np.unique(tokens.hashes(w.data, w.starts, w.ends), return_index=True, return_inverse=True)
                 n, doc = np.diff(w.first), np.repeat(np.arange(part.num_rows), np.diff(w.first))
                 own = word_scores(pieces, w.data, w.starts[first], w.ends[first])[0]
-                score = np.bincount(doc, own[word], part.num_rows) + pieces.end
+                score = np.bincount(doc, own[word], part.num_rows) + float(pieces.end)
                 at = np.minimum(np.searchsorted(known, h), max(len(known) - 1, 0))
                 found = known[at] == h if len(known) else np.zeros(len(h), bool)
                 logs = np.where(found, np.log10((counts[at] if len(known) else 0) + SMOOTHING), 0)
-                base = np.bincount(doc, logs[word], part.num_rows)
+                base = np.bincount(doc, logs[word], part.num_rows).astype(float)
                 seen = np.bincount(doc, found[word], part.num_rows).astype(np.int64)
                 rare = np.flatnonzero(~found[word])
                 lists = pa.ListArray.from_arrays(

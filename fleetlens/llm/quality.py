@@ -57,7 +57,7 @@ def importance(documents: DataFrame, ratios: np.ndarray, keep: Sequence[str], te
         for batch in batches:
             for part in tokens.slices(batch, text):
                 doc, bucket = ngrams.buckets(*tokens.flat(part[text]), NGRAM, BITS)
-                weight = np.bincount(doc, sent.value[bucket], part.num_rows)
+                weight = np.bincount(doc, sent.value[bucket], part.num_rows).astype(float)
                 none = np.bincount(doc, minlength=part.num_rows) == 0
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(weight, mask=none)], [*keep, "log_weight"])
 
