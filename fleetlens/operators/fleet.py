@@ -43,6 +43,28 @@ def fanout_status(targets: DataFrame, results: DataFrame, skip_reason: Column |
     )
 
 
+def isolated_results(targets: DataFrame, rows: DataFrame, value: Column, integer: str = r"^ *[+-]?[0-9]{1,9} *$",
+                     key: str = "server_id") -> DataFrame:
+    """Count and greatest integer of each target's values; a value that is no integer fails its target.
+
+    A failing conversion is found by its text, so it never raises, and becomes the ``error`` of its
+    own target while all others keep their results. ``status`` is ``failed``, ``empty`` or ``ok``.
+    """
+    bad = ~value.rlike(integer)
+    found = rows.where(value.isNotNull()).groupBy(F.col(key).alias("__k")).agg(
+        F.count(F.lit(1)).alias("__n"), F.max(F.when(~bad, F.trim(value).try_cast("int"))).alias("__top"),
+        F.min(F.when(bad, value)).alias("__bad"),
+    )
+    x = targets.select(F.col(key).alias("target")).join(found, F.col("target") == F.col("__k"), "left")
+    failed = F.col("__bad").isNotNull()
+    return x.select(
+        "target", F.when(failed, "failed").when(F.col("__n").isNull(), "empty").otherwise("ok").alias("status"),
+        F.when(~failed, F.coalesce("__n", F.lit(0))).cast("bigint").alias("value_count"),
+        F.when(~failed, F.col("__top")).alias("top_tier"),
+        F.when(failed, F.concat(F.lit("not an integer: "), F.col("__bad"))).alias("error"),
+    )
+
+
 def check_policies(df: DataFrame, policies: Mapping[str, Column], targets: DataFrame, pattern: str = "*",
                    key: str = "server_id") -> DataFrame:
     """``(policy, target, result, details)`` for every selected policy and target.
@@ -94,11 +116,12 @@ def parse_acks(lines: DataFrame, text: str = "message") -> DataFrame:
     whose first object has a text ``response``; otherwise it is malformed. Counters come from the
     ``info`` text; an absent or non-integer counter is 0.
     """
-    raw = F.regexp_extract(F.col(text), r"answer[^\[](\[.*)$", 1)
+    raw = F.regexp_extract(F.col(text), r"(?s)answer[^\[](\[.*)$", 1)
     arr = F.from_json(F.when(raw != "", raw), ACK_SCHEMA)
     first = F.try_element_at(arr, F.lit(1))
     resp = first["response"]
-    resp_is_text = F.regexp_extract(raw, r'^\[\s*\{.*?"response"\s*:\s*(")', 1) == '"'
+    kinds = F.from_json(F.when(raw != "", raw), "array<struct<response:variant>>")
+    resp_is_text = F.schema_of_variant(F.try_element_at(kinds, F.lit(1))["response"]) == "STRING"
     parsed = resp.isNotNull() & resp_is_text
     info = first["info"]
 

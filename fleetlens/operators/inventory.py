@@ -79,12 +79,13 @@ def group_paths(groups: DataFrame) -> DataFrame:
     """Path of every group: the names of it and its ancestors below the root, outermost first.
 
     Climbing stops at a group without parent (the root, never named) or at a parent missing from
-    the table. Recursion runs over groups, not servers, and a cycle exceeds the recursion limit.
+    the table. Recursion runs over groups, not servers. No path is longer than the table, so
+    only a cycle exceeds the recursion limit.
     """
     spark = groups.sparkSession
     walk = spark.sql(
         """
-        WITH RECURSIVE walk(start_id, cur_id, path, depth, top_group) AS (
+        WITH RECURSIVE walk(start_id, cur_id, path, depth, top_group) MAX RECURSION LEVEL {levels} AS (
           SELECT server_group_id, parent_id, name, 1, name FROM {g} WHERE parent_id IS NOT NULL
           UNION ALL
           SELECT w.start_id, p.parent_id, p.name || '/' || w.path, w.depth + 1, p.name
@@ -94,7 +95,7 @@ def group_paths(groups: DataFrame) -> DataFrame:
         SELECT start_id AS server_group_id, max_by(struct(path, depth, top_group), depth) AS w
         FROM walk GROUP BY start_id
         """,
-        g=groups.select("server_group_id", "name", "parent_id"),
+        g=groups.select("server_group_id", "name", "parent_id"), levels=groups.count() + 2,
     )
     named = walk.select("server_group_id", "w.path", F.col("w.depth").cast("int").alias("depth"), "w.top_group")
     roots = groups.where(F.col("parent_id").isNull()).select(
@@ -118,7 +119,7 @@ def group_ancestors(groups: DataFrame) -> DataFrame:
     spark = groups.sparkSession
     return spark.sql(
         """
-        WITH RECURSIVE up(server_group_id, ancestor_id) AS (
+        WITH RECURSIVE up(server_group_id, ancestor_id) MAX RECURSION LEVEL {levels} AS (
           SELECT server_group_id, server_group_id FROM {g}
           UNION ALL
           SELECT u.server_group_id, p.parent_id FROM up u JOIN {g} p ON p.server_group_id = u.ancestor_id
@@ -126,7 +127,7 @@ def group_ancestors(groups: DataFrame) -> DataFrame:
         )
         SELECT server_group_id, ancestor_id FROM up
         """,
-        g=groups.select("server_group_id", "parent_id"),
+        g=groups.select("server_group_id", "parent_id"), levels=groups.count() + 2,
     )
 
 

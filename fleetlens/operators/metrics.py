@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.render import render_value, sender_field
+from fleetlens.session import run_dir
 from fleetlens.sources.literals import rows_frame
 
 ITEM_SCHEMA = "host string, key string, value string, error string"
@@ -220,16 +221,21 @@ def merge_definitions(*sets: Iterable[Metric]) -> list[Metric]:
 def collect_metrics(spark: SparkSession, *definition_sets: Iterable[Metric], check: bool = True) -> DataFrame:
     """Evaluate every definition into one batch of items.
 
-    A definition whose source fails to resolve (or, with ``check``, fails or returns nothing when
-    probed) becomes one error row keyed by its template; the others still run.
+    A definition whose source fails to resolve becomes one error row keyed by its template; the
+    others still run. With ``check`` each definition is run once and its items are written to the
+    shared folder, so one that fails on any row, or has no rows, also becomes an error row.
     """
     parts = []
     for m in merge_definitions(*definition_sets):
         try:
             items = metric_items(spark, m)
             items.schema  # resolve the plan now so analysis errors stay with this definition
-            if check and items.isEmpty():
-                raise ValueError("source returned no rows")
+            if check:
+                path = run_dir(spark, "metric_items")
+                items.write.parquet(path)
+                items = spark.read.schema(items.schema).parquet(path)
+                if items.isEmpty():
+                    raise ValueError("source returned no rows")
             parts.append(items)
         except (AnalysisException, PySparkException, ValueError) as exc:
             msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__

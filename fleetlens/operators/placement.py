@@ -13,6 +13,7 @@ from fleetlens.functions.text import folder_of, normalized_server_name, wildcard
 from fleetlens.functions.versions import version_parts
 from fleetlens.operators.capacity import PAGE_BYTES, user_files
 from fleetlens.operators.ordering import number_within
+from fleetlens.session import shared_dir
 
 
 def _job_failed(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -38,6 +39,9 @@ def ring_jobs(holders: DataFrame, key: str = "server_id") -> DataFrame:
     across partition edges from a table of one row per partition.
     """
     ordered = holders.select(key).distinct().repartitionByRange(key).withColumn("__pid", F.spark_partition_id())
+    # task ids must be the same in both uses below, so they are written once to the shared folder
+    shared_dir(holders.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     edges = ordered.groupBy("__pid").agg(F.min(key).alias("__first"))
     w_edges = Window.orderBy("__pid")
     edges = edges.select(
@@ -213,7 +217,7 @@ def latest_backup(backups: DataFrame, mask: str, since: Column) -> DataFrame:
     Ties go to the smaller file name, then folder; the choice is one aggregate per database.
     """
     ok = F.col("file_name").rlike(wildcard_regex(mask)) & F.col("last_write_time").isNotNull() & (F.col("last_write_time") >= since)
-    order = F.struct((-F.unix_micros(F.col("last_write_time").cast("timestamp"))).alias("t"), "file_name", "folder")
+    order = F.struct((F.lit("3000-01-01").cast("timestamp_ntz") - F.col("last_write_time")).alias("t"), "file_name", "folder")
     return backups.where(ok).groupBy("server_id", "database_name").agg(
         F.min_by(F.struct("file_name", "folder", "last_write_time"), order).alias("__b")
     ).select("server_id", "database_name", "__b.file_name", "__b.folder", "__b.last_write_time")

@@ -178,3 +178,23 @@ DISTINCT_LOGINS_APPROX_SQL = """
 SELECT lower(trim(login_name)) AS login, count(DISTINCT (server_id, database_name)) AS approx_databases
 FROM session_snapshots GROUP BY 1
 """
+
+
+def query_fanout_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Number and greatest value of each server's tier property; a value that is no integer fails its server only."""
+    t = Tables(spark, root)
+    tiers = t.property_values.where(F.lower(F.trim("prop_name")) == "tier")
+    return FL.isolated_results(t.fleet_servers, tiers, F.col("prop_value"))
+
+
+QUERY_FANOUT_FAILURES_SQL = """
+WITH v AS (SELECT server_id, prop_value, regexp_full_match(prop_value, ' *[+-]?[0-9]{1,9} *') AS good FROM property_values
+           WHERE lower(trim(prop_name)) = 'tier' AND prop_value IS NOT NULL),
+g AS (SELECT server_id, count(*) AS n, max(CASE WHEN good THEN CAST(trim(prop_value) AS INTEGER) END) AS top,
+             min(CASE WHEN NOT good THEN prop_value END) AS bad FROM v GROUP BY server_id)
+SELECT s.server_id AS target,
+       CASE WHEN bad IS NOT NULL THEN 'failed' WHEN n IS NULL THEN 'empty' ELSE 'ok' END AS status,
+       CASE WHEN bad IS NULL THEN coalesce(n, 0) END AS value_count, CASE WHEN bad IS NULL THEN top END AS top_tier,
+       'not an integer: ' || bad AS error
+FROM fleet_servers s LEFT JOIN g ON s.server_id = g.server_id
+"""

@@ -15,7 +15,8 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 def log_level_filter(spark: SparkSession, root: str) -> DataFrame:
     """Every line's level, inferred where missing, kept up to DETAILED."""
-    return LG.filter_logs(_lines(spark, root), "DETAILED").select("run_id", "seq", "level")
+    # copies of a line are equal, so its long message need not be shuffled to find them
+    return LG.distinct_lines(LG.filter_logs(Tables(spark, root).op_logs, "DETAILED").select("run_id", "seq", "level"))
 
 
 _LEVEL_EXPR = """CASE WHEN level IS NULL THEN

@@ -13,7 +13,7 @@ from fleetlens.plans.capacity import _MATCH_CTE
 from fleetlens.plans.fleet import message_errors
 from fleetlens.session import run_dir
 from fleetlens.sources.sinks import write_lines
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, table_path
 
 
 def priority_items(spark: SparkSession, root: str) -> DataFrame:
@@ -110,12 +110,13 @@ def standard_metrics(spark: SparkSession, root: str) -> list[M.Metric]:
 def metric_collect(spark: SparkSession, root: str) -> DataFrame:
     """Merged metric definitions evaluated into one batch; a failing definition becomes an error row."""
     defs = [M.Metric(m.key, m.source) for m in standard_metrics(spark, root)]
-    return M.collect_metrics(spark, defs[:2], defs[2:], check=False)
+    return M.collect_metrics(spark, defs[:2], defs[2:])
 
 
 def metric_columns(spark: SparkSession, root: str) -> DataFrame:
     """Key and value roles of the listed columns of the database-file metric source."""
-    files = Tables(spark, root).db_files
+    # the columns that the file has, not those that are declared for it
+    files = spark.read.parquet(table_path(root, "db_files"))
     return M.metric_columns(files, "mssql.file[?database_name,?logical_name,?]",
                             ["database_name", "logical_name", "size_pages", "used_pages"])
 
@@ -224,7 +225,8 @@ def backup_age_items(spark: SparkSession, root: str) -> DataFrame:
     b = Tables(spark, root).backup_files.where(F.col("last_write_time").isNotNull())
     newest = b.groupBy("server_id", "database_name").agg(F.max("last_write_time").alias("t"))
     ref = F.lit(BACKUP_AGE_AT).cast("timestamp_ntz")
-    age = (F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))) / F.lit(1000000)
+    # a difference of wall-clock times, so no time zone has a say in it
+    age = (ref - F.col("t")).cast("interval second").cast("decimal(20,6)")
     src = newest.join(_hosts(spark, root), "server_id").select("host", "database_name", F.floor(age).cast("bigint").alias("age"))
     return M.to_items(src, "mssql.backup.age[?database_name]", host="host", columns=["database_name", "age"])
 

@@ -159,7 +159,7 @@ def source_fallback(spark: SparkSession, root: str) -> DataFrame:
     b = t.backup_files.join(named, "server_id")
     e = b.where(F.lower("file_name") == F.lower(F.concat("__p", F.lit("."), F.col("database_name"), F.lit(".FORCOPY.bak"))))
     order = F.struct(F.col("last_write_time").isNull().alias("n"),
-                     (-F.unix_micros(F.col("last_write_time").cast("timestamp"))).alias("t"), "folder")
+                     (F.lit("3000-01-01").cast("timestamp_ntz") - F.col("last_write_time")).alias("t"), "folder")
     e = e.groupBy("server_id", "database_name").agg(F.min_by("file_name", order).alias("file_name")).withColumn("source", F.lit("E"))
     r = P.latest_backup(t.backup_files, RECENT_MASK, F.lit(RECENT_SINCE).cast("timestamp_ntz")).select(
         "server_id", "database_name", "file_name").withColumn("source", F.lit("R"))

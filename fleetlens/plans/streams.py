@@ -65,13 +65,11 @@ def metric_snapshot(spark: SparkSession, root: str, max_files: int | None = None
 
 
 def blocking_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Blocking rankings per snapshot, each emitted once its snapshot is complete."""
+    """Blocking rankings per snapshot, each on all rows that arrived for it."""
     base, ck = _dirs(spark, "blocking_stream")
-    job = J.BlockingStream(os.path.join(base, "rankings"), os.path.join(base, "pending"))
+    job = J.BlockingStream(os.path.join(base, "rankings"), os.path.join(base, "rows"))
     job.start(read_stream(spark, root, "session_snapshots", max_files), ck).awaitTermination()
-    final = os.path.join(base, "final")
-    job.flush(spark, final)
-    return job.result(spark, final)
+    return job.result(spark)
 
 
 # Session metric definitions evaluated by the reloading stream, as stored in its definitions file.

@@ -57,7 +57,7 @@ def _keyed_writer(log: BatchLog, key: list[str], compact_every: int | None = Non
 def message_errors_stream(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Per-target message and error counts and ordered error texts, updated per batch."""
     prefer_rocksdb(stream)
-    lines = stream.dropDuplicates(LG.LINE_KEY).where(F.col("severity").isNotNull() & F.col("server_id").isNotNull())
+    lines = stream.where(F.col("severity").isNotNull() & F.col("server_id").isNotNull()).dropDuplicates(LG.LINE_KEY)
     log = BatchLog(out, ERRORS_SCHEMA)
     return start(FL.summarize_errors(lines), checkpoint, every=every, output_mode="update",
                  foreach_batch=_keyed_writer(log, ["target"]))
@@ -66,7 +66,7 @@ def message_errors_stream(stream: DataFrame, out: str, checkpoint: str, every: s
 def ack_summary_stream(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Sender answer counts per host, updated per batch."""
     prefer_rocksdb(stream)
-    lines = stream.dropDuplicates(LG.LINE_KEY).where(F.col("tool") == "sender")
+    lines = stream.where(F.col("tool") == "sender").dropDuplicates(LG.LINE_KEY)
     log = BatchLog(out, ACKS_SCHEMA)
     return start(FL.summarize_acks(FL.parse_acks(lines)), checkpoint, every=every, output_mode="update",
                  foreach_batch=_keyed_writer(log, ["server_id"]))
@@ -126,54 +126,41 @@ def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: s
 
 
 class BlockingStream:
-    """Rankings of blocking sessions per snapshot, emitted once each snapshot is complete.
+    """Rankings of blocking sessions per snapshot, replaced when more of a snapshot's rows arrive.
 
-    A snapshot is complete once a later snapshot of the same server has arrived, or the input
-    has ended (:meth:`flush`). Rows of each server's newest snapshot wait in a pending table,
-    one version per batch; rows for a snapshot older than a server's pending one are late and
-    dropped.
+    Each batch files its rows by the day of their snapshot, then ranks every snapshot it touched on
+    all rows that have arrived for it, reading only the days concerned. Rows may come in any order,
+    and none is dropped as late.
     """
 
-    RAW = ("server_id bigint, snapshot_ts timestamp_ntz, session_id int, blocking_session_id int")
+    KEYS = ["server_id", "snapshot_ts"]
+    RAW = "server_id bigint, snapshot_ts timestamp_ntz, session_id int, blocking_session_id int, day int"
 
-    def __init__(self, out: str, pending: str):
+    def __init__(self, out: str, rows: str):
         self.rankings = BatchLog(out, S.BLOCKERS_SCHEMA)
-        self.pending = BatchLog(pending, self.RAW)
-
-    def _pending_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        earlier = [b for b in self.pending.batches(spark) if b < batch_id]
-        if not earlier:
-            return rows_frame(spark, [], self.RAW)
-        return self.pending.read_batch(spark, earlier[-1])
+        self.touched = BatchLog(out + "_snapshots", "server_id bigint, snapshot_ts timestamp_ntz")
+        self.rows = BatchLog(rows, self.RAW, range_key="day", range_width=1)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new = df.select("server_id", "snapshot_ts", "session_id", "blocking_session_id")
-        pend = self._pending_before(spark, batch_id)
-        held = pend.groupBy(F.col("server_id").alias("__s")).agg(F.max("snapshot_ts").alias("__held"))
-        new = new.join(held, new["server_id"] == held["__s"], "left").where(
-            F.col("__held").isNull() | (F.col("snapshot_ts") >= F.col("__held"))).select(*pend.columns)
-        rows = pend.unionByName(new).dropDuplicates(["server_id", "snapshot_ts", "session_id"]).persist()
-        newest = rows.groupBy(F.col("server_id").alias("__s")).agg(F.max("snapshot_ts").alias("__t"))
-        tagged = rows.join(newest, rows["server_id"] == newest["__s"]).withColumn("__done", F.col("snapshot_ts") < F.col("__t"))
-        self.rankings.write(S.block_leaders(tagged.where("__done").select(*pend.columns)), batch_id)
-        self.pending.write(tagged.where(~F.col("__done")).select(*pend.columns), batch_id)
-        rows.unpersist()
+        day = F.datediff(F.to_date("snapshot_ts"), F.lit("1970-01-01").cast("date"))
+        self.rows.write(df.select(*self.KEYS, "session_id", "blocking_session_id", day.alias("day")), batch_id)
+        new = df.select(*self.KEYS, day.alias("day")).distinct()
+        seen = self.rows.read_keys(spark, new, upto=batch_id).join(new.select(*self.KEYS), self.KEYS, "left_semi")
+        seen = seen.dropDuplicates([*self.KEYS, "session_id"])
+        self.rankings.write(S.block_leaders(seen.select(*self.KEYS, "session_id", "blocking_session_id")), batch_id)
+        # a snapshot may have no blocker left, so its latest batch is kept apart from the rankings
+        self.touched.write(new.select(*self.KEYS), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         prefer_rocksdb(stream)
         return start(stream.select("server_id", "snapshot_ts", "session_id", "blocking_session_id"), checkpoint,
                      every=every, foreach_batch=self.handle)
 
-    def flush(self, spark: SparkSession, final_path: str) -> None:
-        """Rank the snapshots still pending once the input has ended."""
-        pend = self._pending_before(spark, 1 << 62)
-        BatchLog(final_path, S.BLOCKERS_SCHEMA).write(S.block_leaders(pend), 0)
-
-    def result(self, spark: SparkSession, final_path: str) -> DataFrame:
-        ranked = self.rankings.read_all(spark).drop("batch")
-        final = BatchLog(final_path, S.BLOCKERS_SCHEMA).read_all(spark).drop("batch")
-        return ranked.unionByName(final)
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Every snapshot's ranking by the latest batch that had rows of it."""
+        last = self.touched.read_all(spark).groupBy(*self.KEYS).agg(F.max("batch").alias("batch"))
+        return self.rankings.read_all(spark).join(last, [*self.KEYS, "batch"], "left_semi").drop("batch")
 
 
 class DefinitionReloader:

@@ -52,60 +52,51 @@ class BatchLog:
         rows = self.read_all(spark, upto, ranges=ranges)
         return rows.join(keys.select(col).distinct(), col, "left_semi")
 
-    def batches(self, spark: SparkSession) -> list[int]:
-        """Batch ids with at least one complete attempt, in order."""
-        return self._complete(spark, self.path, "batch=")
-
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows of one batch."""
-        return self.read_all(spark).where(F.col("batch") == batch_id).drop("batch")
-
-    def _complete(self, spark: SparkSession, root: str, prefix: str) -> list[int]:
+    def _complete(self, spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+        """The path of one complete attempt for each id; an attempt without ``_SUCCESS`` is not one."""
         if not is_directory(spark, root):
-            return []
+            return {}
         jvm = spark.sparkContext._jvm
         top = jvm.org.apache.hadoop.fs.Path(root)
         fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
+        found = {}
         for b in fs.listStatus(top):
             name = b.getPath().getName()
             if not (b.isDirectory() and name.startswith(prefix)):
                 continue
-            for a in fs.listStatus(b.getPath()):
-                if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-                    out.append(int(name[len(prefix):]))
-                    break
-        return sorted(out)
+            attempts = [a.getPath() for a in fs.listStatus(b.getPath()) if a.isDirectory()]
+            done = sorted(str(a) for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")))
+            if done:
+                found[int(name[len(prefix):])] = done[0]
+        return dict(sorted(found.items()))
 
     @property
     def base_path(self) -> str:
         return self.path + "_base"
 
-    def _read_one_attempt(self, spark: SparkSession, root: str, part: str, ranges: list[int] | None = None) -> DataFrame:
+    def _read(self, spark: SparkSession, root: str, part: str, paths: list[str]) -> DataFrame:
         extra = ", key_range bigint" if self.range_key is not None and part == "batch" else ""
-        df = spark.read.schema(self.schema + f", {part} bigint, attempt string" + extra).parquet(root)
-        if ranges is not None:
-            df = df.where(F.col("key_range").isin(*ranges)) if ranges else df.where(F.lit(False))
-        first = df.groupBy(F.col(part).alias("__b")).agg(F.min("attempt").alias("__a"))
-        return df.join(first, (df[part] == first["__b"]) & (df["attempt"] == first["__a"]), "left_semi")
+        schema = self.schema + f", {part} bigint, attempt string" + extra
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
     def read_all(self, spark: SparkSession, upto: int | None = None, ranges: list[int] | None = None) -> DataFrame:
-        """Rows of every batch (up to ``upto`` inclusive), one attempt per batch, with ``batch``.
+        """Rows of every batch (up to ``upto`` inclusive), one complete attempt per batch, with ``batch``.
 
         After a compaction the rows of the batches it covers come from its single base instead.
+        Only the folders that are needed are read.
         """
         cols = [f.split()[0] for f in self.schema.split(",")]
-        bases = [b for b in self._complete(spark, self.base_path, "upto=") if upto is None or b <= upto]
+        bases = {b: p for b, p in self._complete(spark, self.base_path, "upto=").items() if upto is None or b <= upto}
+        last = max(bases, default=-1)
+        later = [p for b, p in self._complete(spark, self.path, "batch=").items() if b > last and (upto is None or b <= upto)]
         parts = []
         if bases:
-            base = self._read_one_attempt(spark, self.base_path, "upto").where(F.col("upto") == bases[-1])
+            base = self._read(spark, self.base_path, "upto", [bases[last]])
             parts.append(base.select(*cols, F.col("upto").alias("batch")))
-        if is_directory(spark, self.path):
-            df = self._read_one_attempt(spark, self.path, "batch", ranges)
-            if upto is not None:
-                df = df.where(F.col("batch") <= upto)
-            if bases:
-                df = df.where(F.col("batch") > bases[-1])
+        if later:
+            df = self._read(spark, self.path, "batch", later)
+            if ranges is not None:
+                df = df.where(F.col("key_range").isin(*ranges)) if ranges else df.where(F.lit(False))
             parts.append(df.select(*cols, "batch"))
         if not parts:
             return rows_frame(spark, [], self.schema + ", batch bigint")

@@ -302,3 +302,24 @@ def test_reloader_refreshes_on_period_and_keeps_last_good_set():
     assert [m.key for m in r.definitions()] == ["k1"] and len(calls) == 2 and r.failures
     now[0] = 1200
     assert [m.key for m in r.definitions()] == ["k3"]
+
+
+def test_answers_with_other_types_and_more_lines(spark):
+    """Sender lines made up for the test."""
+    lines = ['answer [{"response":5},{"response":"success"}]', 'answer [{"response":"success","info":"processed: 2"}]\nmore', 'answer [{"response":"no"}]', "answer [oops"]
+    frame = spark.createDataFrame([(i, m) for i, m in enumerate(lines)], "i int, message string")
+    got = [(r.outcome, r.processed) for r in FL.parse_acks(frame).orderBy("i").collect()]
+    assert got == [("malformed", 0), ("success", 2), ("failure", 0), ("malformed", 0)]
+
+
+def test_metric_that_fails_while_it_runs_leaves_the_others(spark):
+    good = spark.createDataFrame([("h", 1)], "host string, n int")
+    bad = spark.createDataFrame([("h", "x")], "host string, n string").select("host", F.col("n").cast("int").alias("n"))
+    items = M.collect_metrics(spark, [M.Metric("a[?]", good), M.Metric("b[?]", bad), M.Metric("c[?]", good.limit(0))]).collect()
+    assert [(r.key, r.error is None) for r in sorted(items, key=lambda r: r.key)] == [("a[n]", True), ("b[?]", False), ("c[?]", False)]
+
+
+def test_group_tree_of_over_a_hundred_levels(spark):
+    groups = spark.range(150).select(F.col("id").cast("int").alias("server_group_id"), F.col("id").cast("string").alias("name"),
+                                     F.when(F.col("id") > 0, F.col("id") - 1).cast("int").alias("parent_id"))
+    assert I.group_paths(groups).agg(F.max("depth")).first()[0] == 149

@@ -30,6 +30,7 @@ CASES = {
     "property_conflicts": (inventory.property_conflicts, inventory.PROPERTY_CONFLICTS_SQL),
     "inventory_discovery": (inventory.inventory_discovery, inventory.INVENTORY_DISCOVERY_SQL),
     "policy_checks": (fleet.policy_checks, fleet.POLICY_CHECKS_SQL),
+    "query_fanout_failures": (fleet.query_fanout_failures, fleet.QUERY_FANOUT_FAILURES_SQL),
     "message_errors": (fleet.message_errors, fleet.MESSAGE_ERRORS_SQL),
     "ack_summary": (fleet.ack_summary, fleet.ACK_SUMMARY_SQL),
     "block_leaders": (fleet.block_leaders, fleet.BLOCK_LEADERS_SQL),

@@ -97,15 +97,14 @@ def test_blocking_and_snapshot_streams_resume_after_restart(spark, sf001, tmp_pa
     ranked = snaps.withColumn("__half", F.floor((F.row_number().over(w) - 1) * 2 / n)).persist()
     src = str(tmp_path / "in")
     path = os.path.join(src, "session_snapshots.parquet")
-    out = {k: str(tmp_path / k) for k in ("rank", "pend", "final", "ck1", "store", "delta", "ck2")}
-    job = J.BlockingStream(out["rank"], out["pend"])
+    out = {k: str(tmp_path / k) for k in ("rank", "rows", "ck1", "store", "delta", "ck2")}
+    job = J.BlockingStream(out["rank"], out["rows"])
     for half in (0, 1):
         ranked.where(F.col("__half") == half).drop("__half").write.mode("append").parquet(path)
         job.start(read_stream(spark, src, "session_snapshots"), out["ck1"]).awaitTermination()
         J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out["store"], out["delta"],
                                 out["ck2"]).awaitTermination()
-    job.flush(spark, out["final"])
-    _same(job.result(spark, out["final"]), fleet.block_leaders(spark, src))
+    _same(job.result(spark), fleet.block_leaders(spark, src))
     got = BatchLog(out["delta"], J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
     assert got.count() == snaps.select("server_id", "snapshot_ts").distinct().count()
 
@@ -135,3 +134,24 @@ def test_count_streams_equal_batch_with_frequent_compaction(spark, chunked, monk
     monkeypatch.setattr(J, "COMPACT_EVERY", 2)
     _same(streams.message_errors_stream(spark, chunked, max_files=1), fleet.message_errors(spark, chunked))
     _same(streams.ack_summary_stream(spark, chunked, max_files=1), fleet.ack_summary(spark, chunked))
+
+
+def test_blocking_rankings_in_any_arrival_order(spark, sf001, tmp_path):
+    """Rows of a snapshot come in five files, newer snapshots first."""
+    snaps = read_table(spark, sf001, "session_snapshots").withColumn("part", F.pmod(F.xxhash64("session_id", "snapshot_ts"), F.lit(5)))
+    src, job = str(tmp_path / "in"), J.BlockingStream(str(tmp_path / "rank"), str(tmp_path / "rows"))
+    for part in range(5):
+        new = snaps.where(F.col("part") == part).drop("part").orderBy(F.col("snapshot_ts").desc()).coalesce(1)
+        new.write.mode("append").parquet(os.path.join(src, "session_snapshots.parquet"))
+        job.start(read_stream(spark, src, "session_snapshots"), str(tmp_path / "ck")).awaitTermination()
+    _same(job.result(spark), fleet.block_leaders(spark, src))
+
+
+def test_log_ignores_an_attempt_that_was_not_finished(spark, tmp_path):
+    log = BatchLog(str(tmp_path / "log"), "k bigint")
+    log.write(spark.range(3).withColumnRenamed("id", "k"), 0)
+    for name in ("0", "z"):
+        part = str(tmp_path / "log" / "batch=0" / f"attempt={name}")
+        spark.range(1).withColumnRenamed("id", "k").write.parquet(part)
+        os.rename(part + "/_SUCCESS", str(tmp_path / f"done-{name}"))
+    assert log.read_all(spark).count() == 3
