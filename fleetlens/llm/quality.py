@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import ngrams, tokens
-from fleetlens.llm.staging import in_order, stage
+from fleetlens.llm.staging import in_order, stage, unit_hash
 from fleetlens.session import ship_package
 
 NGRAM, BITS = 4, 16
@@ -73,7 +73,7 @@ def resample(scored: DataFrame, share: float, key: str = "doc_id", seed: int = 1
     in proportion to their weights. Rows without a weight are never kept. Equal draws of one key,
     as repeated rows have, stay or go together. The same rows and seed give the same sample.
     """
-    unit = (F.xxhash64(F.col(key), F.lit(seed)) / F.lit(2.0**64) + 0.5) * (1 - 2e-16) + 1e-16
+    unit = unit_hash(F.col(key), F.lit(seed)) * (1 - 2e-16) + 1e-16
     noise = F.xxhash64(F.col(key), F.lit(seed + 1))
     x = scored.withColumn("draw", F.col("log_weight") - F.log(-F.log(unit)))
     ranked, total = in_order(x.select("draw", noise.alias("tie")), [F.coalesce(-F.col("draw"), F.lit(float("inf"))), F.col("tie")], "draws")
@@ -94,6 +94,8 @@ def classify(documents: DataFrame, labels: DataFrame, keep: Sequence[str] = ("do
     labelled document everything that has text is kept.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_good")).distinct()
+    # a draw of about twice as many as needed comes first, so that the last step is small
+    good = good.where(unit_hash(F.col("_good")) * good.count() < 2 * TARGET_DOCUMENTS)
     good = good.orderBy(F.xxhash64("_good"), "_good").limit(TARGET_DOCUMENTS)
     x = documents.join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]

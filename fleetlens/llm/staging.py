@@ -23,6 +23,11 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unit_hash(*columns: Column) -> Column:
+    """A number from 0 to 1 that is drawn from the values of the columns, always the same for the same values."""
+    return F.xxhash64(*columns) / F.lit(2.0**64) + 0.5
+
+
 def in_order(df: DataFrame, order: list[Column], job: str) -> tuple[DataFrame, int]:
     """Sort ``df`` and add ``_position`` 0, 1, 2, ...; return it with the number of rows.
 
