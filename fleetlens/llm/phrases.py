@@ -197,6 +197,8 @@ def search(index: DataFrame, items: DataFrame, key: str = "item_id", text: str =
 
         own_index = index.select("part", "firsts", "terms", "counts", "positions")
         hits = own_index.mapInArrow(run, f"part long, document long, item {kind.simpleString()}, start long, end long")
+        # a row of the index holds the words of 4 MB of text, so few are sent at once
+        hits = stage(hits, "phrases", rows=4)
         found = hits if found is None else found.union(hits)
     return found
 

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir, settings
 
-# Texts are long: fewer rows go to a Python worker at once than Spark's 10,000.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def stage(df: DataFrame, job: str) -> DataFrame:
+def stage(df: DataFrame, job: str, rows: int = 1000) -> DataFrame:
     """Write ``df`` once to a new folder of the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost executor costs the
     tasks it ran and nothing before them, and values that depend on the order of rows stay fixed.
+    Texts are long, so no more than ``rows`` go to a Python worker at once.
     """
     path = run_dir(df.sparkSession, job)
-    with settings(df.sparkSession, SMALL_BATCHES):
+    with settings(df.sparkSession, {BATCH_ROWS: str(rows)}):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
