@@ -45,9 +45,6 @@ def likeness(a: Column, b: Column) -> Column:
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
     """Numbers, from 0, of the paragraphs of ``a`` that ``b`` has not; none if the roots are equal.
-
-    Sections that both trees have need no look at their paragraphs when few differ, which is what
-    the comparison of roots and paragraph digests gives here in one step.
     """
     gone = F.array_except(a["paragraphs"], b["paragraphs"])
     numbered = F.transform(a["paragraphs"], lambda d, i: F.when(F.array_contains(gone, d), i))
