@@ -92,9 +92,10 @@ def fit(documents: DataFrame, learn: Column) -> Model:
     counts[rows["bucket"].to_numpy(np.int64) + 1] = rows["n"]
     idf = np.log((counts[0] + 1) / (counts[1:] + 1)).astype(np.float32) + 0.1
 
-    # first a draw of about twice as many as needed, so that no task gets all rows of a language
+    # first a draw of about twice as many as needed, so that no task gets all rows of a language;
+    # the sizes are one row per language
     sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
-    drawn = known.select("doc_id", "lang").join(sizes, F.col("lang") == F.col("_lang"))
+    drawn = known.select("doc_id", "lang").join(F.broadcast(sizes), F.col("lang") == F.col("_lang"))
     drawn = drawn.where(unit_hash(F.col("doc_id")) * F.col("_size") < 2 * SAMPLE)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = drawn.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE)
