@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import bracket, quote_text
+from fleetlens.session import shared_dir
 
 # Built-in database principals that are never scripted.
 BUILTIN_NAMES = ("dbo", "guest", "sys", "INFORMATION_SCHEMA", "public")
 
+# Id of the role every database user belongs to.
+PUBLIC_ID = 0
+
 DB_KEY = ["server_id", "database_name"]
 
 
@@ -82,23 +86,26 @@ CLASS_SPELLING = {"SYMMETRIC_KEYS": "SYMMETRIC KEY", "SERVICE_CONTRACT": "CONTRA
 LOOKUP_CLASS = {"SYMMETRIC_KEY": "SYMMETRIC_KEYS"}
 
 
-def securable_names(securables: DataFrame, principals: DataFrame) -> DataFrame:
-    """One lookup table of securable names keyed like grants: (class, major, minor).
-
-    Objects are named ``[schema].[name]``, columns keep their plain name, principals carry their
-    statement class. A key with several rows resolves to NULL.
-    """
-    s = securables.distinct()
+def _named_securables(securables: DataFrame) -> DataFrame:
+    """Securables with the class their grants carry and the name that statements use."""
     cd = F.col("class_desc")
     lk = F.when(cd == "OBJECT", "OBJECT_OR_COLUMN")
     for sec_class, grant_class in LOOKUP_CLASS.items():
         lk = lk.when(cd == sec_class, grant_class)
-    lk = lk.otherwise(cd)
     name = F.when(cd == "OBJECT", F.concat(bracket(F.col("schema_name")), F.lit("."), bracket(F.col("name")))).when(
         cd == "COLUMN", F.col("name")).otherwise(bracket(F.col("name")))
-    sec = s.select(*DB_KEY, lk.alias("lk_class"), "major_id",
-                   F.when(cd == "COLUMN", F.col("minor_id")).otherwise(F.lit(0)).alias("lk_minor"),
-                   F.lit(None).cast("string").alias("sec_class"), name.alias("sec_name"))
+    return securables.select(*DB_KEY, lk.otherwise(cd).alias("lk_class"), "major_id",
+                             F.when(cd == "COLUMN", F.col("minor_id")).otherwise(F.lit(0)).alias("lk_minor"),
+                             F.lit(None).cast("string").alias("sec_class"), name.alias("sec_name"))
+
+
+def securable_names(securables: DataFrame, principals: DataFrame) -> DataFrame:
+    """One lookup table of securable names keyed like grants: (class, major, minor).
+
+    Objects are named ``[schema].[name]``, columns keep their plain name, principals carry their
+    statement class. A key with several rows resolves to NULL.
+    """
+    sec = _named_securables(securables.distinct())
     p = database_principals(principals).select(
         *DB_KEY, F.lit("DATABASE_PRINCIPAL").alias("lk_class"), F.col("principal_id").cast("bigint").alias("major_id"),
         F.lit(0).alias("lk_minor"), _principal_class(F.col("type_desc")).alias("sec_class"), bracket(F.col("name")).alias("sec_name"),
@@ -202,3 +209,73 @@ def _order(*cols: Column) -> list[Column]:
     """Six ordering columns shared by every statement kind, padded with NULLs."""
     padded = list(cols) + [F.lit(None)] * (6 - len(cols))
     return [c.cast("string").alias(f"__o{i}") for i, c in enumerate(padded)]
+
+
+def roles_above(members: DataFrame) -> DataFrame:
+    """``role_principal_id`` and every ``above_id`` it belongs to through roles that are members of roles.
+
+    Each round climbs one level from the pairs found last and keeps only new ones, so cycles end.
+    Rounds are as many as roles are nested, and each is checkpointed; users take no part in them.
+    """
+    shared_dir(members.sparkSession)
+    roles = members.select(*DB_KEY, F.col("role_principal_id").alias("member_principal_id")).distinct()
+    nested = members.join(roles, [*DB_KEY, "member_principal_id"], "left_semi").select(
+        *DB_KEY, F.col("member_principal_id").alias("role_principal_id"), F.col("role_principal_id").alias("above_id"),
+    ).distinct().checkpoint()
+    step = nested.select(*DB_KEY, F.col("role_principal_id").alias("above_id"), F.col("above_id").alias("next_id"))
+    found = newest = nested
+    while not newest.isEmpty():
+        up = newest.join(step, [*DB_KEY, "above_id"]).select(*DB_KEY, "role_principal_id", F.col("next_id").alias("above_id"))
+        newest = up.distinct().join(found, found.columns, "left_anti").checkpoint()
+        found = found.unionByName(newest)
+    return found
+
+
+def effective_permissions(principals: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
+    """Permissions each database user holds, by grants to itself, to ``public`` or to any role it belongs to.
+
+    A denial anywhere beats every grant. ``is_direct`` tells whether a row that gives the resulting
+    state names the user itself.
+    """
+    users = principals_snapshot(principals).where(~F.col("type_desc").endswith("_ROLE")).select(*DB_KEY, "principal_id")
+    members = members.distinct()
+    direct = users.join(members.withColumnRenamed("member_principal_id", "principal_id"), [*DB_KEY, "principal_id"])
+    above = direct.join(roles_above(members), [*DB_KEY, "role_principal_id"])
+    holders = (users.select("*", F.explode(F.array("principal_id", F.lit(PUBLIC_ID))).alias("grantee_principal_id"))
+               .union(direct.select(*DB_KEY, "principal_id", "role_principal_id"))
+               .union(above.select(*DB_KEY, "principal_id", "above_id")).distinct())
+    permission = ["class_desc", "major_id", "minor_id", "permission_name"]
+    denied = F.col("state_desc") == "DENY"
+    rows = grants.groupBy(*DB_KEY, "grantee_principal_id", *permission).agg(F.max(denied).alias("denied"))
+    own = F.col("principal_id") == F.col("grantee_principal_id")
+    held = rows.join(holders, [*DB_KEY, "grantee_principal_id"]).groupBy(*DB_KEY, "principal_id", *permission).agg(
+        F.max("denied").alias("denied"), F.max(own).alias("own"), F.max(own & F.col("denied")).alias("own_denied"))
+    return held.select(*DB_KEY, "principal_id", *permission, F.when(F.col("denied"), "DENY").otherwise("GRANT").alias("state"),
+                       F.when(F.col("denied"), F.col("own_denied")).otherwise(F.col("own")).alias("is_direct"))
+
+
+def replay_check(jobs: DataFrame, permissions: DataFrame, securables: DataFrame) -> DataFrame:
+    """Whether each permission of a copy's destination can be replayed on the database restored from its source.
+
+    ``permissions`` are resolved rows. The source needs a securable of the same class and name, and
+    a column of the same name for column permissions; letter case and ids do not matter.
+    """
+    target = ["server_id", "database_name", "lk_class", "lname"]
+    named = _named_securables(securables).select(*DB_KEY, "lk_class", "major_id", F.lower("sec_name").alias("lname"))
+    names = named.where("lk_class <> 'COLUMN'").select(*target).distinct().withColumn("has_name", F.lit(True))
+    columns = named.where("lk_class = 'COLUMN'").select(*DB_KEY, "major_id", F.col("lname").alias("lcolumn"))
+    columns = named.where("lk_class = 'OBJECT_OR_COLUMN'").join(columns, [*DB_KEY, "major_id"]).select(
+        *target, "lcolumn").distinct().withColumn("has_column", F.lit(True))
+
+    shown = ["principal_name", "permission_name", "state_desc", "class_desc", "major_id", "minor_id"]
+    p = permissions.distinct().withColumnsRenamed({"server_id": "dest_server_id", "database_name": "dest_database"})
+    j = jobs.select("job_id", "dest_server_id", "dest_database", F.col("source_server_id").alias("server_id"),
+                    F.col("source_database").alias("database_name")).join(p, ["dest_server_id", "dest_database"])
+    j = j.withColumns({"lk_class": F.col("class_desc"), "lname": F.lower("securable_name"), "lcolumn": F.lower("column_name")})
+    j = j.join(names, target, "left").join(columns, [*target, "lcolumn"], "left")
+    no_column = (F.col("class_desc") == "OBJECT_OR_COLUMN") & (F.col("minor_id") > 0) & F.col("column_name").isNull()
+    outcome = (F.when(F.col("securable_class").isNull() | F.col("securable_name").isNull() | no_column, "unresolved")
+               .when(F.col("class_desc").isin("DATABASE", "DATABASE_PRINCIPAL"), "ok")
+               .when(F.col("has_name").isNull(), "missing")
+               .when(F.col("column_name").isNotNull() & F.col("has_column").isNull(), "missing column").otherwise("ok"))
+    return j.select("job_id", *shown, outcome.alias("outcome")).distinct()

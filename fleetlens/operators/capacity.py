@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import SYSTEM_DATABASES, like_any, with_final_backslash
-from fleetlens.operators.ordering import number_within
+from fleetlens.operators.ordering import number_within, sum_before
 
 PAGE_BYTES = 8192
 FILE_KEY = ["server_id", "database_name", "file_id"]
@@ -50,14 +50,15 @@ def file_space(db_files: DataFrame) -> DataFrame:
     )
 
 
-def rank_files(db_files: DataFrame, min_free_pages: int | None = 128, where: Column | None = None) -> DataFrame:
+def rank_files(db_files: DataFrame, min_free_pages: int | None = 128, where: Column | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Number each server's files for shrinking: logs first, then free pages ascending (NULL last).
 
     Ties go by database name and file id. The filter applies after numbering, so kept files keep
-    their ranks with gaps.
+    their ranks with gaps. ``keep`` names further columns to return.
     """
     files = distinct_files(db_files).select(
-        *FILE_KEY, "logical_name", "type_code", "type_desc", "size_pages", "used_pages",
+        *FILE_KEY, "logical_name", "type_code", "type_desc", "size_pages", "used_pages", *keep,
         (F.col("size_pages") - F.col("used_pages")).alias("free_pages"),
     )
     order = [
@@ -86,6 +87,30 @@ def shrink_plan(ranked: DataFrame) -> DataFrame:
     )
 
 
+def short_volumes(volumes: DataFrame, part: int = 5) -> DataFrame:
+    """Fixed volumes with less than one ``part``-th of their size free, and the whole bytes they need to reach it."""
+    v = normalized_volumes(volumes).where((F.col("drive_type") == 3) & F.col("free_bytes").isNotNull())
+    needed = F.expr(f"total_bytes div {part} + if(total_bytes % {part} > 0, 1, 0)") - F.col("free_bytes")
+    return v.select("server_id", "volume_name", needed.alias("needed_bytes")).where("needed_bytes > 0").distinct()
+
+
+def files_to_shrink(db_files: DataFrame, volumes: DataFrame, short: DataFrame) -> DataFrame:
+    """Data and log files to shrink on each short volume, by rank, until they free the bytes it needs."""
+    ranked = rank_files(db_files, where=F.col("type_code").isin(0, 1), keep=("physical_name",))
+    on_short = match_volume(ranked, volumes).join(short, ["server_id", "volume_name"])
+    freed = F.col("free_pages") * PAGE_BYTES
+    summed = sum_before(on_short, ["server_id", "volume_name"], "rank", freed, "freed_before")
+    return summed.where("freed_before < needed_bytes").withColumn("freed_bytes", freed)
+
+
+def shrink_outcome(short: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per short volume: the files taken, the bytes they free and whether these are enough."""
+    sums = taken.groupBy("server_id", "volume_name").agg(F.count(F.lit(1)).alias("files"), F.sum("freed_bytes").alias("freed_bytes"))
+    out = short.join(sums, ["server_id", "volume_name"], "left").na.fill(0, ["files", "freed_bytes"])
+    return out.select("server_id", "volume_name", "needed_bytes", "files", "freed_bytes",
+                      (F.col("freed_bytes") >= F.col("needed_bytes")).alias("reached"))
+
+
 def normalized_volumes(volumes: DataFrame) -> DataFrame:
     """Volumes with names ending in a backslash."""
     return volumes.withColumn("volume_name", with_final_backslash(F.col("name")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +91,34 @@ def check_policies(df: DataFrame, policies: Mapping[str, Column], targets: DataF
     )
 
 
+@dataclass(frozen=True)
+class ServerPolicy:
+    """A named condition on a server, given by the rows (with ``server_id``) of the servers that break it."""
+
+    name: str
+    category: str
+    enabled: bool
+    broken_by: DataFrame
+
+
+def policy_compliance(policies: Sequence[ServerPolicy], choose: Callable[[ServerPolicy], bool], servers: DataFrame) -> DataFrame:
+    """Per chosen policy and server group: the servers directly in the group and how many of them break it.
+
+    ``choose`` picks policies by their attributes. Each server that breaks a policy is counted once.
+    """
+    schema = "policy string, server_group_id int, servers bigint, failing bigint"
+    chosen = [p for p in policies if choose(p)]
+    if not chosen:
+        return rows_frame(servers.sparkSession, [], schema)
+    members = servers.select("server_id", "server_group_id").distinct()
+    broken = reduce(DataFrame.unionByName, [p.broken_by.select("server_id", F.lit(p.name).alias("policy")) for p in chosen])
+    failing = broken.distinct().join(members, "server_id").groupBy("policy", "server_group_id").agg(F.count(F.lit(1)).alias("failing"))
+    groups = members.groupBy("server_group_id").agg(F.count(F.lit(1)).alias("servers"))
+    groups = groups.withColumn("policy", F.explode(F.array(*[F.lit(p.name) for p in chosen])))
+    out = groups.join(failing, ["policy", "server_group_id"], "left").na.fill(0, ["failing"])
+    return out.select("policy", "server_group_id", "servers", "failing")
+
+
 def summarize_errors(messages: DataFrame, target: str = "server_id", order: tuple[str, ...] = ("run_id", "seq"),
                      error_severity: int = 11) -> DataFrame:
     """Per target: messages, errors (severity at or above 11) and the error texts joined in order.

@@ -61,3 +61,19 @@ def running_max(df: DataFrame, by: Sequence[str], order: str, values: dict[str,
     for n in values:
         j = j.withColumn(n, F.greatest(F.col(f"__l_{n}"), F.col(f"__c_{n}")))
     return j.drop("__piece", *[f"__l_{n}" for n in values], *[f"__c_{n}" for n in values])
+
+
+def sum_before(df: DataFrame, by: Sequence[str], order: str, value: Column, name: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the group, 0 for its first row.
+
+    ``order`` and the pieces of a group are those of :func:`running_max`; here each piece takes
+    over the total of the pieces before it.
+    """
+    x = df.withColumn("__piece", F.floor(F.col(order) / F.lit(piece_rows))).withColumn("__v", value)
+    earlier = Window.unboundedPreceding, -1
+    inside = F.sum("__v").over(Window.partitionBy(*by, "__piece").orderBy(order).rowsBetween(*earlier))
+    totals = x.groupBy(*by, "__piece").agg(F.sum("__v").alias("__t"))
+    carried = F.sum("__t").over(Window.partitionBy(*by).orderBy("__piece").rowsBetween(*earlier))
+    j = x.withColumn("__inside", inside).join(totals.select(*by, "__piece", carried.alias("__carried")), [*by, "__piece"])
+    total = F.coalesce("__inside", F.lit(0)) + F.coalesce("__carried", F.lit(0))
+    return j.withColumn(name, total).drop("__piece", "__v", "__inside", "__carried")

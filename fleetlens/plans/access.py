@@ -227,3 +227,58 @@ def unresolved_permissions(spark: SparkSession, root: str) -> DataFrame:
 UNRESOLVED_PERMISSIONS_SQL = "WITH " + _PRINCIPALS_CTE + "," + _PERMS_CTE + """
 SELECT * FROM perm WHERE securable_class IS NULL OR securable_name IS NULL
 """
+
+
+def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every database user's permissions, granted or denied directly or through nested roles."""
+    t = Tables(spark, root)
+    return A.effective_permissions(t.db_principals, t.role_members, t.perm_grants)
+
+
+EFFECTIVE_PERMISSIONS_SQL = "WITH RECURSIVE " + _PRINCIPALS_CTE + """,
+u AS (SELECT server_id, database_name, principal_id FROM ps WHERE NOT suffix(type_desc, '_ROLE')),
+h(server_id, database_name, principal_id, held_id) AS (
+  SELECT u.server_id, u.database_name, u.principal_id, m.role_principal_id FROM u JOIN role_members m
+    ON m.server_id = u.server_id AND m.database_name = u.database_name AND m.member_principal_id = u.principal_id
+  UNION
+  SELECT h.server_id, h.database_name, h.principal_id, m.role_principal_id FROM h JOIN role_members m
+    ON m.server_id = h.server_id AND m.database_name = h.database_name AND m.member_principal_id = h.held_id),
+a AS (SELECT * FROM h UNION SELECT *, principal_id FROM u UNION SELECT *, 0 FROM u),
+r AS (SELECT a.*, g.class_desc, g.major_id, g.minor_id, g.permission_name, g.state_desc = 'DENY' AS denied,
+             g.grantee_principal_id = a.principal_id AS own
+      FROM a JOIN perm_grants g ON g.server_id = a.server_id AND g.database_name = a.database_name
+        AND g.grantee_principal_id = a.held_id)
+SELECT server_id, database_name, principal_id, class_desc, major_id, minor_id, permission_name,
+       CASE WHEN bool_or(denied) THEN 'DENY' ELSE 'GRANT' END AS state,
+       CASE WHEN bool_or(denied) THEN bool_or(denied AND own) ELSE bool_or(own) END AS is_direct
+FROM r GROUP BY ALL
+"""
+
+
+def permission_replay_check(spark: SparkSession, root: str) -> DataFrame:
+    """Permissions of each copy's destination, and whether the source database has what they refer to."""
+    t = Tables(spark, root)
+    replaced = t.copy_jobs.select(F.col("dest_server_id").alias("server_id"), F.col("dest_database").alias("database_name"))
+    grants = t.perm_grants.join(replaced, A.DB_KEY, "left_semi")
+    return A.replay_check(t.copy_jobs, A.resolve_permissions(grants, t.db_principals, t.securables), t.securables)
+
+
+PERMISSION_REPLAY_CHECK_SQL = "WITH " + _PRINCIPALS_CTE + "," + _PERMS_CTE + """,
+n AS (SELECT server_id, database_name, major_id, CASE class_desc WHEN 'OBJECT' THEN 'OBJECT_OR_COLUMN' WHEN 'SYMMETRIC_KEY'
+             THEN 'SYMMETRIC_KEYS' ELSE class_desc END AS class_desc,
+             lower(CASE WHEN class_desc = 'OBJECT' THEN '[' || replace(schema_name, ']', ']]') || '].' ELSE '' END
+                   || '[' || replace(name, ']', ']]') || ']') AS ln FROM securables WHERE class_desc <> 'COLUMN')
+SELECT DISTINCT j.job_id, p.principal_name, p.permission_name, p.state_desc, p.class_desc, p.major_id, p.minor_id,
+  CASE WHEN securable_class IS NULL OR securable_name IS NULL
+            OR (class_desc = 'OBJECT_OR_COLUMN' AND minor_id > 0 AND column_name IS NULL) THEN 'unresolved'
+       WHEN class_desc IN ('DATABASE', 'DATABASE_PRINCIPAL') THEN 'ok'
+       WHEN NOT EXISTS (SELECT 1 FROM n WHERE n.server_id = j.source_server_id AND n.database_name = j.source_database
+                        AND n.class_desc = p.class_desc AND n.ln = lower(p.securable_name)) THEN 'missing'
+       WHEN column_name IS NOT NULL AND NOT EXISTS (
+            SELECT 1 FROM n JOIN securables c ON c.server_id = n.server_id AND c.database_name = n.database_name
+              AND c.major_id = n.major_id AND c.class_desc = 'COLUMN'
+            WHERE n.server_id = j.source_server_id AND n.database_name = j.source_database AND n.class_desc = 'OBJECT_OR_COLUMN'
+              AND n.ln = lower(p.securable_name) AND lower(c.name) = lower(p.column_name)) THEN 'missing column'
+       ELSE 'ok' END AS outcome
+FROM copy_jobs j JOIN perm p ON p.server_id = j.dest_server_id AND p.database_name = j.dest_database
+"""

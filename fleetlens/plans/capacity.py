@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as C
+from fleetlens.session import MANY_FILES, run_dir, settings
 from fleetlens.sources.tables import Tables
 
 # Wildcards of the standard placement policy: every volume is allowed, D: and E: hold data
@@ -81,6 +84,28 @@ FROM r WHERE free_pages >= 128
 """
 
 
+def write_shrink_commands(taken: DataFrame, path: str) -> None:
+    """One command file per server under ``path/server_id=..``: volume by volume, files in rank order.
+
+    Each command starts by changing to the file's database. The commands are only written, never run.
+    """
+    action = C.shrink_plan(taken).select(*C.FILE_KEY, "action")
+    use = F.concat(F.lit("USE ["), F.replace("database_name", F.lit("]"), F.lit("]]")), F.lit("];"))
+    with settings(taken.sparkSession, MANY_FILES):
+        (taken.join(action, C.FILE_KEY).withColumn("command", F.concat(use, "action"))
+         .repartition("server_id").sortWithinPartitions("server_id", "volume_name", "rank")
+         .select("server_id", "command").write.mode("errorifexists").partitionBy("server_id").text(path))
+
+
+def shrink_to_target(spark: SparkSession, root: str) -> DataFrame:
+    """Volumes with less than a fifth free, and whether shrinking their files by rank would free enough."""
+    t = Tables(spark, root)
+    short = C.short_volumes(t.volumes)
+    taken = C.files_to_shrink(t.db_files, t.volumes, short)
+    write_shrink_commands(taken, os.path.join(run_dir(spark, "shrink_to_target"), "commands"))
+    return C.shrink_outcome(short, taken)
+
+
 def file_volume_match(spark: SparkSession, root: str) -> DataFrame:
     """Each file's volume: the longest volume name that prefixes its path, nested mounts included."""
     t = Tables(spark, root)
@@ -105,6 +130,29 @@ SELECT server_id, database_name, file_id, vn AS volume_name FROM fm
 """
 
 
+SHRINK_TO_TARGET_SQL = "WITH " + _MATCH_CTE + """,
+r AS (
+  SELECT server_id, database_name, file_id, type_code, size_pages - used_pages AS free_pages,
+         row_number() OVER (PARTITION BY server_id
+              ORDER BY CASE WHEN type_code = 1 THEN 0 ELSE 1 END, size_pages - used_pages ASC NULLS LAST,
+                       database_name, file_id) AS rank
+  FROM (SELECT DISTINCT * FROM db_files)),
+s AS (SELECT DISTINCT server_id, CASE WHEN suffix(name, chr(92)) THEN name ELSE name || chr(92) END AS vn,
+             (total_bytes + 4) // 5 - free_bytes AS needed
+      FROM volumes WHERE drive_type = 3 AND free_bytes IS NOT NULL AND free_bytes * 5 < total_bytes),
+c AS (SELECT s.*, r.free_pages * 8192 AS freed,
+             coalesce(sum(r.free_pages * 8192) OVER (PARTITION BY s.server_id, s.vn ORDER BY r.rank
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM s JOIN fm ON fm.server_id = s.server_id AND fm.vn = s.vn
+      JOIN r ON r.server_id = fm.server_id AND r.database_name = fm.database_name AND r.file_id = fm.file_id
+      WHERE r.free_pages >= 128 AND r.type_code IN (0, 1)),
+g AS (SELECT server_id, vn, count(*) AS files, sum(freed) AS freed FROM c WHERE before < needed GROUP BY ALL)
+SELECT s.server_id, s.vn AS volume_name, s.needed AS needed_bytes, coalesce(g.files, 0) AS files,
+       CAST(coalesce(g.freed, 0) AS BIGINT) AS freed_bytes, coalesce(g.freed, 0) >= s.needed AS reached
+FROM s LEFT JOIN g ON g.server_id = s.server_id AND g.vn = s.vn
+"""
+
+
 def volume_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Distinct volumes that hold database files, with free bytes and file counts."""
     t = Tables(spark, root)

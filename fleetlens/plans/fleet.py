@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,3 +200,37 @@ SELECT s.server_id AS target,
        'not an integer: ' || bad AS error
 FROM fleet_servers s LEFT JOIN g ON s.server_id = g.server_id
 """
+
+
+# Oldest backup that still counts as recent in the recovery policy.
+BACKED_UP_SINCE = dt.datetime(2026, 3, 1)
+
+
+def policy_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Enabled storage and recovery policies, with the servers of each group and those that break them."""
+    t = Tables(spark, root)
+    files, user_files = C.distinct_files(t.db_files), C.user_files(t.db_files)
+    recent = t.backup_files.where(F.col("last_write_time") >= F.lit(BACKED_UP_SINCE).cast("timestamp_ntz"))
+    tenth_free = F.col("free_bytes").cast("decimal(20,0)") * 10 >= F.col("total_bytes")
+    policies = [
+        FL.ServerPolicy("data_off_c", "storage", True, user_files.where(F.lower("physical_name").startswith("c:\\"))),
+        FL.ServerPolicy("free_tenth", "storage", True, t.volumes.where((F.col("drive_type") == 3) & ~tenth_free)),
+        FL.ServerPolicy("backed_up", "recovery", True, user_files.join(recent, ["server_id", "database_name"], "left_anti")),
+        FL.ServerPolicy("no_filestream", "storage", False, files.where("type_code = 2")),
+        FL.ServerPolicy("usage_read", "collection", True, files.where("used_pages IS NULL")),
+    ]
+    return FL.policy_compliance(policies, lambda p: p.enabled and p.category in ("storage", "recovery"), t.fleet_servers)
+
+
+POLICY_COMPLIANCE_SQL = """
+WITH uf AS (SELECT * FROM db_files WHERE database_name NOT IN ('master', 'model', 'msdb', 'tempdb')),
+b AS (SELECT 'data_off_c' AS policy, server_id FROM uf WHERE starts_with(lower(physical_name), 'c:' || chr(92))
+      UNION SELECT 'free_tenth', server_id FROM volumes WHERE drive_type = 3 AND free_bytes * 10 < total_bytes
+      UNION SELECT 'backed_up', server_id FROM uf WHERE NOT EXISTS (
+        SELECT 1 FROM backup_files k WHERE k.server_id = uf.server_id AND k.database_name = uf.database_name
+          AND k.last_write_time >= TIMESTAMP '2026-03-01 00:00:00')),
+s AS (SELECT DISTINCT server_id, server_group_id FROM fleet_servers),
+p AS (SELECT unnest(['data_off_c', 'free_tenth', 'backed_up']) AS policy)
+SELECT p.policy, s.server_group_id, count(*) AS servers, count(b.server_id) AS failing
+FROM s CROSS JOIN p LEFT JOIN b ON b.policy = p.policy AND b.server_id = s.server_id GROUP BY ALL
+"""

@@ -62,6 +62,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("run_id", _L), ("seq", _L), ("ts", _TS), ("tool", _S), ("server_id", _L), ("level", _S),
         ("severity", _I), ("message", _S), ("is_retain", _B), ("is_flush", _B),
     ),
+    "copy_jobs": _schema(
+        ("job_id", _L), ("source_server_id", _L), ("source_database", _S), ("dest_server_id", _L), ("dest_database", _S),
+        ("no_reloc", _B), ("use_existing", _B), ("force_folders", _B),
+    ),
+    "file_maps": _schema(("job_id", _L), ("logical_name", _S), ("restore_path", _S)),
+    "folder_rules": _schema(("job_id", _L), ("volume_name", _S), ("path", _S)),
+    "metric_definitions": _schema(("published_at", _TS), ("metric_key", _S), ("measure", _S)),
     "orders": _schema(
         ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", T.DoubleType()),
         ("o_orderdate", _TS), ("o_orderpriority", _S),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import wildcard_match
 from fleetlens.functions.versions import skip_reason, version_number, version_parts
+from fleetlens.operators import access as A
 from fleetlens.operators import capacity as C
 from fleetlens.operators import fleet as FL
 from fleetlens.operators import inventory as I
@@ -15,6 +16,8 @@ from fleetlens.operators import logs as LG
 from fleetlens.operators import metrics as M
 from fleetlens.operators import placement as P
 from fleetlens.operators import sessions as S
+from fleetlens.operators.ordering import sum_before
+from fleetlens.plans.capacity import write_shrink_commands
 
 
 def test_template_items_from_rows(spark):
@@ -323,3 +326,37 @@ def test_group_tree_of_over_a_hundred_levels(spark):
     groups = spark.range(150).select(F.col("id").cast("int").alias("server_group_id"), F.col("id").cast("string").alias("name"),
                                      F.when(F.col("id") > 0, F.col("id") - 1).cast("int").alias("parent_id"))
     assert I.group_paths(groups).agg(F.max("depth")).first()[0] == 149
+
+
+def test_permissions_through_nested_roles_that_form_a_cycle(spark):
+    p = spark.createDataFrame(
+        [(1, "d", 5, "ann", "SQL_USER", None, False, None), (1, "d", 6, "bob", "SQL_USER", None, False, None)],
+        "server_id bigint, database_name string, principal_id int, name string, type_desc string, sid string, "
+        "is_fixed_role boolean, default_schema_name string")
+    m = spark.createDataFrame([(1, "d", 10, 5), (1, "d", 11, 10), (1, "d", 12, 11), (1, "d", 13, 12), (1, "d", 10, 13)],
+                              "server_id bigint, database_name string, role_principal_id int, member_principal_id int")
+    g = spark.createDataFrame(
+        [(1, "d", "DATABASE", 0, 0, 13, "SELECT", "DENY"), (1, "d", "DATABASE", 0, 0, 5, "SELECT", "GRANT"),
+         (1, "d", "DATABASE", 0, 0, 0, "CONNECT", "GRANT"), (1, "d", "DATABASE", 0, 0, 6, "CONNECT", "GRANT")],
+        "server_id bigint, database_name string, class_desc string, major_id bigint, minor_id int, "
+        "grantee_principal_id int, permission_name string, state_desc string")
+    got = {(r.principal_id, r.permission_name): (r.state, r.is_direct) for r in A.effective_permissions(p, m, g).collect()}
+    assert got == {(5, "SELECT"): ("DENY", False), (5, "CONNECT"): ("GRANT", False), (6, "CONNECT"): ("GRANT", True)}
+
+
+def test_sum_before_does_not_depend_on_piece_size(spark):
+    df = spark.createDataFrame([(g, i, i * g) for g in (1, 2) for i in range(1, 30, 2)], "g int, i int, v int")
+    for rows in (4, 1000):
+        got = {(r.g, r.i): r.s for r in sum_before(df, ["g"], "i", F.col("v"), "s", piece_rows=rows).collect()}
+        assert got == {(g, i): sum(range(1, i, 2)) * g for g in (1, 2) for i in range(1, 30, 2)}
+
+
+def test_shrink_commands_are_written_in_rank_order(spark, scratch):
+    taken = spark.createDataFrame(
+        [(7, "b]x", 1, "data", "ROWS", 300, 9, "D:\\"), (7, "a", 2, "log", "LOG", 200, 1, "D:\\")],
+        "server_id bigint, database_name string, file_id int, logical_name string, type_desc string, free_pages bigint, "
+        "rank int, volume_name string")
+    write_shrink_commands(taken, scratch + "/commands")
+    lines = [r.value for r in spark.read.text(scratch + "/commands/server_id=7").collect()]
+    assert lines == ["USE [a];DBCC SHRINKFILE([log],1)",
+                     "USE [b]]x];DBCC SHRINKFILE([data],1,NOTRUNCATE);DBCC SHRINKFILE([data],1,TRUNCATEONLY);"]

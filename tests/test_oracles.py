@@ -84,6 +84,10 @@ CASES = {
     "ack_summary_stream": (streams.ack_summary_stream, streams.ACK_SUMMARY_STREAM_SQL),
     "blocking_stream": (streams.blocking_stream, streams.BLOCKING_STREAM_SQL),
     "metric_stream": (streams.metric_stream, streams.METRIC_STREAM_SQL),
+    "effective_permissions": (access.effective_permissions, access.EFFECTIVE_PERMISSIONS_SQL),
+    "permission_replay_check": (access.permission_replay_check, access.PERMISSION_REPLAY_CHECK_SQL),
+    "policy_compliance": (fleet.policy_compliance, fleet.POLICY_COMPLIANCE_SQL),
+    "shrink_to_target": (capacity.shrink_to_target, capacity.SHRINK_TO_TARGET_SQL),
     "metric_snapshot": (streams.metric_snapshot, streams.METRIC_SNAPSHOT_SQL),
 }
 
