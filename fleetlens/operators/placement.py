@@ -151,20 +151,22 @@ def _place_servers(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _place_partition(batches):
-    """Place the servers of a partition sorted by server; a server cut by a batch edge is carried."""
-    carry = None
+    """Place the servers of a partition sorted by server; batches of the last server are held until it ends."""
+    held, server = [], None
     for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        last = pdf["server_id"] == pdf["server_id"].iloc[-1]
-        carry = pdf[last]
-        done = pdf[~last]
+        last = pdf["server_id"].iloc[-1]
+        if last == server:
+            held.append(pdf)
+            continue
+        open_rows = pdf["server_id"] == last
+        done = pd.concat([*held, pdf[~open_rows]], ignore_index=True)
         if len(done):
             yield _place_servers(done)
-    if carry is not None and len(carry):
-        yield _place_servers(carry)
+        held, server = [pdf[open_rows]], last
+    if held:
+        yield _place_servers(pd.concat(held, ignore_index=True))
 
 
 def place_biggest_first(files: DataFrame, volumes: DataFrame) -> DataFrame:

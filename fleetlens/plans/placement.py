@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as C
+from fleetlens.operators import copy_plan as CP
 from fleetlens.operators import placement as P
 from fleetlens.plans.capacity import ALLOWED_PATTERNS, DATA_PATTERNS, LOG_PATTERNS
 from fleetlens.sources.literals import rows_frame
@@ -211,102 +212,25 @@ SELECT server_id, database_name, 'safety',
 """
 
 
-# Placement strategies in the order a copy job tries them.
-STRATEGIES = ("no move", "manual", "existing", "forced folders", "disk volumes")
-
-
-def copy_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """The standard copy plan: every user database goes to the next server holding user databases.
-
-    Policy columns say which strategies a job may use: the manual map applies to the database it
-    names; existing folders are reused whenever the destination already has the database.
-    """
-    t = Tables(spark, root)
-    files = C.user_files(t.db_files)
-    pairs = P.ring_jobs(files.select("server_id"))
-    dbs = files.select("server_id", "database_name").distinct().join(pairs, "server_id")
-    dest_dbs = files.select(F.col("server_id").alias("dest_server_id"), F.col("database_name").alias("__dn")).distinct()
-    dbs = dbs.join(dest_dbs, (dbs["dest_server_id"] == dest_dbs["dest_server_id"]) & (dbs["database_name"] == dest_dbs["__dn"]),
-                   "left").select(dbs["server_id"], dbs["database_name"], dbs["dest_server_id"],
-                                  F.col("__dn").isNotNull().alias("dest_exists"))
-    return dbs.select(
-        "server_id", "database_name", "dest_server_id", "dest_exists",
-        F.lit(False).alias("no_move"), (F.col("database_name") == COPY_DATABASE).alias("use_manual"),
-        F.lit(True).alias("use_existing"), F.lit(False).alias("force_folders"),
-    )
-
-
-def plan_placement(jobs: DataFrame, db_files: DataFrame, volumes: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One strategy per job, the first that applies in :data:`STRATEGIES` order, and every file's target.
-
-    Each strategy places its own jobs' files; the outcomes are stacked and sorted by job and file.
-    """
-    strategy = (F.when(F.col("no_move"), "no move").when(F.col("use_manual"), "manual")
-                .when(F.col("use_existing") & F.col("dest_exists"), "existing")
-                .when(F.col("force_folders"), "forced folders").otherwise("disk volumes"))
-    j = jobs.withColumn("strategy", strategy)
-    files = C.user_files(db_files).withColumn("size_bytes", F.col("size_pages") * C.PAGE_BYTES)
-    jf = files.join(j.select("server_id", "database_name", "dest_server_id", "strategy"), ["server_id", "database_name"])
-    dest_name = F.col("database_name")
-    cols = ["server_id", "database_name", "file_id", "dest_server_id", "strategy", "logical_name", "restore_path", "error"]
-
-    no_move = jf.where(F.col("strategy") == "no move").select(
-        *cols[:6], F.col("physical_name").alias("restore_path"), F.lit(None).cast("string").alias("error"))
-
-    manual = P.place_manual(jf.where(F.col("strategy") == "manual"), mapping).select(*cols)
-
-    ex_jobs = j.where(F.col("strategy") == "existing").select("server_id", "database_name", "dest_server_id")
-    ex_src = jf.where(F.col("strategy") == "existing")
-    ex_dest = C.user_files(db_files).join(
-        ex_jobs.select(F.col("dest_server_id").alias("server_id"), "database_name"), ["server_id", "database_name"], "left_semi")
-    ex = ex_src.join(ex_dest.select(F.col("server_id").alias("__ds"), F.col("database_name").alias("__dd"),
-                                    F.lower("logical_name").alias("__ln"), F.regexp_extract("physical_name", r"^(.*\\)", 1).alias("__f")),
-                     (F.col("dest_server_id") == F.col("__ds")) & (F.col("database_name") == F.col("__dd")), "left")
-    ex = ex.groupBy(*[c for c in ex_src.columns]).agg(
-        F.min(F.when(F.col("__ln") == F.lower("logical_name"), F.col("__f"))).alias("__same"), F.min("__f").alias("__any"))
-    folder = F.coalesce("__same", "__any")
-    ex = ex.select(*cols[:6], F.concat(folder, dest_name, F.lit("."), F.translate("logical_name", "\\", "_"),
-                                       P.file_extension(F.col("type_code"), F.col("file_id"))).alias("restore_path"),
-                   F.when(folder.isNull(), F.lit("no folder")).alias("error"))
-
-    forced_files = jf.where(F.col("strategy") == "forced folders")
-    folders = P.forced_folders(volumes).withColumnRenamed("server_id", "dest_server_id")
-    rr = P.place_round_robin(forced_files.withColumnRenamed("server_id", "__src").withColumnRenamed("dest_server_id", "server_id"),
-                             folders.withColumnRenamed("dest_server_id", "server_id"))
-    rr = rr.withColumnRenamed("server_id", "dest_server_id").withColumnRenamed("__src", "server_id").withColumnRenamed("folder", "volume_name")
-    rr = P.restore_paths(rr, FOLDER_RULES, DEFAULT_FOLDER, dest_name).select(*cols)
-
-    disk_files = jf.where(F.col("strategy") == "disk volumes")
-    vols = C.eligible_volumes(volumes, ALLOWED_PATTERNS, DATA_PATTERNS, LOG_PATTERNS)
-    placed = P.place_biggest_first(disk_files.select(F.col("dest_server_id").alias("server_id"), "database_name", "file_id",
-                                                     "type_code", "size_bytes"), vols)
-    placed = placed.select(F.col("server_id").alias("dest_server_id"), "database_name", "file_id", "volume_name",
-                           F.col("error").alias("__perr"))
-    dv = disk_files.join(placed, ["dest_server_id", "database_name", "file_id"], "left")
-    dv = P.restore_paths(dv, FOLDER_RULES, DEFAULT_FOLDER, dest_name)
-    dv = dv.select(*cols[:6], "restore_path", F.coalesce("__perr", "error").alias("error"))
-
-    out = no_move.unionByName(manual).unionByName(ex).unionByName(rr).unionByName(dv)
-    return out.withColumn("job_failed", F.max(F.col("error").isNotNull()).over(Window.partitionBy("server_id", "database_name")))
-
-
 def placement_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each copy job's strategy and every file's restore target, sorted by job and file."""
+    """Each copy job's placement strategy and every file's restore path or error, sorted by job and file."""
     t = Tables(spark, root)
-    mapping = rows_frame(spark, list(MANUAL_MAP.items()), "logical_name string, restore_path string")
-    plan = plan_placement(copy_jobs(spark, root), t.db_files, t.volumes, mapping)
-    return plan.orderBy("server_id", "database_name", "file_id")
+    jobs = CP.choose_strategies(t.copy_jobs, t.fleet_servers, t.db_files, t.file_maps, t.folder_rules)
+    eligible = C.eligible_volumes(t.volumes, ALLOWED_PATTERNS, DATA_PATTERNS, LOG_PATTERNS)
+    plan = CP.plan_files(jobs, t.db_files, t.volumes, eligible, t.file_maps, t.folder_rules, DEFAULT_FOLDER)
+    return plan.orderBy("job_id", "file_id")
 
 
 def copy_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The fleet's copy plan: backup source per job, file targets on the destination, and failures."""
-    report = placement_report(spark, root)
+    """The fleet's copy plan: the backup to restore for each job, every file's restore path, and failures."""
     sources = source_fallback(spark, root).select(
-        "server_id", "database_name", F.col("source").alias("backup_source"), F.col("file_name").alias("backup_file"),
-        F.col("error").alias("source_error"))
-    plan = report.join(sources, ["server_id", "database_name"], "left")
-    failed = F.col("job_failed") | F.col("source_error").isNotNull()
-    return plan.withColumn("job_failed", failed).orderBy("server_id", "database_name", "file_id")
+        F.col("server_id").alias("source_server_id"), F.col("database_name").alias("source_database"),
+        F.col("source").alias("backup_source"), F.col("file_name").alias("backup_file"))
+    plan = placement_report(spark, root).join(sources, ["source_server_id", "source_database"], "left")
+    no_backup = F.col("backup_file").isNull()
+    return plan.withColumns({
+        "error": F.coalesce("error", F.when(no_backup, "no backup")), "job_failed": F.col("job_failed") | no_backup,
+    }).orderBy("job_id", "file_id")
 
 
 def databases_without_backup(spark: SparkSession, root: str) -> DataFrame:
