@@ -42,13 +42,18 @@ def level_rank(level: Column) -> Column:
     return expr
 
 
+def up_to(max_level: str) -> Column:
+    """Whether a line's effective level is at or below a threshold level."""
+    return level_rank(F.col("level")) <= LEVELS.index(max_level) + 1
+
+
 def filter_logs(logs: DataFrame, max_level: str = "DETAILED") -> DataFrame:
     """Lines with their effective level, kept up to a threshold level."""
     lines = logs.withColumn("level", infer_level(F.col("level"), F.col("message")))
-    return lines.where(level_rank(F.col("level")) <= LEVELS.index(max_level) + 1)
+    return lines.where(up_to(max_level))
 
 
-def log_blocks(lines: DataFrame) -> DataFrame:
+def log_blocks(lines: DataFrame, shown: Column | None = None) -> DataFrame:
     """Retained lines merged into one record per block, from a retain marker through the next flush.
 
     A retain line opens a block when none is open; every later line joins it; a flush line
@@ -56,19 +61,23 @@ def log_blocks(lines: DataFrame) -> DataFrame:
     one flush up to and including the next form a segment, and the segment's block starts at
     its first retain line. One running maximum (the last flush before each line) finds the
     segments; the block starts are a grouped minimum, with no sequential pass. A block open at
-    the run's end is emitted incomplete.
+    the run's end is emitted incomplete. Of lines that are not ``shown`` only markers matter:
+    they still open and close blocks, but add neither text nor count.
     """
     opener = F.col("is_retain") & ~F.col("is_flush")
+    if shown is not None:
+        lines = lines.where(shown | F.col("is_retain") | F.col("is_flush"))
     x = running_max(
-        lines.select("run_id", "seq", "ts", "message", "is_retain", "is_flush"), ["run_id"], "seq",
+        lines.select("run_id", "seq", "ts", "message", "is_retain", "is_flush",
+                     (F.lit(True) if shown is None else shown).alias("__shown")), ["run_id"], "seq",
         {"__last_flush": F.when(F.col("is_flush"), F.col("seq"))}, inclusive=False,
     ).withColumn("__seg", F.coalesce(F.col("__last_flush"), F.lit(-1)))
     starts = x.where(opener).groupBy("run_id", "__seg").agg(F.min("seq").alias("__start"))
     members = x.join(starts, ["run_id", "__seg"]).where(F.col("seq") >= F.col("__start"))
     blocks = members.groupBy("run_id", F.col("__start").alias("start_seq")).agg(
         F.max("seq").alias("end_seq"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.array_sort(F.collect_list(F.struct("seq", F.coalesce("message", F.lit("")).alias("m")))).alias("__ms"),
+        F.count_if("__shown").alias("line_count"),
+        F.array_sort(F.collect_list(F.when(F.col("__shown"), F.struct("seq", F.coalesce("message", F.lit("")).alias("m"))))).alias("__ms"),
         F.max_by(F.struct("is_flush", "ts"), "seq").alias("__last"),
     )
     complete = F.col("__last.is_flush")

@@ -9,12 +9,12 @@ with several value columns yields one item per value column. All reshaping is a
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,3 +259,35 @@ def duplicate_items(items: DataFrame) -> DataFrame:
     can refuse a batch for which this frame is not empty.
     """
     return items.groupBy("host", "key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+SCHEDULE_SCHEMA = "loaded_at timestamp_ntz, replaced_at timestamp_ntz, metric_key string, measure string"
+
+
+def definition_schedule(definitions: DataFrame, measures: Sequence[str], reload_seconds: int = 600) -> DataFrame:
+    """When each published definition set is in use, if sets are reloaded every ``reload_seconds``.
+
+    A reload takes the newest set published by then, so a set replaced before the next reload is
+    never used. It fails when the set has an unknown measure or defines a key twice, in any letter
+    case; the last good set then stays in use. Sets are configuration, so they are ordered in one task.
+    """
+    d = definitions.select("published_at", "metric_key", "measure").distinct()
+    good = F.min(F.coalesce(F.col("measure").isin(*measures), F.lit(False))) & (F.count(F.lit(1)) == F.count_distinct(F.lower("metric_key")))
+    just_before = F.col("published_at") - F.expr("INTERVAL 1 MICROSECOND")
+    sets = d.groupBy("published_at").agg(good.alias("good")).select(
+        "published_at", "good", F.lead("published_at").over(Window.orderBy("published_at")).alias("next_published"),
+        F.window(just_before, f"{reload_seconds} seconds")["end"].alias("loaded_at"))
+    used = sets.where("good AND (next_published IS NULL OR next_published > loaded_at)")
+    used = used.select("published_at", "loaded_at", F.lead("loaded_at").over(Window.orderBy("loaded_at")).alias("replaced_at"))
+    return used.join(d, "published_at").select("loaded_at", "replaced_at", "metric_key", "measure")
+
+
+def with_definitions(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each row with every metric definition in use at its ``ts``, matched through the days of the rows."""
+    def in_use(start: Column, end: Column) -> Column:
+        return (F.col("loaded_at") <= end) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > start))
+
+    day = F.date_trunc("day", F.col("ts")).cast("timestamp_ntz")
+    days = rows.select(day.alias("day")).distinct()
+    sets = days.join(schedule, in_use(F.col("day"), F.col("day") + F.expr("INTERVAL 1 DAY")))
+    return rows.withColumn("day", day).join(sets, "day").where(in_use(F.col("ts"), F.col("ts"))).drop("day", "loaded_at", "replaced_at")

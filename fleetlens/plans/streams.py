@@ -6,12 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlens.operators import metrics as M
 from fleetlens.plans import fleet
 from fleetlens.session import run_dir
-from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import SCHEMAS, read_stream, read_table
 from fleetlens.streaming import jobs as J
 from fleetlens.streaming.sinks import BatchLog
@@ -72,35 +69,13 @@ def blocking_stream(spark: SparkSession, root: str, max_files: int | None = None
     return job.result(spark)
 
 
-# Session metric definitions evaluated by the reloading stream, as stored in its definitions file.
-SESSION_DEFINITIONS = [
-    {"key": "mssql.sessions[?]",
-     "sql": "SELECT host_of_server AS host, count(*) AS sessions FROM snapshots GROUP BY host_of_server"},
-    {"key": "mssql.waits[?]",
-     "sql": "SELECT host_of_server AS host, sum(wait_ms) AS wait_ms FROM snapshots GROUP BY host_of_server"},
-]
-
-
-def definitions_from_file(spark: SparkSession, path: str) -> list[M.Metric]:
-    """Metric definitions from a JSON-lines file of ``{"key": ..., "sql": ...}`` objects."""
-    rows = spark.read.schema("key string, sql string").json(path).collect()
-    return [M.Metric(r["key"], r["sql"]) for r in rows if r["key"] and r["sql"]]
-
-
-def metric_stream_reload(spark: SparkSession, root: str, max_files: int | None = None,
-                         reload_after: float = 600.0) -> DataFrame:
-    """Session metrics evaluated on each batch with definitions reloaded from a file on a period."""
+def metric_stream_reload(spark: SparkSession, root: str, max_files: int | None = None, reload_seconds: int = 600) -> DataFrame:
+    """Timed session items by the metric definitions in use at each snapshot, reloaded on a period."""
     base, ck = _dirs(spark, "metric_stream_reload")
-    defs = os.path.join(base, "definitions.json")
-    rows_frame(spark, [(d["key"], d["sql"]) for d in SESSION_DEFINITIONS], "key string, sql string") \
-        .coalesce(1).write.mode("errorifexists").json(defs)
-    reloader = J.DefinitionReloader(lambda: definitions_from_file(spark, defs), reload_after)
-    hosts = read_table(spark, root, "fleet_servers").select(
-        "server_id", F.translate(F.trim("server_name"), "\\", " ").alias("host_of_server"))
-    stream = read_stream(spark, root, "session_snapshots", max_files).join(hosts, "server_id")
     out = os.path.join(base, "items")
-    J.reloading_metrics_stream(stream, reloader, "snapshots", out, ck).awaitTermination()
-    return BatchLog(out, "host string, key string, value string, error string").read_all(spark)
+    J.reloading_items_stream(read_stream(spark, root, "session_snapshots", max_files), read_table(spark, root, "fleet_servers"),
+                             lambda: read_table(spark, root, "metric_definitions"), out, ck, reload_seconds).awaitTermination()
+    return BatchLog(out, J.ITEMS_SCHEMA).latest(spark, ["server_id", "ts", "key"]).select("host", "ts", "key", "value")
 
 
 def log_processing(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -111,8 +86,6 @@ def log_processing(spark: SparkSession, root: str, max_files: int | None = None)
     return J.current_blocks(spark, blocks_out)
 
 
-
-
 # SQL statements of the final results: each stream ends equal to its batch job.
 OP_LOGS_INGEST_SQL = "SELECT DISTINCT ON (run_id, seq) * FROM op_logs"
 MESSAGE_ERRORS_STREAM_SQL = fleet.MESSAGE_ERRORS_SQL
@@ -122,7 +95,8 @@ BLOCKING_STREAM_SQL = fleet.BLOCK_LEADERS_SQL
 _SNAPSHOT_COUNTS_CTE = """
 s AS (SELECT DISTINCT ON (server_id, snapshot_ts, session_id) * FROM session_snapshots),
 c AS (SELECT server_id, snapshot_ts, count(*) AS sessions,
-             count(*) FILTER (WHERE blocking_session_id IS NOT NULL AND blocking_session_id <> 0) AS blocked
+             count(*) FILTER (WHERE blocking_session_id IS NOT NULL AND blocking_session_id <> 0) AS blocked,
+             CAST(sum(wait_ms) AS BIGINT) AS wait_ms
       FROM s GROUP BY ALL)
 """
 
@@ -142,3 +116,18 @@ SELECT server_id, snapshot_ts, sessions,
        sessions - lag(sessions) OVER (PARTITION BY server_id ORDER BY snapshot_ts) AS delta
 FROM c
 """
+
+METRIC_STREAM_RELOAD_SQL = "WITH " + _SNAPSHOT_COUNTS_CTE + """,
+d AS (SELECT DISTINCT * FROM metric_definitions),
+p AS (SELECT published_at, bool_and(coalesce(measure IN ('sessions', 'blocked', 'wait_ms'), false))
+                           AND count(*) = count(DISTINCT lower(metric_key)) AS good FROM d GROUP BY 1),
+l AS (SELECT *, lead(published_at) OVER (ORDER BY published_at) AS next_published,
+             time_bucket(INTERVAL 10 MINUTES, published_at - INTERVAL 1 MICROSECOND) + INTERVAL 10 MINUTES AS loaded_at FROM p),
+u AS (SELECT published_at, loaded_at, lead(loaded_at) OVER (ORDER BY loaded_at) AS replaced_at FROM l
+      WHERE good AND (next_published IS NULL OR next_published > loaded_at))
+SELECT replace(trim(f.server_name), chr(92), ' ') AS host, c.snapshot_ts AS ts, d.metric_key AS key,
+       CAST(CASE d.measure WHEN 'sessions' THEN sessions WHEN 'blocked' THEN blocked ELSE wait_ms END AS VARCHAR) AS value
+FROM c JOIN fleet_servers f ON c.server_id = f.server_id
+JOIN u ON c.snapshot_ts >= u.loaded_at AND (u.replaced_at IS NULL OR c.snapshot_ts < u.replaced_at)
+JOIN d ON d.published_at = u.published_at
+"""

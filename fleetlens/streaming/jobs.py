@@ -6,7 +6,8 @@ are replaced by key go through a :class:`BatchLog`; append-only outputs use the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ ACKS_SCHEMA = ("server_id bigint, success_lines bigint, failure_lines bigint, ma
                "processed bigint, failed bigint, total bigint")
 ITEMS_SCHEMA = "server_id bigint, host string, ts timestamp_ntz, key string, value string"
 SNAPSHOT_SCHEMA = "server_id bigint, snapshot_ts timestamp_ntz, sessions bigint"
+# Measures of a session snapshot that metric definitions may refer to.
+SESSION_MEASURES = ("sessions", "blocked", "wait_ms")
 DELTA_SCHEMA = "server_id bigint, snapshot_ts timestamp_ntz, sessions bigint, previous_sessions bigint, delta bigint"
 
 
@@ -73,10 +76,11 @@ def ack_summary_stream(stream: DataFrame, out: str, checkpoint: str, every: str
 
 
 def snapshot_counts(stream: DataFrame) -> DataFrame:
-    """Rows and blocked rows per (server, snapshot), kept in state so a split snapshot adds up."""
+    """Rows, blocked rows and waits per (server, snapshot), kept in state so a split snapshot adds up."""
     b = F.col("blocking_session_id")
     return stream.dropDuplicates(["server_id", "snapshot_ts", "session_id"]).groupBy("server_id", "snapshot_ts").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(b.isNotNull() & (b != 0)).alias("blocked")
+        F.count(F.lit(1)).alias("sessions"), F.count_if(b.isNotNull() & (b != 0)).alias("blocked"),
+        F.sum("wait_ms").alias("wait_ms"),
     )
 
 
@@ -102,24 +106,27 @@ def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: s
     """Sessions per snapshot next to the previous snapshot's, through a stored snapshot table.
 
     Each batch first stores its updated counts, then reads only batches up to its own, so a
-    replayed batch sees exactly what it saw the first time. Every ``compact_every`` batches the
-    store is compacted to one row per snapshot, so later batches read a base and a few batches.
+    replayed batch sees exactly what it saw the first time. It writes the snapshots that changed
+    and the one after each. Every ``compact_every`` batches both tables are compacted to one row
+    per snapshot, so later batches read a base and a few batches.
     """
     prefer_rocksdb(stream)
     stored = BatchLog(store, SNAPSHOT_SCHEMA)
-    results = BatchLog(out, DELTA_SCHEMA)
+    key = ["server_id", "snapshot_ts"]
+    write = _keyed_writer(BatchLog(out, DELTA_SCHEMA), key, compact_every)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         stored.write(df.select("server_id", "snapshot_ts", "sessions"), batch_id)
-        touched = df.select("server_id").distinct()
-        snap = stored.latest(spark, ["server_id", "snapshot_ts"], upto=batch_id).join(touched, "server_id", "left_semi")
+        snap = stored.latest(spark, key, upto=batch_id, with_batch=True)
+        snap = snap.join(snap.where(F.col("batch") == batch_id).select("server_id").distinct(), "server_id", "left_semi")
         w = Window.partitionBy("server_id").orderBy("snapshot_ts")
-        prev = F.lag("sessions").over(w)
-        results.write(snap.select("server_id", "snapshot_ts", "sessions", prev.alias("previous_sessions"),
-                                  (F.col("sessions") - prev).alias("delta")), batch_id)
+        prev, changed = F.lag("sessions").over(w), F.greatest("batch", F.lag("batch").over(w)) == batch_id
+        out = snap.select(*key, "sessions", prev.alias("previous_sessions"), (F.col("sessions") - prev).alias("delta"),
+                          changed.alias("changed"))
+        write(out.where("changed").drop("changed"), batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            stored.compact(spark, ["server_id", "snapshot_ts"], batch_id)
+            stored.compact(spark, key, batch_id)
 
     return start(snapshot_counts(stream).select("server_id", "snapshot_ts", "sessions"), checkpoint, every=every,
                  output_mode="update", foreach_batch=handle)
@@ -163,58 +170,45 @@ class BlockingStream:
         return self.rankings.read_all(spark).join(last, [*self.KEYS, "batch"], "left_semi").drop("batch")
 
 
-class DefinitionReloader:
-    """Metric definitions refreshed every ``reload_after`` seconds, keeping the last good set.
+def reloading_items_stream(stream: DataFrame, servers: DataFrame, definitions: Callable[[], DataFrame], out: str,
+                           checkpoint: str, reload_seconds: int = 600, every: str | None = None) -> StreamingQuery:
+    """Items per registered host and snapshot, by the metric definitions in use at the snapshot's time.
 
-    ``load`` returns a list of metric definitions; when it raises, or returns nothing, the
-    previous set stays in use and the failure is recorded.
+    ``definitions`` reads the published sets and is called again for each batch; when it fails,
+    the sets read before stay in use. Which set a snapshot gets depends on its time alone (see
+    :func:`fleetlens.operators.metrics.definition_schedule`), not on the batch it arrives in.
     """
-
-    def __init__(self, load: Callable[[], Sequence[M.Metric]], reload_after: float = 600.0,
-                 clock: Callable[[], float] | None = None):
-        import time
-
-        self.load = load
-        self.reload_after = reload_after
-        self.clock = clock or time.monotonic
-        self.current: list[M.Metric] = []
-        self.loaded_at: float | None = None
-        self.failures: list[str] = []
-
-    def definitions(self) -> list[M.Metric]:
-        now = self.clock()
-        if self.loaded_at is None or now - self.loaded_at >= self.reload_after:
-            try:
-                defs = list(self.load())
-                if not defs:
-                    raise ValueError("no definitions")
-                self.current = defs
-            except Exception as exc:
-                self.failures.append(f"{type(exc).__name__}: {exc}")
-                if not self.current:
-                    raise
-            self.loaded_at = now
-        return self.current
-
-
-def reloading_metrics_stream(stream: DataFrame, reloader: DefinitionReloader, view: str, out: str,
-                             checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Evaluate the current definitions on every batch, exposed to their SQL as ``view``."""
-    log = BatchLog(out, "host string, key string, value string, error string")
+    prefer_rocksdb(stream)
+    hosts = servers.select("server_id", host_of("server_name").alias("host"))
+    write = _keyed_writer(BatchLog(out, ITEMS_SCHEMA), ["server_id", "ts", "key"])
+    last_read: list[DataFrame] = []
+
+    def schedule(spark: SparkSession) -> DataFrame:
+        try:
+            rows = M.definition_schedule(definitions(), SESSION_MEASURES, reload_seconds).collect()
+            last_read[:] = [rows_frame(spark, [tuple(r) for r in rows], M.SCHEDULE_SCHEMA).where("loaded_at IS NOT NULL")]
+        except Exception as exc:
+            if not last_read:
+                raise
+            logging.getLogger(__name__).warning("metric definitions not reloaded, the last ones stay in use: %s", exc)
+        return last_read[0]
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.createOrReplaceTempView(view)
-        items = M.collect_metrics(df.sparkSession, reloader.definitions(), check=False)
-        log.write(items, batch_id)
+        counts = df.withColumnRenamed("snapshot_ts", "ts").persist()
+        rows = M.with_definitions(counts, schedule(df.sparkSession)).join(hosts, "server_id")
+        value = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in SESSION_MEASURES]).cast("string")
+        write(rows.select("server_id", "host", "ts", F.col("metric_key").alias("key"), value.alias("value")), batch_id)
+        counts.unpersist()
 
-    return start(stream, checkpoint, every=every, foreach_batch=handle)
+    return start(snapshot_counts(stream), checkpoint, every=every, output_mode="update", foreach_batch=handle)
 
 
 def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, checkpoint: str,
                           max_level: str = "DETAILED", every: str | None = None) -> StreamingQuery:
     """Distinct lines with effective levels up to a threshold, and retained blocks of the runs touched.
 
-    Kept lines are appended per batch, filed by run-id range; blocks of every run that received
+    Of a line above the threshold only a retain or flush marker is kept, which still opens or ends a
+    block. Kept lines are appended per batch, filed by run-id range; blocks of every run that received
     lines are recomputed from that run's lines so far, reading only the ranges of those runs, so a
     block spanning batches comes out whole.
     """
@@ -227,21 +221,23 @@ def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, ch
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         lines = df.withColumn("level", LG.infer_level(F.col("level"), F.col("message")))
-        lines_log.write(lines.select("run_id", "seq", "ts", "level", "message", "is_retain", "is_flush"), batch_id)
+        shown = LG.up_to(max_level)
+        kept = lines.where(shown | F.col("is_retain") | F.col("is_flush")).withColumn("message", F.when(shown, F.col("message")))
+        lines_log.write(kept.select("run_id", "seq", "ts", "level", "message", "is_retain", "is_flush"), batch_id)
         runs = df.select("run_id").distinct()
         seen = lines_log.read_keys(spark, runs, upto=batch_id).drop("batch")
-        blocks_log.write(LG.log_blocks(seen), batch_id)
+        blocks_log.write(LG.log_blocks(seen, shown), batch_id)
 
     return start(stream.dropDuplicates(LG.LINE_KEY), checkpoint, every=every, foreach_batch=handle)
 
 
 def current_blocks(spark: SparkSession, blocks_out: str) -> DataFrame:
-    """Blocks of every run as last recomputed, by the latest batch that touched the run."""
+    """Blocks with text of every run as last recomputed, by the latest batch that touched the run."""
     log = BatchLog(blocks_out, "run_id bigint, start_seq bigint, end_seq bigint, line_count bigint, text string, "
                                "flush_ts timestamp_ntz, complete boolean")
     rows = log.read_all(spark)
-    last = rows.groupBy(F.col("run_id").alias("__r")).agg(F.max("batch").alias("__b"))
-    return rows.join(last, (rows["run_id"] == last["__r"]) & (rows["batch"] == last["__b"]), "left_semi").drop("batch")
+    last = rows.groupBy("run_id").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["run_id", "batch"], "left_semi").where("line_count > 0").drop("batch")
 
 
 def kept_lines(spark: SparkSession, lines_out: str, max_level: str = "DETAILED") -> DataFrame:
@@ -249,4 +245,4 @@ def kept_lines(spark: SparkSession, lines_out: str, max_level: str = "DETAILED")
     log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
                               "is_retain boolean, is_flush boolean", range_key="run_id")
     rows = log.read_all(spark).drop("batch")
-    return rows.where(LG.level_rank(F.col("level")) <= LG.LEVELS.index(max_level) + 1)
+    return rows.where(LG.up_to(max_level))

@@ -110,8 +110,8 @@ class BatchLog:
         rows = self.latest(spark, key, upto)
         rows.write.mode("errorifexists").parquet(f"{self.base_path}/upto={upto}/attempt={uuid.uuid4().hex}")
 
-    def latest(self, spark: SparkSession, key: list[str], upto: int | None = None) -> DataFrame:
-        """For every key, the row written by the most recent batch."""
+    def latest(self, spark: SparkSession, key: list[str], upto: int | None = None, with_batch: bool = False) -> DataFrame:
+        """For every key, the row written by the most recent batch, with that ``batch`` if asked for."""
         rows = self.read_all(spark, upto)
-        cols = [c for c in rows.columns if c != "batch"]
+        cols = [c for c in rows.columns if with_batch or c != "batch"]
         return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch").alias("__r")).select("__r.*")

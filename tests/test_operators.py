@@ -1,5 +1,6 @@
 """Operators on small rows built here, including odd rows (NULLs, empty text, repeats, cycles)."""
 
+import datetime
 import decimal
 import random
 
@@ -18,6 +19,7 @@ from fleetlens.operators import placement as P
 from fleetlens.operators import sessions as S
 from fleetlens.operators.ordering import sum_before
 from fleetlens.plans.capacity import write_shrink_commands
+from fleetlens.sources.tables import SCHEMAS
 
 
 def test_template_items_from_rows(spark):
@@ -285,26 +287,16 @@ def test_duplicate_items_finds_repeated_keys(spark):
     assert [(r.host, r.key, r.copies) for r in M.duplicate_items(items).collect()] == [("h", "k", 2)]
 
 
-def test_reloader_refreshes_on_period_and_keeps_last_good_set():
-    from fleetlens.streaming.jobs import DefinitionReloader
+def test_definition_sets_are_used_from_the_next_reload_while_good(spark):
+    def at(text):
+        return datetime.datetime.fromisoformat("2026-01-01 " + text)
 
-    now = [0.0]
-    calls = []
-
-    def load():
-        calls.append(now[0])
-        if len(calls) == 2:
-            raise ValueError("definitions file unreadable")
-        return [M.Metric(f"k{len(calls)}", "SELECT 1 AS v")]
-
-    r = DefinitionReloader(load, reload_after=600, clock=lambda: now[0])
-    assert [m.key for m in r.definitions()] == ["k1"]
-    now[0] = 599
-    assert [m.key for m in r.definitions()] == ["k1"] and len(calls) == 1
-    now[0] = 600
-    assert [m.key for m in r.definitions()] == ["k1"] and len(calls) == 2 and r.failures
-    now[0] = 1200
-    assert [m.key for m in r.definitions()] == ["k3"]
+    sets = {"00:01": [("a", "x")], "00:02": [("b", "x")], "00:10": [("c", "x")], "00:15": [("d", "x"), ("D", "x")], "00:25": [("e", None)],
+            "00:31": [("f", "y"), ("g", "x")]}
+    d = spark.createDataFrame([(at(t), k, m) for t, rows in sets.items() for k, m in rows], SCHEMAS["metric_definitions"])
+    # the sets of 00:01 and 00:02 are replaced by the first reload; 00:15 and 00:25 are broken
+    got = sorted((r.metric_key, r.loaded_at, r.replaced_at) for r in M.definition_schedule(d.union(d), ["x", "y"]).collect())
+    assert got == [("c", at("00:10"), at("00:40")), ("f", at("00:40"), None), ("g", at("00:40"), None)]
 
 
 def test_answers_with_other_types_and_more_lines(spark):

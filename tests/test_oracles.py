@@ -88,6 +88,7 @@ CASES = {
     "permission_replay_check": (access.permission_replay_check, access.PERMISSION_REPLAY_CHECK_SQL),
     "policy_compliance": (fleet.policy_compliance, fleet.POLICY_COMPLIANCE_SQL),
     "shrink_to_target": (capacity.shrink_to_target, capacity.SHRINK_TO_TARGET_SQL),
+    "metric_stream_reload": (streams.metric_stream_reload, streams.METRIC_STREAM_RELOAD_SQL),
     "metric_snapshot": (streams.metric_snapshot, streams.METRIC_SNAPSHOT_SQL),
 }
 

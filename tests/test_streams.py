@@ -1,13 +1,15 @@
 """Streams equal the batch jobs on the same tables, across many batches and after a restart."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators import logs as LG
 from fleetlens.plans import fleet, logs, streams
-from fleetlens.sources.tables import read_stream, read_table
+from fleetlens.sources.tables import SCHEMAS, read_stream, read_table
 from fleetlens.streaming import jobs as J
 from fleetlens.streaming.sinks import BatchLog
 from tests.oracle import rows_of_spark
@@ -31,7 +33,7 @@ def chunked(spark, sf001, tmp_path_factory):
     for c in range(5):
         ranked.where(F.col("__chunk") == c).drop("__chunk").coalesce(1).write.mode("append").parquet(
             os.path.join(root, "session_snapshots.parquet"))
-    for name in ("fleet_servers",):
+    for name in ("fleet_servers", "metric_definitions"):
         read_table(spark, sf001, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
@@ -72,8 +74,54 @@ def test_metric_stream_gives_one_pair_per_snapshot(spark, chunked):
     assert got.count() == 2 * snaps
 
 
-def test_log_processing_blocks_equal_batch(spark, chunked):
-    _same(streams.log_processing(spark, chunked, max_files=1), logs.log_blocks(spark, chunked))
+def test_log_processing_blocks_equal_batch(spark, chunked, tmp_path):
+    lines = read_table(spark, chunked, "op_logs").dropDuplicates(["run_id", "seq"]).withColumn(
+        "level", LG.infer_level(F.col("level"), F.col("message")))
+    _same(streams.log_processing(spark, chunked, max_files=1), LG.log_blocks(
+        lines, F.col("level").isin("PROGRESS", "DETAILED")).where("line_count > 0"))
+    out = [str(tmp_path / n) for n in ("lines", "blocks", "ck")]
+    J.log_processing_stream(read_stream(spark, chunked, "op_logs", 2), *out, max_level="VERBOSE").awaitTermination()
+    _same(J.current_blocks(spark, out[1]), logs.log_blocks(spark, chunked))
+    assert J.kept_lines(spark, out[0], "PROGRESS").count() == lines.where("level = 'PROGRESS'").count()
+
+
+def test_markers_above_the_threshold_still_open_and_end_blocks(spark):
+    """Log lines made up for the test."""
+    rows = [(1, 1, "DEBUG", "open", True, False), (1, 2, "PROGRESS", "in", False, False), (1, 3, "DEBUG", "end", False, True),
+            (1, 4, "PROGRESS", "out", False, False), (1, 5, "DEBUG", "alone", True, False)]
+    lines = spark.createDataFrame(rows, "run_id bigint, seq bigint, level string, message string, is_retain boolean, is_flush boolean")
+    got = LG.log_blocks(lines.withColumn("ts", F.lit(None).cast("timestamp_ntz")), LG.up_to("DETAILED")).orderBy("start_seq").collect()
+    assert [(r.start_seq, r.end_seq, r.line_count, r.text, r.complete) for r in got] == [(1, 3, 1, "in", True), (5, 5, 0, "", False)]
+
+
+def test_definitions_that_cannot_be_read_leave_the_last_ones_in_use(spark, chunked, sf001, tmp_path):
+    reads = []
+
+    def definitions():
+        reads.append(1)
+        if len(reads) > 1:
+            raise OSError("made up for the test")
+        return read_table(spark, sf001, "metric_definitions")
+
+    out = str(tmp_path / "out")
+    J.reloading_items_stream(read_stream(spark, chunked, "session_snapshots", 1), read_table(spark, chunked, "fleet_servers"),
+                             definitions, out, str(tmp_path / "ck")).awaitTermination()
+    got = BatchLog(out, J.ITEMS_SCHEMA).latest(spark, ["server_id", "ts", "key"]).select("host", "ts", "key", "value")
+    assert len(reads) > 1
+    _same(got, streams.metric_stream_reload(spark, sf001))
+
+
+def test_a_batch_writes_only_deltas_that_changed(spark, tmp_path):
+    """Four snapshots of one server, then more sessions for the second."""
+    src, out = str(tmp_path / "in"), str(tmp_path / "delta")
+    for session, hours in ((1, [1, 2, 3, 4]), (2, [2])):
+        rows = [(7, datetime.datetime(2026, 1, 1, h), session, 0, "", None, 0, "", "", "") for h in hours]
+        spark.createDataFrame(rows, SCHEMAS["session_snapshots"]).write.mode("append").parquet(src + "/session_snapshots.parquet")
+        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), str(tmp_path / "store"), out,
+                                str(tmp_path / "ck")).awaitTermination()
+    log = BatchLog(out, J.DELTA_SCHEMA).read_all(spark)
+    second = log.groupBy("batch").agg(F.sort_array(F.collect_list(F.hour("snapshot_ts"))).alias("h")).orderBy("batch").collect()
+    assert [r.h for r in second if r.h] == [[1, 2, 3, 4], [2, 3]]
 
 
 def test_restart_resumes_without_loss_or_double_counting(spark, sf001, tmp_path):
