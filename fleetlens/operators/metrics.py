@@ -261,9 +261,6 @@ def duplicate_items(items: DataFrame) -> DataFrame:
     return items.groupBy("host", "key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-SCHEDULE_SCHEMA = "loaded_at timestamp_ntz, replaced_at timestamp_ntz, metric_key string, measure string"
-
-
 def definition_schedule(definitions: DataFrame, measures: Sequence[str], reload_seconds: int = 600) -> DataFrame:
     """When each published definition set is in use, if sets are reloaded every ``reload_seconds``.
 

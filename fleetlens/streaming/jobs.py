@@ -18,7 +18,7 @@ from fleetlens.operators import fleet as FL
 from fleetlens.operators import logs as LG
 from fleetlens.operators import metrics as M
 from fleetlens.operators import sessions as S
-from fleetlens.sources.literals import rows_frame
+from fleetlens.session import shared_dir
 from fleetlens.streaming.runner import prefer_rocksdb, start
 from fleetlens.streaming.sinks import BatchLog
 
@@ -179,14 +179,15 @@ def reloading_items_stream(stream: DataFrame, servers: DataFrame, definitions: C
     :func:`fleetlens.operators.metrics.definition_schedule`), not on the batch it arrives in.
     """
     prefer_rocksdb(stream)
+    shared_dir(stream.sparkSession)
     hosts = servers.select("server_id", host_of("server_name").alias("host"))
     write = _keyed_writer(BatchLog(out, ITEMS_SCHEMA), ["server_id", "ts", "key"])
     last_read: list[DataFrame] = []
 
-    def schedule(spark: SparkSession) -> DataFrame:
+    def schedule() -> DataFrame:
         try:
-            rows = M.definition_schedule(definitions(), SESSION_MEASURES, reload_seconds).collect()
-            last_read[:] = [rows_frame(spark, [tuple(r) for r in rows], M.SCHEDULE_SCHEMA).where("loaded_at IS NOT NULL")]
+            # checkpointed, so that a later failure to read leaves this copy whole
+            last_read[:] = [M.definition_schedule(definitions(), SESSION_MEASURES, reload_seconds).checkpoint()]
         except Exception as exc:
             if not last_read:
                 raise
@@ -195,7 +196,7 @@ def reloading_items_stream(stream: DataFrame, servers: DataFrame, definitions: C
 
     def handle(df: DataFrame, batch_id: int) -> None:
         counts = df.withColumnRenamed("snapshot_ts", "ts").persist()
-        rows = M.with_definitions(counts, schedule(df.sparkSession)).join(hosts, "server_id")
+        rows = M.with_definitions(counts, schedule()).join(hosts, "server_id")
         value = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in SESSION_MEASURES]).cast("string")
         write(rows.select("server_id", "host", "ts", F.col("metric_key").alias("key"), value.alias("value")), batch_id)
         counts.unpersist()
