@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import ngrams, tokens
@@ -16,6 +16,10 @@ from fleetlens.session import ship_package
 NGRAM, BITS = 4, 16
 # labelled documents that the target model is fitted on at most
 TARGET_DOCUMENTS = 20_000
+# n-grams in a run, as two to this power: 16 of them span an insult, but no more than a few words
+RUN_BITS = 4
+# one in so many labelled good documents is held out, and this share of those is to be kept
+HELD_OUT, GOOD_KEPT = 5, 0.995
 
 
 def log_ratios(documents: DataFrame, target: Column, text: str = "text") -> np.ndarray:
@@ -44,10 +48,27 @@ def log_ratios(documents: DataFrame, target: Column, text: str = "text") -> np.n
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
+def lowest_runs(doc: np.ndarray, ratios: np.ndarray, texts: int) -> np.ndarray:
+    """The lowest sum of any ``2 ** RUN_BITS`` ratios in a row of each text; infinite if it has fewer.
+
+    ``doc`` is the text of every ratio, in order. Each run is summed by itself, so equal texts have equal results.
+    """
+    runs = ratios
+    for i in range(RUN_BITS):
+        runs = runs[: -(1 << i)] + runs[1 << i :]
+    lowest, inside = np.full(texts, np.inf), np.full(len(doc), np.inf)
+    inside[: len(runs)] = np.where(doc[: len(runs)] == doc[len(doc) - len(runs) :], runs, np.inf)
+    used, first = np.unique(doc, return_index=True)
+    if len(used):
+        lowest[used] = np.minimum.reduceat(inside, first)
+    return lowest
+
+
 def importance(documents: DataFrame, ratios: np.ndarray, keep: Sequence[str], text: str = "text") -> DataFrame:
-    """Return the columns ``keep`` and ``log_weight``, the log ratio of the whole text's likelihoods.
+    """Return the columns ``keep`` and ``log_weight``, a log ratio of likelihoods.
 
-    It is null for a text without n-grams: null, empty or under four bytes.
+    It is that of the whole text or that of its worst short run of n-grams, whichever is lower: a
+    few insults weigh as much in a long text as in a short one. It is null for a text without n-grams: null, empty or under four bytes.
     """
     ship_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(ratios)
@@ -57,7 +78,8 @@ def importance(documents: DataFrame, ratios: np.ndarray, keep: Sequence[str], te
         for batch in batches:
             for part in tokens.slices(batch, text):
                 doc, bucket = ngrams.buckets(*tokens.flat(part[text]), NGRAM, BITS)
-                weight = np.bincount(doc, sent.value[bucket], part.num_rows).astype(float)
+                found = sent.value[bucket]
+                weight = np.minimum(np.bincount(doc, found, part.num_rows), lowest_runs(doc, found, part.num_rows))
                 none = np.bincount(doc, minlength=part.num_rows) == 0
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(weight, mask=none)], [*keep, "log_weight"])
 
@@ -65,6 +87,12 @@ def importance(documents: DataFrame, ratios: np.ndarray, keep: Sequence[str], te
     return stage(x.mapInArrow(score, schema), "importance")
 
 
+def with_draws(scored: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
+    """Add ``draw``: the log weight plus Gumbel noise made from the row's key and the seed."""
+    unit = unit_hash(F.col(key), F.lit(seed)) * (1 - 2e-16) + 1e-16
+    return scored.withColumn("draw", F.col("log_weight") - F.log(-F.log(unit)))
+
+
 def resample(scored: DataFrame, share: float, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """Add ``draw`` and ``kept``: a sample without replacement of ``share`` of the rows.
 
@@ -73,9 +101,8 @@ def resample(scored: DataFrame, share: float, key: str = "doc_id", seed: int = 1
     in proportion to their weights. Rows without a weight are never kept. Equal draws of one key,
     as repeated rows have, stay or go together. The same rows and seed give the same sample.
     """
-    unit = unit_hash(F.col(key), F.lit(seed)) * (1 - 2e-16) + 1e-16
     noise = F.xxhash64(F.col(key), F.lit(seed + 1))
-    x = scored.withColumn("draw", F.col("log_weight") - F.log(-F.log(unit)))
+    x = with_draws(scored, key, seed)
     ranked, total = in_order(x.select("draw", noise.alias("tie")), [F.coalesce(-F.col("draw"), F.lit(float("inf"))), F.col("tie")], "draws")
     last = ranked.where(F.col("_position") == max(0, round(total * share) - 1)).first()
     if last is None or last["draw"] is None or round(total * share) == 0:
@@ -85,19 +112,31 @@ def resample(scored: DataFrame, share: float, key: str = "doc_id", seed: int = 1
 
 
 def classify(documents: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Keep the share of documents that is good among the labelled ones, by importance resampling.
-
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``. The target text is that of documents with
-    quality 1 and toxic 0, at most ``TARGET_DOCUMENTS`` of them in an order drawn from their
-    keys; the raw text is all documents. The share to keep is that of quality 1 among the labels.
-    Returns the columns ``keep``, ``log_weight``, ``draw`` and ``kept`` for every row. Without a
-    labelled document everything that has text is kept.
+    """Keep the documents that read like good ones throughout, by importance resampling.
+
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``. Good documents have quality 1 and are not
+    toxic; at most ``TARGET_DOCUMENTS`` of them are used, in an order drawn from their keys. One in
+    ``HELD_OUT`` is left out of the target text, the raw text is all documents. The share to
+    keep is that of good documents among the labels, or more if ``GOOD_KEPT`` of the held-out ones
+    would not stay otherwise. Returns the columns ``keep``, ``log_weight``, ``draw`` and ``kept``
+    for every row. Without a labelled document everything that has text is kept.
     """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_good")).distinct()
+    is_good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+    good = labels.where(is_good).select(F.col("doc_id").alias("_good")).distinct()
     # a draw of about twice as many as needed comes first, so that the last step is small
     good = good.where(unit_hash(F.col("_good")) * good.count() < 2 * TARGET_DOCUMENTS)
     good = good.orderBy(F.xxhash64("_good"), "_good").limit(TARGET_DOCUMENTS)
+    number = F.row_number().over(Window.orderBy(F.xxhash64("_good"), "_good"))
+    good = stage(good.withColumn("_held_out", number % HELD_OUT == 0), "good")
     x = documents.join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    ratios = log_ratios(x, F.col("_good").isNotNull())
-    return resample(importance(documents, ratios, keep), 1.0 if share is None else share)
+    scored = importance(documents, log_ratios(x, ~F.col("_held_out")), keep)
+    share = labels.where("quality is not null").agg(F.avg(is_good.cast("double"))).first()[0]
+    if share is None:
+        return resample(scored, 1.0)
+    draws = with_draws(scored).select("doc_id", "draw")
+    held_out = draws.join(F.broadcast(good.where("_held_out")), F.col("doc_id") == F.col("_good"))
+    least = held_out.agg(F.percentile("draw", F.lit(1 - GOOD_KEPT))).first()[0]
+    if least is not None:
+        reached = draws.agg(F.avg(F.coalesce(F.col("draw") >= least, F.lit(False)).cast("double"))).first()[0]
+        share = max(share, reached or 0.0)
+    return resample(scored, share)

@@ -256,6 +256,17 @@ def test_resampling_keeps_text_like_the_target(spark):
     assert quality.classify(docs.limit(0), labels).count() == 0
 
 
+def test_a_few_insults_in_a_long_good_text_count(spark):
+    rng = np.random.default_rng(6)
+    # made-up words stand for insults
+    texts = [made_up(rng, "abcdefgh", 300) + (" zqxjvk wyzzqk " if i % 5 == 0 else " ") + made_up(rng, "abcdefgh", 300) for i in range(600)]
+    docs = rows_frame(spark, [(i, t, "en", "s", 1) for i, t in enumerate(texts)], DOCS)
+    labels = rows_frame(spark, [(i, 1, int(i % 5 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in quality.classify(docs, labels).collect()}
+    unlabelled = range(300, 600)
+    assert sum(got[i] for i in unlabelled if i % 5) >= 0.97 * 240 and sum(got[i] for i in unlabelled if i % 5 == 0) <= 6
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch):
     benchmark, labels = rows_frame(spark, [(1, "one two three four")], "item_id long, text string"), rows_frame(spark, [(3, 1, 0), (2, 1, None)], "doc_id long, quality int, toxic int")
     benchmark.write.parquet(f"{scratch}/benchmark.parquet")
