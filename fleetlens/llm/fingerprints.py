@@ -7,22 +7,41 @@ from pyspark.sql import functions as F
 
 # a phrase ends after a mark and the space behind it
 PHRASE_END = r"(?<=[.!?,;:|*%$&#]\s)"
+# a phrase of more characters is cut before words chosen by their own hash, one in so many, and
+# after so many characters where none is chosen
+LONG_PHRASE, CHOSEN_WORD, LONGEST_PIECE = 200, 16, 512
+# a word ends after white space, after any character of scripts that may have none, or after 16 characters
+WORD_END = r"(?<=\s)|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uD7FF\uF900-\uFFEF])|(?<=\G.{16})"
 PARAGRAPH_END = r"(?<=\n)"
 # a paragraph ends its section if its digest starts with one of these, one in eight does
 SECTION_END = r"^[01]"
 
 
+def _pieces(phrase: Column) -> Column:
+    """The phrase as an array of one, or of several pieces if it is long.
+
+    Pieces begin at words of the text's own choice, so an edit changes only those around it.
+    """
+    # a phrase has no line feed but at its end, so one before a word can mark the start of a piece
+    chosen = F.transform(F.split(phrase, WORD_END), lambda w: F.when(F.xxhash64(w) % CHOSEN_WORD == 0, F.concat(F.lit("\n"), w)).otherwise(w))
+    pieces = F.split(F.array_join(chosen, ""), r"\n(?=[^\n])")
+    pieces = F.flatten(F.transform(pieces, lambda p: F.split(p, rf"(?s)(?<=\G.{{{LONGEST_PIECE}}})")))
+    return F.when(F.length(phrase) > LONG_PHRASE, F.filter(pieces, lambda p: p != "")).otherwise(F.array(phrase))
+
+
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text as a struct of digests; a null text is an empty one.
 
     ``phrases``, ``paragraphs`` and ``sections`` hold SHA-256 digests in the order of the text. A
-    paragraph is a line, its digest is that of its phrases' digests, and so on up to ``root``. No
+    paragraph is a line, its digest is that of its phrases' digests, and so on up to ``root``. Long
+    phrases are cut into pieces, which count as phrases. No
     character is left out, so roots are equal exactly if texts are. Sections end at paragraphs
     chosen by their own digest: text put in or taken out moves no later section's borders, so all
     sections but the edited ones keep their digests.
     """
     lines = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
-    phrases = F.transform(lines, lambda p: F.transform(F.split(p, PHRASE_END), lambda s: F.sha2(s.cast("binary"), 256)))
+    phrases = F.transform(lines, lambda p: F.flatten(F.transform(F.split(p, PHRASE_END), _pieces)))
+    phrases = F.transform(phrases, lambda p: F.transform(p, lambda s: F.sha2(s.cast("binary"), 256)))
 
     def upper(levels: Column) -> Column:
         paragraphs = F.transform(levels, lambda p: F.sha2(F.array_join(p, "").cast("binary"), 256))

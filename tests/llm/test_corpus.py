@@ -77,6 +77,20 @@ def test_merkle_roots_and_edits(spark):
     assert not spaces.same and (same.same, same.near) == (True, 1.0)
 
 
+def test_merkle_leaves_in_text_without_marks(spark):
+    rng = np.random.default_rng(8)
+    spaced, blob = made_up(rng, "abcdefghij", 1200), made_up(rng, "abcdefghij0123", 1200).replace(" ", "")
+    unspaced = "".join(chr(0x4E00 + int(i)) for i in rng.integers(0, 800, 4000))
+    rows = [(t, t[: len(t) // 2] + t[: len(t) // 2][::-1]) for t in (spaced, blob, unspaced)]
+    # text put in near the start moves no later piece where words choose the places
+    rows += [(t, t[:50] + "new" + t[50:]) for t in (spaced, unspaced)]
+    rows += [(t, t + "\n") for t in (spaced, unspaced, "x " * 3000)]
+    a, b = (fingerprints.merkle_tree(F.col(c)) for c in "ab")
+    x = rows_frame(spark, rows, "a string, b string").select(a.alias("a"), b.alias("b"))
+    got = x.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), (F.col("a.root") == F.col("b.root")).alias("same")).collect()
+    assert all(0.4 < r.near < 0.6 for r in got[:3]) and all(r.near > 0.9 for r in got[3:5]) and not any(r.same for r in got)
+
+
 def test_warc_round_trip(spark, scratch):
     rows = [(1, "http://a/é", "x" * 5000), (2, None, "x" * 5000), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\n\r\nWARC/1.1\r\n"),
             (5, "u\r\nv", "é" * 150_000 + "\r\n"), (6, "u", "\r\n\r\n"), (7, "u", "b" * 200_000), (7, "u", "b" * 200_000), (8, "u", "x" * 999), (9, "u", "x" * 999)]
