@@ -34,6 +34,14 @@ def page_address(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/*$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, s: F.when(s == "..", up(done)).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+    return F.when(path.contains("/."), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Redirects and canonical links that pages declare: ``source`` and ``target`` as full URLs."""
     text = F.col(html)
@@ -43,9 +51,13 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     )
     x = pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("source is not null and target <> ''")
     site = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-    target = target.when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
-    return x.select("source", target.alias("target")).where("instr(target, '://') > 0")
+    target, page = F.col("target"), path_of(F.col("source"))
+    path, rest = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)", i) for i in (1, 2))
+    folder = F.concat(F.regexp_extract(page, r"(?s)^(.*)/", 1), F.lit("/"))
+    path = F.when(path == "", page).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    full = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+    full = full.when(target.startswith("#"), F.col("source")).otherwise(F.concat(site, _without_dots(path), rest))
+    return x.where(site != "").select("source", full.alias("target")).where(host_of(F.col("target")) != "")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,6 +91,7 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame | None = None, ke
     named = pages.select(F.col(key).alias("_key"), F.coalesce(url, F.lit("")).alias("url"))
     urls = named.select("url")
     if links is not None:
+        links = links.where((host_of(F.col("source")) != "") & (host_of(F.col("target")) != ""))
         links = stage(links.distinct(), "links")
         urls = urls.union(links.select("target"))
     address = page_address(F.col("url"))

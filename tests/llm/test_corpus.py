@@ -116,6 +116,22 @@ def test_url_decisions_follow_redirects(spark):
     assert urls.judge(frame.limit(0), rules).count() == 0
 
 
+def test_relative_links_and_pages_without_host(spark):
+    link = '<link rel="canonical" href="{}">'
+    wanted = {"page2.html": "http://a.org/x/page2.html", "../z/./q?r=http://b.org/": "http://a.org/z/q?r=http://b.org/", "?p=2": "http://a.org/x/y?p=2",
+              "/top": "http://a.org/top", "../../..": "http://a.org/", "//b.org/c": "http://b.org/c", "https://b.org/d": "https://b.org/d", "mailto:me": None}
+    pages = [(i, "http://a.org/x/y?k=1", link.format(t)) for i, t in enumerate(wanted)]
+    got = {r.target for r in urls.declared_links(rows_frame(spark, pages, "page_id long, url string, html string")).collect()}
+    assert got == set(wanted.values()) - {None}
+    # pages without a host share no verdict
+    pages = [(1, "one", link.format("http://bad.org/")), (2, "two", link.format("http://fine.org/")), (3, "http://fine.org/", ""), (4, "http://c.org/d/e", link.format("f")), (5, "http://c.org/d/f", link.format("http://bad.org/"))]
+    frame = rows_frame(spark, pages, "page_id long, url string, html string")
+    rules = rows_frame(spark, [("bad.org", "/", "block")], "rule_host string, rule_path string, verdict string")
+    links = rows_frame(spark, [("one", "http://bad.org/"), ("two", "http://fine.org/")], "source string, target string")
+    got = {r.page_id: r.verdict for r in urls.judge(frame, rules, urls.declared_links(frame).union(links)).collect()}
+    assert got == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block"}
+
+
 def test_components_of_chains_and_stars(spark):
     rng = np.random.default_rng(3)
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 200 + i) for i in range(300)] + [(int(a), int(b)) for a, b in rng.integers(1000, 1200, (80, 2))] + [(5, 5), (None, 3)]
