@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, lattice, mixing, phrases, quality, sharding, simhash, urls, warc
+from fleetlens.llm import alignment, language, lattice, minhash, mixing, phrases, quality, ranking, sharding, simhash, urls, warc
 from fleetlens.session import run_dir
 from fleetlens.sources.literals import rows_frame
 from fleetlens.sources.tables import read_table
@@ -114,3 +114,18 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"),
         "intact",
     )
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of a byte-level and a SentencePiece vocabulary in all documents."""
+    return alignment.align(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that have 85% of their five-word shingles in common."""
+    return minhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Find the 50 documents that fit each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -85,7 +85,7 @@ def _gather(v: np.ndarray, edges: list[int], chosen: tuple[int, ...]) -> np.ndar
     return out
 
 
-def _stars(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def star_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For rows 0 to n - 1 with links a-b, the smallest row of each one's component."""
     root = np.arange(n)
     while len(a):
@@ -146,7 +146,7 @@ def index_links(rank: np.ndarray, shared: int, distance: int) -> np.ndarray:
         left = np.concatenate([left, first[same][run]])
         right = np.concatenate([right, first[same][run] + number])
         if len(left):
-            stars = _stars(len(rank), np.concatenate([left, np.arange(len(rank))]), np.concatenate([right, root]))
+            stars = star_roots(len(rank), np.concatenate([left, np.arange(len(rank))]), np.concatenate([right, root]))
             root = stars
         deeper = ~whole & (least <= distance)
         a, b = a[deeper], b[deeper]

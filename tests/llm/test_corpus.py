@@ -164,13 +164,13 @@ def test_near_fingerprints_match_all_pairs(spark, blocks):
     # one crowded group: all values of eleven bits
     v = np.unique(np.concatenate([*near, base[0] ^ np.arange(2048, dtype=np.uint64)]))
     a, b = np.nonzero(np.bitwise_count(v[:, None] ^ v[None]) <= 3)
-    want = groups(dict(enumerate(simhash._stars(len(v), a, b).tolist())))
+    want = groups(dict(enumerate(simhash.star_roots(len(v), a, b).tolist())))
     frame = spark.createDataFrame([(int(x),) for x in v.view(np.int64)], "fingerprint long")
     links = simhash.near_links(frame, 3, blocks).toPandas()
     at = {int(x): i for i, x in enumerate(v.view(np.int64))}
     u, w = (np.array([at[x] for x in links[c]], dtype=int) for c in "uv")
     assert (np.bitwise_count(v[u] ^ v[w]) <= 64).all()
-    assert groups(dict(enumerate(simhash._stars(len(v), u, w).tolist()))) == want
+    assert groups(dict(enumerate(simhash.star_roots(len(v), u, w).tolist()))) == want
 
 
 def test_phrases_and_near_terms(spark):
