@@ -30,7 +30,7 @@ CHUNK_BYTES = 1 << 20
 # id pairs whose counts are sent to every task; those of all others are joined
 FREQUENT = 1 << 20
 # different pairs that a task holds before it hands their counts over
-HELD = 1 << 21
+HELD = 1 << 19
 NAMES = ["row", "_key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"]
 _loaded: dict[tuple[str, str], tuple] = {}
 
@@ -293,7 +293,7 @@ def count_pairs(encoded: DataFrame, paths: tuple[str, str]) -> DataFrame:
         yield give()
 
     rows = encoded.select("words", "a", "b", "a_counts", "b_counts", "word").mapInArrow(run, "pair long, n long")
-    return stage(rows.groupBy("pair").agg(F.sum("n").alias("n")), "pairs", rows=16)
+    return stage(rows.groupBy("pair").agg(F.sum("n").alias("n")), "pairs", rows=4)
 
 
 def align(documents: DataFrame, first: str | None = None, second: str | None = None, key: str = "doc_id", text: str = "text",
@@ -360,7 +360,7 @@ def align(documents: DataFrame, first: str | None = None, second: str | None = N
     key_type = to_arrow_type(documents.schema[key].dataType)
     kind = documents.schema[key].dataType.simpleString()
     longs = ", ".join(f"{c} long" for c in NAMES[2:8])
-    rows = stage(encoded.mapInArrow(run, f"row long, _key {kind}, {longs}, groups_sha256 string, rare array<long>"), "alignment", rows=16)
+    rows = stage(encoded.mapInArrow(run, f"row long, _key {kind}, {longs}, groups_sha256 string, rare array<long>"), "alignment", rows=4)
     others = pairs.where(F.col("n") < least)
     flagged = others.withColumn("id", F.col("pair") % ids).join(top, "id").select("pair", "n", (F.col("n") == F.col("top")).cast("long").alias("is_top"))
     more = rows.select("row", F.explode("rare").alias("pair")).join(flagged, "pair").groupBy("row")
