@@ -26,6 +26,8 @@ ELEMENTS = 1 << 16
 BLOCK_SETS, BLOCK_BYTES = 2048, 16 << 20
 # candidates that hang together are compared as one group up to this many, and bucket by bucket beyond
 GROUP_SETS = 1 << 15
+# size of the filter for rows that take part in a comparison: 8 MB
+FILTER_BITS = 1 << 26
 # elements and rows of a group that are worked on at once
 COLUMNS, COMPARED = 2048, 256
 
@@ -157,6 +159,19 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def likely_rows(frame: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out most rows of ``frame`` whose ``row`` is not in ``rows``, so that a join moves few others.
+
+    The rows wanted set bits in a map of ``FILTER_BITS`` bits, which goes to every task and never grows.
+    """
+    slot = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
+    place, byte = F.bitmap_bit_position(slot), F.floor(F.bitmap_bit_position(slot) / 8).cast("int")
+    maps = rows.groupBy(F.bitmap_bucket_number(slot).alias("_slots")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    x = frame.join(F.broadcast(maps), F.bitmap_bucket_number(slot) == F.col("_slots"))
+    held = F.conv(F.hex(F.substring("_bits", byte + 1, F.lit(1))), 16, 10).cast("int")
+    return x.where(held.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0).drop("_slots", "_bits")
+
+
 def candidate_groups(filed: DataFrame) -> DataFrame:
     """Return ``row`` and ``group``: all rows that share a bucket are in a group together.
 
@@ -213,8 +228,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     distinct = x.where("digest is not null").groupBy("digest").agg(node.alias("node"), F.first("bands").alias("bands"))
     distinct = stage(distinct.withColumn("row", F.col("node.row")), "sets")
     groups = stage(candidate_groups(distinct.select("row", F.explode("bands").alias("bucket"))), "groups")
-    chosen = distinct.select("row", "node").join(groups.select("row").distinct(), "row")
-    parts = connected_components(near_links(x.select("row", "n", "shingles").join(chosen, "row"), groups, percent))
+    chosen = stage(distinct.select("row", "node").join(groups.select("row").distinct(), "row"), "compared")
+    compared = likely_rows(x.select("row", "n", "shingles"), chosen).join(chosen, "row")
+    parts = connected_components(near_links(compared, groups, percent))
     named = distinct.join(parts, "node", "left").select("digest", F.coalesce("component", "node")["key"].alias("component_id"), F.lit(True).alias("known"))
     out = x.select("_key", "n", "digest").join(named, "digest", "left")
     part = F.when(F.col("known"), F.col("component_id")).otherwise(F.col("_key"))
