@@ -309,3 +309,36 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch):
     kept = {r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs_frame(spark), scratch).collect()}
     assert kept == {i for i, t in enumerate(TEXTS) if t != "one two three four"}
     assert corpus_pipeline.drop_near_copies(spark, docs_frame(spark), scratch).where("text = 'one two three four'").count() == 1
+
+
+def test_pipeline_keeps_rows_without_an_id_and_texts_that_share_one(spark, scratch):
+    rows_frame(spark, [(1, "nine out of ten owls agree")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    own = [" ".join(f"{w}{i}" for w in ("river", "stone", "cloud", "meadow", "lantern", "harbour")) for i in range(40)]
+    rows = [(None if i % 4 == 0 else i // 2, t, "en", f"s{i % 2}", len(t)) for i, t in enumerate(own)]
+    leaked = (1, "she said nine out of ten owls agree with it", "en", "s0", 43)
+    docs = rows_frame(spark, [*rows, leaked, rows[0], (3, own[0], "en", "s0", len(own[0]))], DOCS)
+    # the first text occurs three times; the copy that has an id stays
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([*rows[1:], leaked, (3, own[0], "en", "s0", len(own[0]))])
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, docs.collect())) - Counter([leaked])
+
+
+def test_pipeline_mix_puts_out_the_words_it_counted(spark, scratch):
+    texts = ["\n".join(f"t{i} w{j}" for j in range(i % 9)) for i in range(60)]
+    rows = [(None if i % 5 == 0 else i // 2, t, "en", "abc"[i % 7 // 3], len(t)) for i, t in enumerate(texts)]
+    docs = rows_frame(spark, [*rows, rows[7], rows[7]], DOCS)
+    named = corpus_pipeline.named_rows(docs).select(F.col("row").alias("doc_id"), "source", F.size(F.split("text", r"\s+")).alias("size"), "text")
+    named = named.withColumn("size", F.when(F.col("text") == "", 0).otherwise(F.col("size")))
+    want = Counter()
+    for r in mixing.mix(named).collect():
+        want[r.doc_id.id, r.doc_id.content] += r.taken
+    got = Counter()
+    names = {r.text: (r.doc_id.id, r.doc_id.content) for r in named.collect()}
+    first = {t.split()[0]: names[t] for t in texts if t}
+    for r in corpus_pipeline.mix_sources(spark, docs, scratch).collect():
+        words = r.text.split()
+        got[first[next(w for w in words if w[0] == "t")] if any(w[0] == "t" for w in words) else None] += len(words)
+        assert r.n_chars == len(r.text)
+    assert got.total() == want.total() and got[None] < 8
+    assert all(abs(got[k] - n) < 8 for k, n in want.items() if n)
