@@ -27,25 +27,29 @@ def fanout(targets: DataFrame, data: DataFrame, query: Callable[[DataFrame], Dat
 
 
 def fanout_status(targets: DataFrame, results: DataFrame, skip_reason: Column | None = None,
-                  key: str = "server_id", target: str = "target") -> DataFrame:
-    """Each target's outcome: ``skipped`` with a reason, ``empty`` without rows, else ``ok``.
+                  key: str = "server_id", target: str = "target", errors: DataFrame | None = None) -> DataFrame:
+    """Each target's outcome: ``skipped`` with a reason, ``failed`` with an error, ``empty`` without rows, else ``ok``.
 
     ``results`` is the fan-out result keyed by ``target``; its rows are counted per target, and a
-    target's outcome never depends on another's.
+    target's outcome never depends on another's. ``errors`` has ``target`` and ``error`` of those that failed.
     """
     counts = results.groupBy(F.col(target).alias("__t")).agg(F.count(F.lit(1)).alias("__n"))
     t = targets.select(F.col(key).alias(target), (skip_reason if skip_reason is not None else F.lit(None).cast("string")).alias("__skip"))
     j = t.join(counts, t[target] == counts["__t"], "left")
+    if errors is None:
+        j = j.withColumn("__error", F.lit(None).cast("string"))
+    else:
+        j = j.join(errors.select(F.col(target).alias("__f"), F.col("error").alias("__error")), F.col(target) == F.col("__f"), "left")
     n = F.coalesce(F.col("__n"), F.lit(0))
-    status = F.when(F.col("__skip").isNotNull(), "skipped").when(n == 0, "empty").otherwise("ok")
+    status = F.when(F.col("__skip").isNotNull(), "skipped").when(F.col("__error").isNotNull(), "failed").when(n == 0, "empty").otherwise("ok")
     return j.select(
         target, status.alias("status"),
         F.when(F.col("__skip").isNotNull(), F.lit(0)).otherwise(n).cast("bigint").alias("rows"),
-        F.col("__skip").alias("error"),
+        F.coalesce("__skip", "__error").alias("error"),
     )
 
 
-def isolated_results(targets: DataFrame, rows: DataFrame, value: Column, integer: str = r"^ *[+-]?[0-9]{1,9} *$",
+def isolated_results(targets: DataFrame, rows: DataFrame, value: Column, integer: str = r"^ *[+-]?[0-9]{1,9} *\z",
                      key: str = "server_id") -> DataFrame:
     """Count and greatest integer of each target's values; a value that is no integer fails its target.
 

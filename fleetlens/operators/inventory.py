@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.versions import skip_reason, version_number, version_parts
+from fleetlens.session import shared_dir
 from fleetlens.sources.literals import rows_frame
 
 
@@ -75,34 +76,46 @@ def find_instances(wide: DataFrame, where: Mapping[str, str] | Column | str | No
     return wide.where(cond)
 
 
+def climb(nodes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat ``step`` until no group has a ``jump`` left, and return what the groups then hold.
+
+    ``nodes`` has ``id`` and ``jump``, a group above it, first its parent. A step takes over what the
+    group at ``jump`` holds and then jumps as far again, so a tree of any depth takes about
+    log2(depth) steps of one row per group. Every step is checkpointed to the shared folder. A
+    group that still jumps after log2(groups) steps is on a cycle or below one, which is an error.
+    """
+    shared_dir(nodes.sparkSession)
+    steps = 0
+    while True:
+        nodes = nodes.checkpoint()
+        size, open_, last = nodes.agg(F.count(F.lit(1)), F.count("jump"), F.min("jump")).first()
+        if not open_:
+            return nodes
+        if 1 << steps > size:
+            raise ValueError(f"the group tree has a cycle through group {last}")
+        nodes, steps = step(nodes), steps + 1
+
+
 def group_paths(groups: DataFrame) -> DataFrame:
     """Path of every group: the names of it and its ancestors below the root, outermost first.
 
-    Climbing stops at a group without parent (the root, never named) or at a parent missing from
-    the table. Recursion runs over groups, not servers. No path is longer than the table, so
-    only a cycle exceeds the recursion limit.
+    A path stops below a group without parent (the root, never named) or at a parent missing from
+    the table.
     """
-    spark = groups.sparkSession
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk(start_id, cur_id, path, depth, top_group) MAX RECURSION LEVEL {levels} AS (
-          SELECT server_group_id, parent_id, name, 1, name FROM {g} WHERE parent_id IS NOT NULL
-          UNION ALL
-          SELECT w.start_id, p.parent_id, p.name || '/' || w.path, w.depth + 1, p.name
-          FROM walk w JOIN {g} p ON p.server_group_id = w.cur_id
-          WHERE p.parent_id IS NOT NULL
-        )
-        SELECT start_id AS server_group_id, max_by(struct(path, depth, top_group), depth) AS w
-        FROM walk GROUP BY start_id
-        """,
-        g=groups.select("server_group_id", "name", "parent_id"), levels=groups.count() + 2,
-    )
-    named = walk.select("server_group_id", "w.path", F.col("w.depth").cast("int").alias("depth"), "w.top_group")
-    roots = groups.where(F.col("parent_id").isNull()).select(
-        "server_group_id", F.lit(None).cast("string").alias("path"), F.lit(0).alias("depth"),
-        F.lit(None).cast("string").alias("top_group"),
-    )
-    return named.unionByName(roots)
+    named = groups.where(F.col("parent_id").isNotNull())
+    known = named.select(F.col("server_group_id").alias("above"))
+    x = named.join(known, F.col("parent_id") == F.col("above"), "left").select(
+        F.col("server_group_id").alias("id"), F.col("above").alias("jump"), F.col("name").alias("path"), F.lit(1).alias("depth"), F.col("name").alias("top_group"))
+
+    def step(x: DataFrame) -> DataFrame:
+        up = x.select(F.col("id").alias("above"), *[F.col(c).alias(f"up_{c}") for c in ("jump", "path", "depth", "top_group")])
+        return x.join(up, F.col("jump") == F.col("above"), "left").select(
+            "id", F.col("up_jump").alias("jump"), F.concat_ws("/", "up_path", "path").alias("path"),
+            (F.col("depth") + F.coalesce("up_depth", F.lit(0))).alias("depth"), F.coalesce("up_top_group", "top_group").alias("top_group"))
+
+    none = F.lit(None).cast("string")
+    roots = groups.where(F.col("parent_id").isNull()).select("server_group_id", none.alias("path"), F.lit(0).alias("depth"), none.alias("top_group"))
+    return climb(x, step).select(F.col("id").alias("server_group_id"), "path", "depth", "top_group").unionByName(roots)
 
 
 def hierarchy_paths(servers: DataFrame, groups: DataFrame) -> DataFrame:
@@ -114,42 +127,25 @@ def hierarchy_paths(servers: DataFrame, groups: DataFrame) -> DataFrame:
     return j.select("server_id", path.alias("path"), "depth", "top_group", "product_version")
 
 
-def group_ancestors(groups: DataFrame) -> DataFrame:
-    """Pairs (group, ancestor-or-self) over the group tree."""
-    spark = groups.sparkSession
-    return spark.sql(
-        """
-        WITH RECURSIVE up(server_group_id, ancestor_id) MAX RECURSION LEVEL {levels} AS (
-          SELECT server_group_id, server_group_id FROM {g}
-          UNION ALL
-          SELECT u.server_group_id, p.parent_id FROM up u JOIN {g} p ON p.server_group_id = u.ancestor_id
-          WHERE p.parent_id IS NOT NULL
-        )
-        SELECT server_group_id, ancestor_id FROM up
-        """,
-        g=groups.select("server_group_id", "parent_id"), levels=groups.count() + 2,
-    )
-
-
 def group_server_counts(servers: DataFrame, groups: DataFrame) -> DataFrame:
     """Servers per group, directly and in the whole subtree below it.
 
-    Servers are counted per group first, so the walk over the tree joins one row per group.
+    Each group first holds its own servers. A step adds what the groups hold that jump to it: after
+    ``k`` steps it has the servers of all groups less than ``2 ** k`` levels below, each once.
     """
-    direct = servers.groupBy(F.col("server_group_id").alias("__gid")).agg(F.count(F.lit(1)).alias("n"))
-    anc = group_ancestors(groups)
-    sub = anc.join(direct, anc["server_group_id"] == direct["__gid"]).groupBy(
-        F.col("ancestor_id").alias("__aid")
-    ).agg(F.sum("n").alias("subtree"))
-    g = groups.select("server_group_id")
-    out = g.join(direct, g["server_group_id"] == direct["__gid"], "left").join(
-        sub, g["server_group_id"] == sub["__aid"], "left"
-    )
-    return out.select(
-        "server_group_id",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("direct_servers"),
-        F.coalesce(F.col("subtree"), F.lit(0)).cast("bigint").alias("subtree_servers"),
-    )
+    direct = servers.groupBy(F.col("server_group_id").alias("own")).agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    known = groups.select(F.col("server_group_id").alias("above"))
+    x = groups.join(known, F.col("parent_id") == F.col("above"), "left").join(direct, F.col("server_group_id") == F.col("own"), "left").select(
+        F.col("server_group_id").alias("id"), F.col("above").alias("jump"), n.alias("direct"), n.alias("held"))
+
+    def step(x: DataFrame) -> DataFrame:
+        below = x.where(F.col("jump").isNotNull()).groupBy(F.col("jump").alias("to")).agg(F.sum("held").alias("more"))
+        up = x.select(F.col("id").alias("above"), F.col("jump").alias("next"))
+        return x.join(below, F.col("id") == F.col("to"), "left").join(up, F.col("jump") == F.col("above"), "left").select(
+            "id", F.col("next").alias("jump"), "direct", (F.col("held") + F.coalesce("more", F.lit(0))).alias("held"))
+
+    return climb(x, step).select(F.col("id").alias("server_group_id"), F.col("direct").alias("direct_servers"), F.col("held").alias("subtree_servers"))
 
 
 def with_version(servers: DataFrame, text: str = "product_version") -> DataFrame:

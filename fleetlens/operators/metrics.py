@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,8 +220,8 @@ def merge_definitions(*sets: Iterable[Metric]) -> list[Metric]:
 def collect_metrics(spark: SparkSession, *definition_sets: Iterable[Metric], check: bool = True) -> DataFrame:
     """Evaluate every definition into one batch of items.
 
-    A definition whose source fails to resolve becomes one error row keyed by its template; the
-    others still run. With ``check`` each definition is run once and its items are written to the
+    A definition whose source fails, with whatever error its code raises, becomes one error row
+    keyed by its template; the others still run. With ``check`` each definition is run once and its items are written to the
     shared folder, so one that fails on any row, or has no rows, also becomes an error row.
     """
     parts = []
@@ -237,7 +236,7 @@ def collect_metrics(spark: SparkSession, *definition_sets: Iterable[Metric], che
                 if items.isEmpty():
                     raise ValueError("source returned no rows")
             parts.append(items)
-        except (AnalysisException, PySparkException, ValueError) as exc:
+        except Exception as exc:  # a source may be anyone's code
             msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             parts.append(rows_frame(spark, [(None, m.key, None, msg)], ITEM_SCHEMA))
     out = parts[0]

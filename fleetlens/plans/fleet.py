@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from fleetlens.functions.versions import skip_reason, version_parts
 from fleetlens.operators import capacity as C
 from fleetlens.operators import fleet as FL
 from fleetlens.operators import sessions as S
+from fleetlens.operators.isolation import Check, isolated_fanout, run_checks
 from fleetlens.operators.logs import distinct_lines
 from fleetlens.plans.inventory import _PROPS_CTE, _VERSION_CTE, target_selection
 from fleetlens.sources.tables import Tables
@@ -33,9 +36,58 @@ def query_fanout_status(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of the database-files query on every registered server, gated to 10.50 through 13."""
     t = Tables(spark, root)
     servers = t.fleet_servers.withColumn("__skip", skip_reason(version_parts(F.col("product_version")), "10.50", "13"))
-    passing = servers.where(F.col("__skip").isNull())
-    results = FL.fanout(passing, t.db_files, database_files)
-    return FL.fanout_status(servers, results, F.col("__skip"))
+    results, errors = isolated_fanout(servers.where(F.col("__skip").isNull()), t.db_files, database_files)
+    return FL.fanout_status(servers, results, F.col("__skip"), errors=errors)
+
+
+def fullest_volume(volumes: Iterator[dict]) -> int | None:
+    """The greatest percentage of its bytes that any volume has in use, rounded down."""
+    return max((100 * (v["total_bytes"] - v["free_bytes"]) // v["total_bytes"] for v in volumes), default=None)
+
+
+def major_version(servers: Iterator[dict]) -> int:
+    """The first number of the product version."""
+    text = next(servers)["product_version"].strip(" ").partition(".")[0]
+    if not re.fullmatch("[0-9]{1,9}", text):
+        raise ValueError(f"no version number: {text!r}")
+    return int(text)
+
+
+def log_pages(files: Iterator[dict]) -> int | None:
+    """Pages of all log files, if the use of every file is known."""
+    pages = None
+    for f in files:
+        if f["used_pages"] is None:
+            raise LookupError("a database could not be read")
+        if f["type_code"] == 1:
+            pages = (pages or 0) + f["size_pages"]
+    return pages
+
+
+def fleet_user_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Three checks written as plain Python, run on every server; an error fails one check on one server."""
+    t = Tables(spark, root)
+    files = C.distinct_files(t.db_files).select("server_id", "type_code", "size_pages", "used_pages")
+    checks = [
+        Check("fullest_volume", t.volumes.where("drive_type = 3").select("server_id", "total_bytes", "free_bytes"), fullest_volume),
+        Check("major_version", t.fleet_servers.select("server_id", "product_version"), major_version),
+        Check("log_pages", files, log_pages),
+    ]
+    return run_checks(t.fleet_servers, checks)
+
+
+# what the checks return, without their error texts
+FLEET_USER_CHECKS_SQL = """
+WITH v AS (SELECT server_id, max(CASE WHEN total_bytes > 0 THEN 100 * (total_bytes::HUGEINT - free_bytes) // total_bytes END) AS value,
+                  bool_or(total_bytes = 0 OR free_bytes IS NULL) AS bad FROM volumes WHERE drive_type = 3 GROUP BY 1),
+f AS (SELECT server_id, sum(size_pages) FILTER (WHERE type_code = 1) AS value, bool_or(used_pages IS NULL) AS bad
+      FROM (SELECT DISTINCT ON (server_id, database_name, file_id) * FROM db_files) GROUP BY 1),
+s AS (SELECT server_id, split_part(trim(product_version), '.', 1) AS major FROM fleet_servers),
+c AS (SELECT s.server_id, 'fullest_volume' AS check_name, coalesce(v.bad, false) AS bad, v.value FROM s LEFT JOIN v USING (server_id)
+      UNION ALL SELECT s.server_id, 'log_pages', coalesce(f.bad, false), f.value FROM s LEFT JOIN f USING (server_id)
+      UNION ALL SELECT server_id, 'major_version', NOT coalesce(regexp_full_match(major, '[0-9]{1,9}'), false), TRY_CAST(major AS BIGINT) FROM s)
+SELECT server_id, check_name, CASE WHEN bad THEN 'failed' ELSE 'ok' END AS status, CAST(CASE WHEN NOT bad THEN value END AS BIGINT) AS value FROM c
+"""
 
 
 def policy_checks(spark: SparkSession, root: str) -> DataFrame:

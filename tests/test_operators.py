@@ -115,9 +115,11 @@ def test_group_paths_and_counts(spark):
 
 
 def test_group_cycle_is_an_error(spark):
-    groups = spark.createDataFrame([(1, "a", 2), (2, "b", 1)], "server_group_id int, name string, parent_id int")
-    with pytest.raises(Exception):
-        I.group_paths(groups).collect()
+    groups = spark.createDataFrame([(1, "a", 2), (2, "b", 1), (3, "c", 1), (4, "d", None)], "server_group_id int, name string, parent_id int")
+    servers = spark.createDataFrame([(1, "s", 3, "13")], "server_id bigint, name string, server_group_id int, product_version string")
+    for job in (lambda: I.group_paths(groups), lambda: I.group_server_counts(servers, groups)):
+        with pytest.raises(ValueError, match="cycle through group [12]"):
+            job()
 
 
 def test_pivot_keeps_servers_without_properties_and_takes_greatest(spark):
@@ -314,10 +316,17 @@ def test_metric_that_fails_while_it_runs_leaves_the_others(spark):
     assert [(r.key, r.error is None) for r in sorted(items, key=lambda r: r.key)] == [("a[n]", True), ("b[?]", False), ("c[?]", False)]
 
 
-def test_group_tree_of_over_a_hundred_levels(spark):
-    groups = spark.range(150).select(F.col("id").cast("int").alias("server_group_id"), F.col("id").cast("string").alias("name"),
-                                     F.when(F.col("id") > 0, F.col("id") - 1).cast("int").alias("parent_id"))
-    assert I.group_paths(groups).agg(F.max("depth")).first()[0] == 149
+@pytest.mark.parametrize(("size", "parent", "depth"), [(2000, "id - 1", 1999), (120_000, "(id - 1) div 2", 16)])
+def test_deep_and_large_group_trees(spark, size, parent, depth):
+    groups = spark.range(size).select(F.col("id").cast("int").alias("server_group_id"), F.col("id").cast("string").alias("name"),
+                                      F.when(F.col("id") > 0, F.expr(parent)).cast("int").alias("parent_id"))
+    assert I.group_paths(groups).agg(F.max("depth")).first()[0] == depth
+    servers = groups.select(F.col("server_group_id").cast("bigint").alias("server_id"), "server_group_id")
+    got = {r.server_group_id: r.subtree_servers for r in I.group_server_counts(servers, groups).collect()}
+    want = [1] * size
+    for i in range(size - 1, 0, -1):
+        want[i - 1 if depth > 16 else (i - 1) // 2] += want[i]
+    assert got == dict(enumerate(want))
 
 
 def test_permissions_through_nested_roles_that_form_a_cycle(spark):
