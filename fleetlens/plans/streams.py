@@ -53,11 +53,10 @@ def metric_stream(spark: SparkSession, root: str, max_files: int | None = None)
 
 
 def metric_snapshot(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Sessions per snapshot compared with the previous snapshot through a stored snapshot table."""
+    """Sessions per snapshot compared with the previous snapshot, which is kept as streaming state."""
     base, ck = _dirs(spark, "metric_snapshot")
     out = os.path.join(base, "delta")
-    J.snapshot_delta_stream(read_stream(spark, root, "session_snapshots", max_files), os.path.join(base, "store"),
-                            out, ck).awaitTermination()
+    J.snapshot_delta_stream(read_stream(spark, root, "session_snapshots", max_files), out, ck).awaitTermination()
     return BatchLog(out, J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
 
 

@@ -9,27 +9,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import _parse_datatype_string
 
 from fleetlens.functions.text import host_of
 from fleetlens.operators import fleet as FL
 from fleetlens.operators import logs as LG
 from fleetlens.operators import metrics as M
 from fleetlens.operators import sessions as S
-from fleetlens.session import shared_dir
+from fleetlens.session import shared_dir, ship_package
 from fleetlens.streaming.runner import prefer_rocksdb, start
 from fleetlens.streaming.sinks import BatchLog
+from fleetlens.streaming.snapshots import DELTA_SCHEMA, SnapshotDeltas
 
 ERRORS_SCHEMA = "target bigint, messages bigint, errors bigint, error_text string"
 ACKS_SCHEMA = ("server_id bigint, success_lines bigint, failure_lines bigint, malformed_lines bigint, "
                "processed bigint, failed bigint, total bigint")
 ITEMS_SCHEMA = "server_id bigint, host string, ts timestamp_ntz, key string, value string"
-SNAPSHOT_SCHEMA = "server_id bigint, snapshot_ts timestamp_ntz, sessions bigint"
 # Measures of a session snapshot that metric definitions may refer to.
 SESSION_MEASURES = ("sessions", "blocked", "wait_ms")
-DELTA_SCHEMA = "server_id bigint, snapshot_ts timestamp_ntz, sessions bigint, previous_sessions bigint, delta bigint"
 
 
 def ingest_logs(stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -101,35 +101,19 @@ def session_items_stream(stream: DataFrame, servers: DataFrame, out: str, checkp
     return start(snapshot_counts(stream), checkpoint, every=every, output_mode="update", foreach_batch=handle)
 
 
-def snapshot_delta_stream(stream: DataFrame, store: str, out: str, checkpoint: str,
-                          every: str | None = None, compact_every: int = 50) -> StreamingQuery:
-    """Sessions per snapshot next to the previous snapshot's, through a stored snapshot table.
+def snapshot_delta_stream(stream: DataFrame, out: str, checkpoint: str, every: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Sessions per snapshot next to the previous snapshot's, with each server's snapshots kept as state.
 
-    Each batch first stores its updated counts, then reads only batches up to its own, so a
-    replayed batch sees exactly what it saw the first time. It writes the snapshots that changed
-    and the one after each. Every ``compact_every`` batches both tables are compacted to one row
-    per snapshot, so later batches read a base and a few batches.
+    A batch reads its own rows and the state of their snapshots, never the stored history, and writes
+    the snapshots that changed and the one after each. The state is part of the checkpoint, so a
+    replayed batch starts from what it saw the first time.
     """
     prefer_rocksdb(stream)
-    stored = BatchLog(store, SNAPSHOT_SCHEMA)
-    key = ["server_id", "snapshot_ts"]
-    write = _keyed_writer(BatchLog(out, DELTA_SCHEMA), key, compact_every)
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        stored.write(df.select("server_id", "snapshot_ts", "sessions"), batch_id)
-        snap = stored.latest(spark, key, upto=batch_id, with_batch=True)
-        snap = snap.join(snap.where(F.col("batch") == batch_id).select("server_id").distinct(), "server_id", "left_semi")
-        w = Window.partitionBy("server_id").orderBy("snapshot_ts")
-        prev, changed = F.lag("sessions").over(w), F.greatest("batch", F.lag("batch").over(w)) == batch_id
-        out = snap.select(*key, "sessions", prev.alias("previous_sessions"), (F.col("sessions") - prev).alias("delta"),
-                          changed.alias("changed"))
-        write(out.where("changed").drop("changed"), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            stored.compact(spark, key, batch_id)
-
-    return start(snapshot_counts(stream).select("server_id", "snapshot_ts", "sessions"), checkpoint, every=every,
-                 output_mode="update", foreach_batch=handle)
+    ship_package(stream.sparkSession)
+    write = _keyed_writer(BatchLog(out, DELTA_SCHEMA), ["server_id", "snapshot_ts"], compact_every)
+    rows = stream.select("server_id", "snapshot_ts", "session_id").groupBy("server_id")
+    deltas = rows.transformWithState(SnapshotDeltas(), _parse_datatype_string(DELTA_SCHEMA), "Update", "None")
+    return start(deltas, checkpoint, every=every, output_mode="update", foreach_batch=write)
 
 
 class BlockingStream:

@@ -52,23 +52,23 @@ class BatchLog:
         rows = self.read_all(spark, upto, ranges=ranges)
         return rows.join(keys.select(col).distinct(), col, "left_semi")
 
-    def _complete(self, spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-        """The path of one complete attempt for each id; an attempt without ``_SUCCESS`` is not one."""
+    def _attempt(self, spark: SparkSession, folder: str) -> str | None:
+        """One complete attempt in the folder of a batch; an attempt without ``_SUCCESS`` is not one."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        attempts = [a.getPath() for a in fs.listStatus(path(folder)) if a.isDirectory()]
+        return min((str(a) for a in attempts if fs.exists(path(a, "_SUCCESS"))), default=None)
+
+    def _complete(self, spark: SparkSession, root: str, prefix: str, above: int, upto: int | None) -> dict[int, str]:
+        """The path of one complete attempt for each batch after ``above``, up to ``upto``; no other folder is opened."""
         if not is_directory(spark, root):
             return {}
-        jvm = spark.sparkContext._jvm
-        top = jvm.org.apache.hadoop.fs.Path(root)
-        fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = {}
-        for b in fs.listStatus(top):
-            name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith(prefix)):
-                continue
-            attempts = [a.getPath() for a in fs.listStatus(b.getPath()) if a.isDirectory()]
-            done = sorted(str(a) for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")))
-            if done:
-                found[int(name[len(prefix):])] = done[0]
-        return dict(sorted(found.items()))
+        top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(top)
+        folders = {f.getPath().getName(): str(f.getPath()) for f in found if f.isDirectory()}
+        batches = {int(name[len(prefix):]): path for name, path in folders.items() if name.startswith(prefix)}
+        chosen = {b: self._attempt(spark, p) for b, p in sorted(batches.items()) if b > above and (upto is None or b <= upto)}
+        return {b: p for b, p in chosen.items() if p}
 
     @property
     def base_path(self) -> str:
@@ -86,9 +86,9 @@ class BatchLog:
         Only the folders that are needed are read.
         """
         cols = [f.split()[0] for f in self.schema.split(",")]
-        bases = {b: p for b, p in self._complete(spark, self.base_path, "upto=").items() if upto is None or b <= upto}
+        bases = self._complete(spark, self.base_path, "upto=", -1, upto)
         last = max(bases, default=-1)
-        later = [p for b, p in self._complete(spark, self.path, "batch=").items() if b > last and (upto is None or b <= upto)]
+        later = list(self._complete(spark, self.path, "batch=", last, upto).values())
         parts = []
         if bases:
             base = self._read(spark, self.base_path, "upto", [bases[last]])

@@ -117,13 +117,28 @@ def test_a_batch_writes_only_deltas_that_changed(spark, tmp_path):
     for session, hours in ((1, [1, 2, 3, 4]), (2, [2])):
         rows = [(7, datetime.datetime(2026, 1, 1, h), session, 0, "", None, 0, "", "", "") for h in hours]
         spark.createDataFrame(rows, SCHEMAS["session_snapshots"]).write.mode("append").parquet(src + "/session_snapshots.parquet")
-        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), str(tmp_path / "store"), out,
-                                str(tmp_path / "ck")).awaitTermination()
+        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out, str(tmp_path / "ck")).awaitTermination()
     log = BatchLog(out, J.DELTA_SCHEMA).read_all(spark)
     second = log.groupBy("batch").agg(F.sort_array(F.collect_list(F.hour("snapshot_ts"))).alias("h")).orderBy("batch").collect()
     assert [r.h for r in second if r.h] == [[1, 2, 3, 4], [2, 3]]
 
 
+def test_snapshot_deltas_in_any_arrival_order(spark, sf001, tmp_path):
+    """Rows come in four files, newer snapshots first, with a restart after each file and some rows twice."""
+    snaps = read_table(spark, sf001, "session_snapshots").where("server_id < 12")
+    w = Window.orderBy(F.desc("snapshot_ts"), "session_id")
+    ranked = snaps.withColumn("part", F.ntile(4).over(w)).persist()
+    src, out = str(tmp_path / "in"), str(tmp_path / "delta")
+    for part in range(1, 5):
+        new = ranked.where(F.col("part").isin(part, part - 1) & ((F.col("part") == part) | (F.col("session_id") % 3 == 0)))
+        new.drop("part").coalesce(1).write.mode("append").parquet(os.path.join(src, "session_snapshots.parquet"))
+        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out, str(tmp_path / "ck")).awaitTermination()
+    got = BatchLog(out, J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
+    _same(got, streams.metric_snapshot(spark, src))
+    counts = snaps.dropDuplicates(["server_id", "snapshot_ts", "session_id"]).groupBy("server_id", "snapshot_ts").count()
+    assert got.join(counts, ["server_id", "snapshot_ts"]).where("sessions = count").count() == counts.count() == got.count()
+
+
 def test_restart_resumes_without_loss_or_double_counting(spark, sf001, tmp_path):
     src = str(tmp_path / "in")
     lines = read_table(spark, sf001, "op_logs").repartition(4)
@@ -145,13 +160,12 @@ def test_blocking_and_snapshot_streams_resume_after_restart(spark, sf001, tmp_pa
     ranked = snaps.withColumn("__half", F.floor((F.row_number().over(w) - 1) * 2 / n)).persist()
     src = str(tmp_path / "in")
     path = os.path.join(src, "session_snapshots.parquet")
-    out = {k: str(tmp_path / k) for k in ("rank", "rows", "ck1", "store", "delta", "ck2")}
+    out = {k: str(tmp_path / k) for k in ("rank", "rows", "ck1", "delta", "ck2")}
     job = J.BlockingStream(out["rank"], out["rows"])
     for half in (0, 1):
         ranked.where(F.col("__half") == half).drop("__half").write.mode("append").parquet(path)
         job.start(read_stream(spark, src, "session_snapshots"), out["ck1"]).awaitTermination()
-        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out["store"], out["delta"],
-                                out["ck2"]).awaitTermination()
+        J.snapshot_delta_stream(read_stream(spark, src, "session_snapshots"), out["delta"], out["ck2"]).awaitTermination()
     _same(job.result(spark), fleet.block_leaders(spark, src))
     got = BatchLog(out["delta"], J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
     assert got.count() == snaps.select("server_id", "snapshot_ts").distinct().count()
@@ -171,10 +185,9 @@ def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
 
 def test_snapshot_deltas_with_frequent_compaction(spark, chunked, tmp_path):
     base = str(tmp_path)
-    J.snapshot_delta_stream(read_stream(spark, chunked, "session_snapshots", 1), base + "/store", base + "/delta",
-                            base + "/ck", compact_every=2).awaitTermination()
+    J.snapshot_delta_stream(read_stream(spark, chunked, "session_snapshots", 1), base + "/delta", base + "/ck", compact_every=2).awaitTermination()
     got = BatchLog(base + "/delta", J.DELTA_SCHEMA).latest(spark, ["server_id", "snapshot_ts"])
-    assert os.path.isdir(base + "/store_base")
+    assert os.path.isdir(base + "/delta_base")
     _same(got, streams.metric_snapshot(spark, chunked, max_files=1))
 
 
@@ -203,3 +216,14 @@ def test_log_ignores_an_attempt_that_was_not_finished(spark, tmp_path):
         spark.range(1).withColumnRenamed("id", "k").write.parquet(part)
         os.rename(part + "/_SUCCESS", str(tmp_path / f"done-{name}"))
     assert log.read_all(spark).count() == 3
+
+
+def test_batches_that_a_compaction_covers_are_not_opened(spark, tmp_path, monkeypatch):
+    log, opened = BatchLog(str(tmp_path / "log"), "k bigint"), []
+    for b in range(6):
+        log.write(spark.range(b, b + 1).withColumnRenamed("id", "k"), b)
+    log.compact(spark, ["k"], 3)
+    plain = BatchLog._attempt
+    monkeypatch.setattr(BatchLog, "_attempt", lambda self, spark, folder: opened.append(os.path.basename(folder)) or plain(self, spark, folder))
+    assert log.read_all(spark).count() == 6
+    assert opened == ["upto=3", "batch=4", "batch=5"]
