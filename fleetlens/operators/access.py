@@ -279,3 +279,32 @@ def replay_check(jobs: DataFrame, permissions: DataFrame, securables: DataFrame)
                .when(F.col("has_name").isNull(), "missing")
                .when(F.col("column_name").isNotNull() & F.col("has_column").isNull(), "missing column").otherwise("ok"))
     return j.select("job_id", *shown, outcome.alias("outcome")).distinct()
+
+
+USER_TYPES = ("SQL_USER", "WINDOWS_USER", "WINDOWS_GROUP")
+
+
+def copied_user_logins(jobs: DataFrame, principals: DataFrame) -> DataFrame:
+    """For each copy and each user of its source database, the login that will serve the user at the destination.
+
+    ``outcome`` is the first that applies: ``kept`` (the replaced database has a user of that name with
+    a login, which the copy restores), ``same sid``, ``same name`` (logins of the destination server),
+    ``missing`` (the source's login must be created) or ``orphaned``. Names match in any case; of
+    several logins the smallest name counts. The lookups are aggregated to one row per name or
+    security id before they are joined, so no copy multiplies.
+    """
+    named = with_logins(database_principals(principals).where(_ordinary(F.col("name"), F.col("is_fixed_role"))), principals)
+    users = named.where(F.col("type_desc").isin(*USER_TYPES)).select(
+        F.col("server_id").alias("source_server_id"), F.col("database_name").alias("source_database"), "principal_id",
+        F.col("name").alias("principal_name"), "sid", F.col("login_name").alias("own"), F.lower("name").alias("user_key"), F.lower("login_name").alias("login_key"))
+    kept = named.where(F.col("login_name").isNotNull()).groupBy(
+        F.col("server_id").alias("dest_server_id"), F.col("database_name").alias("dest_database"), F.lower("name").alias("user_key")).agg(F.min("login_name").alias("kept"))
+    logins = principals.where(F.col("database_name").isNull())
+    by_sid = login_names(principals).select(F.col("__ls").alias("dest_server_id"), F.col("__sid").alias("sid"), F.col("login_name").alias("by_sid"))
+    by_name = logins.groupBy(F.col("server_id").alias("dest_server_id"), F.lower("name").alias("login_key")).agg(F.min("name").alias("by_name"))
+    x = jobs.select("job_id", "source_server_id", "source_database", "dest_server_id", "dest_database").join(users, ["source_server_id", "source_database"])
+    x = x.join(kept, ["dest_server_id", "dest_database", "user_key"], "left").join(by_sid, ["dest_server_id", "sid"], "left")
+    x = x.join(by_name, ["dest_server_id", "login_key"], "left")
+    found = {"kept": "kept", "same sid": "by_sid", "same name": "by_name", "missing": "own"}
+    outcome = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(name)) for name, c in found.items()], F.lit("orphaned"))
+    return x.select("job_id", "principal_id", "principal_name", outcome.alias("outcome"), F.coalesce(*found.values()).alias("login_name"))

@@ -221,3 +221,24 @@ def learn_levels(lines: DataFrame, held_out: Column) -> tuple[DataFrame, DataFra
         F.avg((F.col("rule_level") == F.col("label")).cast("double")).alias("rule_accuracy"),
     )
     return pred.select("run_id", "seq", "predicted_level", "held_out"), ev
+
+
+def error_incidents(errors: DataFrame, minutes: int = 10) -> DataFrame:
+    """Bursts of one error on one server: errors that follow each other within ``minutes`` are one incident.
+
+    ``errors`` has ``server_id``, ``error_number``, ``ts`` and ``run_id``, one row per error. Errors of
+    one run within one minute are counted together first, which never splits an incident, so a server
+    with very many errors sends few rows to the task that joins its bursts.
+    """
+    if minutes < 1:
+        raise ValueError("an incident needs a gap of at least a minute")
+    key = ["server_id", "error_number"]
+    x = errors.groupBy(*key, "run_id", F.date_trunc("minute", F.col("ts")).alias("minute")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*key).orderBy("first", "last", "run_id")
+    reached = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("first") > reached + F.make_dt_interval(mins=F.lit(minutes)))
+    x = x.withColumn("opens", opens.cast("int")).withColumn("incident", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    per_run = x.groupBy(*key, "incident", "run_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    return per_run.groupBy(*key, "incident").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("errors"), F.count(F.lit(1)).alias("runs")).drop("incident")

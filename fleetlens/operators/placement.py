@@ -271,3 +271,25 @@ def distinct_user_files(db_files: DataFrame) -> DataFrame:
     """Distinct user-database files with sizes in bytes."""
     return user_files(db_files).withColumn("size_bytes", F.col("size_pages") * PAGE_BYTES)
 
+
+
+# Names of copy backups end like this, without or with the time of the backup.
+COPY_BACKUP_ENDS = (r"(?i)\.FORCOPY\.bak\z", r"(?i)\.[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{6}\.FORCOPY\.bak\z")
+
+
+def newest_copy_backups(jobs: DataFrame, servers: DataFrame, files: DataFrame, since: Column) -> DataFrame:
+    """For each copy, the newest backup of its source database among the files found in any folder.
+
+    ``files`` has ``folder``, ``file_name`` and ``modified``. A backup is named after its server and
+    database, in any case, and may have a time in its name. Since a database may itself be
+    named like a time, each file is filed under its name with and without that part, and jobs meet
+    files by equality. Ties of the second go to the smaller file name, then the smaller folder.
+    """
+    name = F.col("file_name")
+    stems = F.array_compact(F.array(*[F.when(name.rlike(e), F.lower(F.regexp_replace(name, e, ""))) for e in COPY_BACKUP_ENDS]))
+    found = files.where(F.col("modified") >= since).select("folder", name, F.unix_seconds("modified").alias("second"), F.explode(stems).alias("stem"))
+    best = found.groupBy("stem").agg(F.min_by(F.struct("file_name", "folder"), F.struct(-F.col("second"), "file_name", "folder")).alias("best"))
+    sources = servers.select(F.col("server_id").alias("source_server_id"), named_backup_prefix(F.col("server_name")).alias("prefix"))
+    wanted = F.lower(F.concat("prefix", F.lit("."), F.translate("source_database", "\\", "_")))
+    x = jobs.select("job_id", "source_server_id", "source_database").join(sources, "source_server_id", "left").withColumn("stem", wanted)
+    return x.join(best, "stem", "left").select("job_id", "best.file_name", "best.folder")

@@ -282,3 +282,27 @@ SELECT DISTINCT j.job_id, p.principal_name, p.permission_name, p.state_desc, p.c
        ELSE 'ok' END AS outcome
 FROM copy_jobs j JOIN perm p ON p.server_id = j.dest_server_id AND p.database_name = j.dest_database
 """
+
+
+def copy_user_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each copy's source database with the login that can serve them on the destination server."""
+    t = Tables(spark, root)
+    return A.copied_user_logins(t.copy_jobs, t.db_principals)
+
+
+COPY_USER_LOGINS_SQL = "WITH " + _PRINCIPALS_CTE + """,
+server_logins AS (SELECT server_id, name, sid FROM db_principals WHERE database_name IS NULL),
+u AS (SELECT ps.*, dp.sid FROM ps JOIN dp USING (server_id, database_name, principal_id)
+      WHERE ps.type_desc IN ('SQL_USER', 'WINDOWS_USER', 'WINDOWS_GROUP')),
+x AS (SELECT j.job_id, u.principal_id, u.principal_name, u.login_name AS own,
+        (SELECT min(k.login_name) FROM ps k WHERE k.server_id = j.dest_server_id AND k.database_name = j.dest_database
+           AND lower(k.principal_name) = lower(u.principal_name)) AS kept,
+        (SELECT min(name) FROM server_logins l WHERE l.server_id = j.dest_server_id AND l.sid = u.sid) AS by_sid,
+        (SELECT min(name) FROM server_logins l WHERE l.server_id = j.dest_server_id AND lower(l.name) = lower(u.login_name)) AS by_name
+      FROM copy_jobs j JOIN u ON u.server_id = j.source_server_id AND u.database_name = j.source_database)
+SELECT job_id, principal_id, principal_name,
+       CASE WHEN kept IS NOT NULL THEN 'kept' WHEN by_sid IS NOT NULL THEN 'same sid' WHEN by_name IS NOT NULL THEN 'same name'
+            WHEN own IS NOT NULL THEN 'missing' ELSE 'orphaned' END AS outcome,
+       coalesce(kept, by_sid, by_name, own) AS login_name
+FROM x
+"""

@@ -140,3 +140,21 @@ def log_level_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of the learned levels next to the accuracy of the inference rule."""
     _, ev = LG.learn_levels(_lines(spark, root), F.col("seq") % 5 == 0)
     return ev
+
+
+def error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each server's error messages joined into incidents, one per burst of the same error."""
+    lines = Tables(spark, root).op_logs.where((F.col("severity") >= 11) & F.col("server_id").isNotNull() & F.col("message").rlike("^Msg [0-9]"))
+    number = F.regexp_extract("message", "^Msg ([0-9]+)", 1)
+    return LG.error_incidents(LG.distinct_lines(lines).select("server_id", number.alias("error_number"), "ts", "run_id"))
+
+
+ERROR_INCIDENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (run_id, seq) server_id, regexp_extract(message, '^Msg ([0-9]+)', 1) AS error_number, ts, run_id
+           FROM op_logs WHERE severity >= 11 AND server_id IS NOT NULL AND regexp_matches(message, '^Msg [0-9]')),
+g AS (SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 10 MINUTES THEN 0 ELSE 1 END AS opens FROM e
+      WINDOW w AS (PARTITION BY server_id, error_number ORDER BY ts)),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY server_id, error_number ORDER BY ts) AS incident FROM g)
+SELECT server_id, error_number, min(ts) AS started, max(ts) AS ended, count(*) AS errors, count(DISTINCT run_id) AS runs
+FROM i GROUP BY server_id, error_number, incident
+"""

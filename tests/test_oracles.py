@@ -41,6 +41,8 @@ CASES = {
     "changelog_entries": (logs.changelog_entries, logs.CHANGELOG_ENTRIES_SQL),
     "changelog_versions": (logs.changelog_versions, logs.CHANGELOG_VERSIONS_SQL),
     "message_top_approx": (logs.message_top_approx, logs.MESSAGE_TOP_APPROX_SQL),
+    "error_incidents": (logs.error_incidents, logs.ERROR_INCIDENTS_SQL),
+    "copy_user_logins": (access.copy_user_logins, access.COPY_USER_LOGINS_SQL),
     "principals_snapshot": (access.principals_snapshot, access.PRINCIPALS_SNAPSHOT_SQL),
     "orphaned_users": (access.orphaned_users, access.ORPHANED_USERS_SQL),
     "role_memberships": (access.role_memberships, access.ROLE_MEMBERSHIPS_SQL),
