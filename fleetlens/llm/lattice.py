@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,8 @@ from fleetlens.session import ship_package
 FREQUENT = 500_000
 # bytes of words that are segmented at once
 CELLS = 1 << 18
+# bytes from which a word is scored by itself, position by position
+LONG_WORD = 1 << 10
 # text whose words are counted together
 TEXT_BYTES = 4 << 20
 SMOOTHING = 0.1
@@ -42,20 +46,23 @@ def read_vocabulary(path: str | None = None) -> Pieces:
     """Read the pieces of a SentencePiece model; ``path`` defaults to the one in ``TOKENIZER_DIR``.
 
     Only pieces of lower-case ASCII and other letters are used, as texts are lower-cased, and
-    every single byte is a piece too, so any text has a segmentation. The vocabulary lists its
-    pieces from common to rare; a piece starts with a probability in proportion to 1 / (place + 10).
+    every single byte is a piece too, so any text has a segmentation. The scores of a unigram model
+    are log probabilities. Those of a merge vocabulary are whole numbers that count its pieces from
+    common to rare; such a piece starts with a probability in proportion to 1 / (place + 10).
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found: dict[bytes, float] = {}
-    for i in range(model.get_piece_size()):
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
-            piece = model.id_to_piece(i).replace("\u2581", " ").encode()
-            if b" " not in piece[1:] and not any(65 <= b <= 90 for b in piece):
-                found[piece] = 1 / (10 - model.get_score(i))
+    usual = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    places = all(model.get_score(i).is_integer() for i in usual)
+    for i in usual:
+        piece = model.id_to_piece(i).replace("\u2581", " ").encode()
+        if b" " not in piece[1:] and not any(65 <= b <= 90 for b in piece):
+            found[piece] = 1 / (10 - model.get_score(i)) if places else math.exp(model.get_score(i))
+    least = 1e-6 if places else min(found.values())
     for b in range(256):
-        found.setdefault(bytes([b]), 1e-6)
+        found.setdefault(bytes([b]), least)
     sizes = np.array([len(p) for p in found])
     ends = np.cumsum(sizes)
     keys = tokens.hashes(np.frombuffer(b"".join(found), np.uint8), ends - sizes, ends)
@@ -64,21 +71,81 @@ def read_vocabulary(path: str | None = None) -> Pieces:
     return Pieces(keys[order], np.log(weights / weights.sum()), 0.0, int(sizes.max()))
 
 
+def finder(pieces: Pieces) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that tells which of many hashes are those of pieces, and of which ones."""
+    # the first piece for each value of a hash's upper 20 bits, and how many pieces share one
+    upper = (pieces.keys >> np.uint64(44)).astype(np.int64)
+    maybe, begin = np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
+    maybe[upper] = True
+    begin[upper[::-1]] = np.arange(len(upper), dtype=np.int32)[::-1]
+    most = int(np.bincount(upper).max())
+
+    def find(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        upper = (h >> np.uint64(44)).view(np.int64)
+        hit = np.flatnonzero(maybe[upper])
+        wanted, piece = h[hit], begin[upper[hit]]
+        for _ in range(most - 1):
+            piece = np.minimum(piece + (pieces.keys[piece] < wanted), len(pieces.keys) - 1)
+        same = pieces.keys[piece] == wanted
+        return hit[same], piece[same]
+
+    return find
+
+
+def long_word_score(pieces: Pieces, find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], word: np.ndarray) -> float:
+    """Log probability of one word over all its segmentations, in time and memory that follow its length.
+
+    The pieces that end at each byte are looked up for a run of bytes at once; the recursion then
+    takes one step per byte and carries only as many values as the longest piece has bytes.
+    """
+    text = np.concatenate([np.array([0x20], np.uint8), word])
+    forward = [0.0]
+    for i in range(0, len(text), CELLS // 4):
+        stop, low = min(len(text), i + CELLS // 4), max(0, i - pieces.longest + 1)
+        sums, down = tokens.running_sums(text[low:stop])
+        found = []
+        for length in range(1, min(stop, pieces.longest) + 1):
+            begin = np.arange(max(i + 1 - length, 0), stop - length + 1) - low
+            hit, piece = find(tokens.mix((sums[begin + length] - sums[begin]) * down[begin]))
+            found.append(np.stack([begin[hit] + low + length, np.full(len(hit), length), piece]))
+        ends, lengths, piece = np.concatenate(found, axis=1)
+        order = np.argsort(ends, kind="stable")
+        scores, lengths = pieces.scores[piece[order]].tolist(), lengths[order].tolist()
+        borders = np.searchsorted(ends[order], np.arange(i + 1, stop + 2)).tolist()
+        for a, b in pairwise(borders):
+            ways = [forward[-n] + s for n, s in zip(lengths[a:b], scores[a:b], strict=True)]
+            best = max(ways)
+            forward.append(best + math.log(sum([math.exp(w - best) for w in ways])))
+        forward = forward[-pieces.longest :]
+    return forward[-1]
+
+
 def word_scores(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each word, over all its segmentations, by a forward recursion.
 
     ``forward[k]`` is the log of the summed probabilities of all ways to write the first ``k``
     bytes; it gathers, for every piece that ends at ``k``, the piece's score plus ``forward`` at its
-    start. All words advance together. With ``times`` a backward recursion follows, and the second result is
-    how often each piece is expected in ``times`` copies of the words.
+    start. All words advance together, but for very long ones. With ``times`` a backward recursion
+    follows, and the second result is how often each piece is expected in ``times`` copies of the
+    words; very long words are then taken as several words of ``LONG_WORD`` bytes.
     """
+    find = finder(pieces)
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    if len(long):
+        scores, expected = np.zeros(len(starts)), np.zeros(len(pieces.keys))
+        short = np.flatnonzero(ends - starts <= LONG_WORD)
+        if times is None:
+            scores[long] = [long_word_score(pieces, find, data[starts[i] : ends[i]]) for i in long]
+        else:
+            parts = [(i, a) for i in long for a in range(int(starts[i]), int(ends[i]), LONG_WORD)]
+            own, begin = np.array(parts, np.int64).T
+            some, expected = word_scores(pieces, data, begin, np.minimum(begin + LONG_WORD, ends[own]), times[own])
+            scores += np.bincount(own, some, len(starts))
+        if len(short):
+            scores[short], more = word_scores(pieces, data, starts[short], ends[short], None if times is None else times[short])
+            expected = expected + more
+        return scores, expected
     scores, expected = np.zeros(len(starts)), np.zeros(len(pieces.keys))
-    # the first piece for each value of a hash's upper 20 bits, and how many pieces share one
-    upper = (pieces.keys >> np.uint64(44)).astype(np.int64)
-    maybe, begin = np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
-    maybe[upper] = True
-    begin[upper[::-1]] = np.arange(len(upper), dtype=np.int32)[::-1]
-    most = int(np.bincount(upper).max())
     # words of like length together, the longest first; each is a column with a space on top
     order, i = np.argsort(starts - ends, kind="stable"), 0
     while i < len(order):
@@ -97,13 +164,7 @@ def word_scores(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.n
             active = int(np.searchsorted(-size, -k, "right"))
             for length in range(1, min(k, pieces.longest) + 1):
                 h = tokens.mix((sums[k, :active] - sums[k - length, :active]) * down[k - length])
-                upper = (h >> np.uint64(44)).view(np.int64)
-                hit = np.flatnonzero(maybe[upper])
-                wanted, piece = h[hit], begin[upper[hit]]
-                for _ in range(most - 1):
-                    piece = np.minimum(piece + (pieces.keys[piece] < wanted), len(pieces.keys) - 1)
-                same = pieces.keys[piece] == wanted
-                hit, piece = hit[same], piece[same]
+                hit, piece = find(h)
                 if len(hit):
                     forward[k, hit] = np.logaddexp(forward[k, hit], forward[k - length, hit] + pieces.scores[piece])
                     if times is not None:
