@@ -120,22 +120,20 @@ def match_volume(files: DataFrame, volumes: DataFrame) -> DataFrame:
     """Give each file the same server's volume whose name is the longest prefix of its path.
 
     Prefixes compare ignoring case; equally long names resolve to the smallest. Files with no
-    matching volume keep NULL. The join is on the server, with the prefix test as a residual
-    condition, and the choice is an aggregate over the join's own partitioning.
+    matching volume keep NULL. Volume names end with a backslash, so only the path's parent folders can
+    match: each path is cut into these, and they meet the volumes by equality. The files of a
+    server with very many volumes are thus never paired with all of them.
     """
-    vols = normalized_volumes(volumes).select(
-        F.col("server_id").alias("__vs"), "volume_name", F.col("free_bytes").alias("volume_free_bytes"),
-        F.lower(F.col("volume_name")).alias("__vl"),
-    )
-    joined = files.join(
-        vols, (files["server_id"] == vols["__vs"]) & F.lower(files["physical_name"]).startswith(vols["__vl"]), "left"
-    )
-    key = [c for c in files.columns]
-    pick = F.min_by(
-        F.struct("volume_name", "volume_free_bytes"),
-        F.struct(F.when(F.col("volume_name").isNull(), 1).otherwise(0), -F.length("volume_name"), "volume_name"),
-    )
-    return joined.groupBy(*key).agg(pick.alias("__v")).select(*key, "__v.volume_name", "__v.volume_free_bytes")
+    name = F.struct("volume_name", F.col("free_bytes").alias("volume_free_bytes"))
+    vols = normalized_volumes(volumes).groupBy(F.col("server_id").alias("__vs"), F.lower("volume_name").alias("__vl")).agg(F.min(name).alias("__v"))
+    parts = F.split(F.lower(F.col("physical_name")), r"\\")
+    parents = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "\\"), F.lit("\\")))
+    # a file without any folder in its path keeps one row, without a parent
+    key = list(files.columns)
+    x = files.select("*", F.explode_outer(F.when(F.size(parts) > 1, parents)).alias("__parent"))
+    joined = x.join(vols, (x["server_id"] == vols["__vs"]) & (x["__parent"] == vols["__vl"]), "left")
+    longest = F.max_by("__v", F.when(F.col("__v").isNotNull(), F.length("__parent")))
+    return joined.groupBy(*key).agg(longest.alias("__v")).select(*key, "__v.volume_name", "__v.volume_free_bytes")
 
 
 def volumes_in_use(db_files: DataFrame, volumes: DataFrame) -> DataFrame:

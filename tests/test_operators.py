@@ -361,3 +361,25 @@ def test_shrink_commands_are_written_in_rank_order(spark, scratch):
     lines = [r.value for r in spark.read.text(scratch + "/commands/server_id=7").collect()]
     assert lines == ["USE [a];DBCC SHRINKFILE([log],1)",
                      "USE [b]]x];DBCC SHRINKFILE([data],1,NOTRUNCATE);DBCC SHRINKFILE([data],1,TRUNCATEONLY);"]
+
+
+def test_volume_with_the_longest_name_that_holds_the_file(spark):
+    volumes = spark.createDataFrame(
+        [(1, "D:", 5), (1, "d:\\Mnt\\data", 6), (1, "D:\\mnt\\DATA\\", 7), (2, "D:\\", 8), (1, "E:\\x\\", 9)], "server_id bigint, name string, free_bytes bigint")
+    paths = ["D:\\a.mdf", "D:\\MNT\\data\\a.mdf", "D:\\mnt\\data2\\a.mdf", "d:\\mnt\\data", "E:\\a.mdf", "a.mdf", "", None, "D:\\\\a.mdf"]
+    files = spark.createDataFrame([(1, i, p) for i, p in enumerate(paths)], "server_id bigint, file_id int, physical_name string")
+    got = {r.file_id: (r.volume_name, r.volume_free_bytes) for r in C.match_volume(files, volumes).collect()}
+    disk, none = ("D:\\", 5), (None, None)
+    assert got == {0: disk, 1: ("D:\\mnt\\DATA\\", 7), 2: disk, 3: disk, 4: none, 5: none, 6: none, 7: none, 8: disk}
+
+
+def test_newest_backup_of_a_copy_among_files(spark):
+    """File names are made up for the test; one database is named like another's backup time."""
+    jobs = spark.createDataFrame([(1, 1, "Db"), (2, 1, "Db.2026-04-01-000000"), (3, 9, "Db"), (4, 1, "x\\y")], "job_id bigint, source_server_id bigint, source_database string")
+    servers = spark.createDataFrame([(1, " H\\I,1433 ")], "server_id bigint, server_name string")
+    files = spark.createDataFrame([
+        ("f", "h_i.db.FORCOPY.bak", "2026-03-05 10:00:00.9"), ("e", "H_I.DB.2026-04-01-000000.forcopy.BAK", "2026-03-05 10:00:00.1"),
+        ("f", "H_I.Db.2026-04-0x-000000.FORCOPY.bak", "2026-05-01 00:00:00"), ("f", "H_I.x_y.FORCOPY.bak", "2026-02-01 00:00:00")], "folder string, file_name string, t string")
+    got = P.newest_copy_backups(jobs, servers, files.select("folder", "file_name", F.to_timestamp("t").alias("modified")), F.to_timestamp(F.lit("2026-03-01")))
+    stamped = ("H_I.DB.2026-04-01-000000.forcopy.BAK", "e")
+    assert {r.job_id: (r.file_name, r.folder) for r in got.collect()} == {1: stamped, 2: stamped, 3: (None, None), 4: (None, None)}
