@@ -151,6 +151,11 @@ def resolve_permissions(grants: DataFrame, principals: DataFrame, securables: Da
     )
 
 
+def lost_column() -> Column:
+    """Whether a resolved grant is on a column whose name is not known; without it the grant would cover the whole object."""
+    return (F.col("class_desc") == "OBJECT_OR_COLUMN") & (F.col("minor_id") > 0) & F.col("column_name").isNull()
+
+
 def _ident(col: Column) -> Column:
     """A name inside brackets: ``]`` doubled."""
     return F.replace(col, F.lit("]"), F.lit("]]"))
@@ -273,7 +278,7 @@ def replay_check(jobs: DataFrame, permissions: DataFrame, securables: DataFrame)
                     F.col("source_database").alias("database_name")).join(p, ["dest_server_id", "dest_database"])
     j = j.withColumns({"lk_class": F.col("class_desc"), "lname": F.lower("securable_name"), "lcolumn": F.lower("column_name")})
     j = j.join(names, target, "left").join(columns, [*target, "lcolumn"], "left")
-    no_column = (F.col("class_desc") == "OBJECT_OR_COLUMN") & (F.col("minor_id") > 0) & F.col("column_name").isNull()
+    no_column = lost_column()
     outcome = (F.when(F.col("securable_class").isNull() | F.col("securable_name").isNull() | no_column, "unresolved")
                .when(F.col("class_desc").isin("DATABASE", "DATABASE_PRINCIPAL"), "ok")
                .when(F.col("has_name").isNull(), "missing")

@@ -215,17 +215,18 @@ WHERE l.database_name IS NULL AND NOT l.is_fixed_role AND NOT starts_with(l.name
 
 
 def unresolved_permissions(spark: SparkSession, root: str) -> DataFrame:
-    """Permission rows whose securable class or name cannot be resolved, which a replay would fail on.
+    """Permission rows whose securable or column cannot be resolved, which a replay would get wrong.
 
-    These are grants on objects that no longer exist or whose id names several securables.
+    These are grants on objects or columns that no longer exist or whose id names several.
     """
     t = Tables(spark, root)
     perms = A.resolve_permissions(t.perm_grants, t.db_principals, t.securables)
-    return perms.where(F.col("securable_class").isNull() | F.col("securable_name").isNull())
+    return perms.where(F.col("securable_class").isNull() | F.col("securable_name").isNull() | A.lost_column())
 
 
 UNRESOLVED_PERMISSIONS_SQL = "WITH " + _PRINCIPALS_CTE + "," + _PERMS_CTE + """
 SELECT * FROM perm WHERE securable_class IS NULL OR securable_name IS NULL
+  OR (class_desc = 'OBJECT_OR_COLUMN' AND minor_id > 0 AND column_name IS NULL)
 """
 
 
