@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ PARAGRAPH_END = r"(?<=\n)"
 SECTION_END = r"^[01]"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _digest(digests: Column) -> Column:
+    return F.sha2(F.array_join(digests, "").cast("binary"), 256)
+
+
+def _between(items: Column, start: Column, end: Column) -> Column:
+    return F.slice(items, start + 1, end - start)
+
+
 def _pieces(phrase: Column) -> Column:
     """The phrase as an array of one, or of several pieces if it is long.
 
@@ -37,22 +52,29 @@ def merkle_tree(text: Column) -> Column:
     phrases are cut into pieces, which count as phrases. No
     character is left out, so roots are equal exactly if texts are. Sections end at paragraphs
     chosen by their own digest: text put in or taken out moves no later section's borders, so all
-    sections but the edited ones keep their digests.
+    sections but the edited ones keep their digests. Section ``i`` holds the paragraphs from number
+    ``borders[i]`` up to ``borders[i + 1]``, counted from 0.
     """
     lines = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
     phrases = F.transform(lines, lambda p: F.flatten(F.transform(F.split(p, PHRASE_END), _pieces)))
     phrases = F.transform(phrases, lambda p: F.transform(p, lambda s: F.sha2(s.cast("binary"), 256)))
 
-    def upper(levels: Column) -> Column:
-        paragraphs = F.transform(levels, lambda p: F.sha2(F.array_join(p, "").cast("binary"), 256))
-        # digests in a row, with a mark behind those that end a section
-        marked = F.array_join(F.transform(paragraphs, lambda d: F.when(d.rlike(SECTION_END), F.concat(d, F.lit("|"))).otherwise(d)), "")
-        sections = F.transform(F.filter(F.split(marked, r"\|"), lambda s: s != ""), lambda s: F.sha2(s.cast("binary"), 256))
-        return F.struct(F.flatten(levels).alias("phrases"), paragraphs.alias("paragraphs"), sections.alias("sections"))
+    def upper(paragraphs: Column) -> Column:
+        ends = F.transform(paragraphs, lambda d, i: F.when(d.rlike(SECTION_END) | (i == F.size(paragraphs) - 1), i + 1))
+        borders = F.concat(F.array(F.lit(0)), F.filter(ends, lambda i: i.isNotNull()))
+        return _let(borders, lambda b: F.struct(
+            paragraphs.alias("paragraphs"),
+            b.alias("borders"),
+            F.transform(F.slice(b, F.lit(2), F.size(b)), lambda end, i: _digest(_between(paragraphs, F.get(b, i), end))).alias("sections"),
+        ))
+
+    def tree(levels: Column) -> Column:
+        return _let(_let(F.transform(levels, _digest), upper), lambda t: F.struct(
+            F.flatten(levels).alias("phrases"), t["paragraphs"].alias("paragraphs"), t["borders"].alias("borders"),
+            t["sections"].alias("sections"), _digest(t["sections"]).alias("root"),
+        ))
 
-    # one-element arrays give a name to a value that is used several times
-    tree = F.transform(F.array(phrases), upper)[0]
-    return F.transform(F.array(tree), lambda t: t.withField("root", F.sha2(F.array_join(t["sections"], "").cast("binary"), 256)))[0]
+    return _let(phrases, tree)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,9 +84,57 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a["root"] == b["root"], 1.0).otherwise(2.0 * common / total)
 
 
-def edited_paragraphs(a: Column, b: Column) -> Column:
-    """Numbers, from 0, of the paragraphs of ``a`` that ``b`` has not; none if the roots are equal.
+def _unequal_part(a: Column, b: Column) -> Column:
+    """Where two different arrays differ: from ``start`` to ``a_end`` in ``a`` and to ``b_end`` in ``b``."""
+
+    def common(x: Column, y: Column) -> Column:
+        return F.array_position(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), False).cast("int") - 1
+
+    def ends(start: Column) -> Column:
+        # what both have in common at the end must not reach into the common start
+        same = F.least(common(F.reverse(a), F.reverse(b)), F.size(a) - start, F.size(b) - start)
+        return _let(same, lambda n: F.struct(start.alias("start"), (F.size(a) - n).alias("a_end"), (F.size(b) - n).alias("b_end")))
+
+    return _let(common(a, b), ends)
+
+
+def _unequal_places(a: Column, b: Column, part: Column) -> Column:
+    """Numbers of the items that differ in a part that is equally long in both arrays."""
+    return F.filter(F.sequence(part["start"], part["a_end"] - 1), lambda i: F.get(a, i) != F.get(b, i))
+
+
+def edits(a: Column, b: Column) -> Column:
+    """Where the text of tree ``b`` differs from that of ``a``, as an array in the order of the text.
+
+    An edit says that from paragraph ``at`` of ``a`` on (counted from 0), ``old`` paragraphs gave way
+    to ``new`` paragraphs of ``b``; all others are equal, in the same order. Moved, inserted and repeated
+    paragraphs are edits too. Equal roots end the search at once. Below them, sections are compared in order, and paragraphs
+    only in sections that differ. A part that is equally long in both is compared place by place, any other
+    counts as one edit from its first difference to its last. The work grows with the number of paragraphs.
     """
-    gone = F.array_except(a["paragraphs"], b["paragraphs"])
-    numbered = F.transform(a["paragraphs"], lambda d, i: F.when(F.array_contains(gone, d), i))
-    return F.when(a["root"] == b["root"], F.array().cast("array<int>")).otherwise(F.filter(numbered, lambda i: i.isNotNull()))
+
+    def edit(at: Column, old: Column, new: Column) -> Column:
+        return F.struct(at.alias("at"), old.alias("old"), new.alias("new"))
+
+    def branch(a_from: Column, a_to: Column, b_from: Column, b_to: Column) -> Column:
+        own = F.struct(_between(a["paragraphs"], a_from, a_to).alias("a"), _between(b["paragraphs"], b_from, b_to).alias("b"))
+
+        def inside(x: Column) -> Column:
+            return _let(_unequal_part(x["a"], x["b"]), lambda p: F.when(
+                p["a_end"] == p["b_end"],
+                F.transform(_unequal_places(x["a"], x["b"], p), lambda i: edit(a_from + i, F.lit(1), F.lit(1))),
+            ).otherwise(F.array(edit(a_from + p["start"], p["a_end"] - p["start"], p["b_end"] - p["start"]))))
+
+        return _let(own, inside)
+
+    def border(tree: Column, i: Column) -> Column:
+        return F.get(tree["borders"], i)
+
+    found = _let(_unequal_part(a["sections"], b["sections"]), lambda p: F.when(
+        p["a_end"] == p["b_end"],
+        F.flatten(F.transform(
+            _unequal_places(a["sections"], b["sections"], p),
+            lambda i: branch(border(a, i), border(a, i + 1), border(b, i), border(b, i + 1)),
+        )),
+    ).otherwise(branch(border(a, p["start"]), border(a, p["a_end"]), border(b, p["start"]), border(b, p["b_end"]))))
+    return F.when(a["root"] == b["root"], F.array().cast("array<struct<at:int,old:int,new:int>>")).otherwise(found)

@@ -70,13 +70,44 @@ def test_merkle_roots_and_edits(spark):
     a, b = fingerprints.merkle_tree(F.col("a")), fingerprints.merkle_tree(F.col("b"))
     x = frame.select(a.alias("a"), b.alias("b")).select(
         (F.col("a.root") == F.col("b.root")).alias("same"), fingerprints.likeness(F.col("a"), F.col("b")).alias("near"),
-        fingerprints.edited_paragraphs(F.col("a"), F.col("b")).alias("edits"))
+        fingerprints.edits(F.col("a"), F.col("b")).alias("edits"))
     first, empty, spaces, same = x.collect()
-    assert (first.same, first.edits) == (False, [7]) and 0.9 < first.near < 1
+    assert (first.same, first.edits) == (False, [(7, 1, 1)]) and 0.9 < first.near < 1
     assert (empty.same, empty.near, empty.edits) == (True, 1.0, [])
     assert not spaces.same and (same.same, same.near) == (True, 1.0)
 
 
+def test_edits_name_moved_inserted_and_repeated_paragraphs(spark):
+    lines = [f"Line {i}." for i in range(60)]
+    cases = [
+        ([*lines[:20], lines[21], lines[20], *lines[22:]], [(20, 1, 1), (21, 1, 1)]),
+        ([*lines[:30], "New.", *lines[30:]], [(30, 0, 1)]),
+        ([*lines[:41], *lines[40:]], [(41, 0, 1)]),
+        ([*lines[:5], *lines[6:]], [(5, 1, 0)]),
+    ]
+    texts = [("\n".join(lines), "\n".join(b)) for b, _ in cases]
+    rng = np.random.default_rng(7)
+    for _ in range(150):
+        a = [str(i) for i in rng.integers(0, 12, rng.integers(1, 50))]
+        b = list(a)
+        for _ in range(rng.integers(0, 4)):
+            at = int(rng.integers(0, len(b) + 1))
+            b[at : at + int(rng.integers(0, 3))] = [str(i) for i in rng.integers(0, 12, rng.integers(0, 3))]
+        texts.append(("\n".join(a), "\n".join(b)))
+    a, b = fingerprints.merkle_tree(F.col("a")), fingerprints.merkle_tree(F.col("b"))
+    trees = rows_frame(spark, texts, "a string, b string").select("a", "b", a.alias("x"), b.alias("y"))
+    got = {(r.a, r.b): [tuple(e) for e in r.edits] for r in trees.select("a", "b", fingerprints.edits(F.col("x"), F.col("y")).alias("edits")).collect()}
+    assert [got[t] for t in texts[:4]] == [e for _, e in cases]
+    for (old, new), found in got.items():
+        # each edit put in its place turns one text into the other
+        own, other, made, at = re.split(r"(?<=\n)", old), re.split(r"(?<=\n)", new), [], 0
+        for start, gone, put in found:
+            made += own[at:start]
+            made += other[len(made) : len(made) + put]
+            at = start + gone
+        assert made + own[at:] == other and (old == new) == (not found)
+
+
 def test_merkle_leaves_in_text_without_marks(spark):
     rng = np.random.default_rng(8)
     spaced, blob = made_up(rng, "abcdefghij", 1200), made_up(rng, "abcdefghij0123", 1200).replace(" ", "")
