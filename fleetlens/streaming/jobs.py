@@ -20,6 +20,7 @@ from fleetlens.operators import logs as LG
 from fleetlens.operators import metrics as M
 from fleetlens.operators import sessions as S
 from fleetlens.session import shared_dir, ship_package
+from fleetlens.streaming.blocks import BLOCKS_SCHEMA, LINES_SCHEMA, OUTPUT_SCHEMA, RetainedBlocks
 from fleetlens.streaming.runner import prefer_rocksdb, start
 from fleetlens.streaming.sinks import BatchLog
 from fleetlens.streaming.snapshots import DELTA_SCHEMA, SnapshotDeltas
@@ -188,46 +189,40 @@ def reloading_items_stream(stream: DataFrame, servers: DataFrame, definitions: C
     return start(snapshot_counts(stream), checkpoint, every=every, output_mode="update", foreach_batch=handle)
 
 
-def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, checkpoint: str,
-                          max_level: str = "DETAILED", every: str | None = None) -> StreamingQuery:
-    """Distinct lines with effective levels up to a threshold, and retained blocks of the runs touched.
+def log_processing_stream(stream: DataFrame, lines_out: str, blocks_out: str, checkpoint: str, max_level: str = "DETAILED",
+                          every: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Distinct lines with effective levels up to a threshold, and the retained blocks that they change.
 
     Of a line above the threshold only a retain or flush marker is kept, which still opens or ends a
-    block. Kept lines are appended per batch, filed by run-id range; blocks of every run that received
-    lines are recomputed from that run's lines so far, reading only the ranges of those runs, so a
-    block spanning batches comes out whole.
+    block. Each run's lines are streaming state, so a batch reads its own lines and the blocks that they
+    belong to, in whatever order lines arrive. Lines without a number have no place in a run and are left out.
     """
     prefer_rocksdb(stream)
-    lines_log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                                    "is_retain boolean, is_flush boolean", range_key="run_id")
-    blocks_log = BatchLog(blocks_out, "run_id bigint, start_seq bigint, end_seq bigint, line_count bigint, text string, "
-                                      "flush_ts timestamp_ntz, complete boolean")
+    ship_package(stream.sparkSession)
+    lines_log = BatchLog(lines_out, LINES_SCHEMA)
+    write_blocks = _keyed_writer(BatchLog(blocks_out, BLOCKS_SCHEMA), ["run_id", "start_seq"], compact_every)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        lines = df.withColumn("level", LG.infer_level(F.col("level"), F.col("message")))
-        shown = LG.up_to(max_level)
-        kept = lines.where(shown | F.col("is_retain") | F.col("is_flush")).withColumn("message", F.when(shown, F.col("message")))
-        lines_log.write(kept.select("run_id", "seq", "ts", "level", "message", "is_retain", "is_flush"), batch_id)
-        runs = df.select("run_id").distinct()
-        seen = lines_log.read_keys(spark, runs, upto=batch_id).drop("batch")
-        blocks_log.write(LG.log_blocks(seen, shown), batch_id)
+        # both outputs come from one pass over the state
+        df = df.persist()
+        lines_log.write(df.where("line is not null").select("run_id", "line.*"), batch_id)
+        write_blocks(df.where("block is not null").select("run_id", "block.*"), batch_id)
+        df.unpersist()
 
-    return start(stream.dropDuplicates(LG.LINE_KEY), checkpoint, every=every, foreach_batch=handle)
+    shown = LG.up_to(max_level)
+    lines = stream.where("seq is not null").withColumn("level", LG.infer_level(F.col("level"), F.col("message")))
+    lines = lines.where(shown | F.col("is_retain") | F.col("is_flush")).select(
+        "run_id", "seq", "ts", "level", F.when(shown, F.col("message")).alias("message"), "is_retain", "is_flush",
+        F.when(shown, F.coalesce("message", F.lit(""))).alias("text"))
+    changes = lines.groupBy("run_id").transformWithState(RetainedBlocks(), _parse_datatype_string(OUTPUT_SCHEMA), "Update", "None")
+    return start(changes, checkpoint, every=every, output_mode="update", foreach_batch=handle)
 
 
 def current_blocks(spark: SparkSession, blocks_out: str) -> DataFrame:
-    """Blocks with text of every run as last recomputed, by the latest batch that touched the run."""
-    log = BatchLog(blocks_out, "run_id bigint, start_seq bigint, end_seq bigint, line_count bigint, text string, "
-                               "flush_ts timestamp_ntz, complete boolean")
-    rows = log.read_all(spark)
-    last = rows.groupBy("run_id").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["run_id", "batch"], "left_semi").where("line_count > 0").drop("batch")
+    """Blocks with text of every run, each as it was last put out."""
+    return BatchLog(blocks_out, BLOCKS_SCHEMA).latest(spark, ["run_id", "start_seq"]).where("line_count > 0")
 
 
 def kept_lines(spark: SparkSession, lines_out: str, max_level: str = "DETAILED") -> DataFrame:
     """Lines of a log-processing stream at or below the threshold level."""
-    log = BatchLog(lines_out, "run_id bigint, seq bigint, ts timestamp_ntz, level string, message string, "
-                              "is_retain boolean, is_flush boolean", range_key="run_id")
-    rows = log.read_all(spark).drop("batch")
-    return rows.where(LG.up_to(max_level))
+    return BatchLog(lines_out, LINES_SCHEMA).read_all(spark).drop("batch").where(LG.up_to(max_level))

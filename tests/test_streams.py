@@ -2,15 +2,17 @@
 
 import datetime
 import os
+import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import logs as LG
 from fleetlens.plans import fleet, logs, streams
 from fleetlens.sources.tables import SCHEMAS, read_stream, read_table
 from fleetlens.streaming import jobs as J
+from fleetlens.streaming.blocks import PAGE, RetainedBlocks
 from fleetlens.streaming.sinks import BatchLog
 from tests.oracle import rows_of_spark
 
@@ -85,6 +87,83 @@ def test_log_processing_blocks_equal_batch(spark, chunked, tmp_path):
     assert J.kept_lines(spark, out[0], "PROGRESS").count() == lines.where("level = 'PROGRESS'").count()
 
 
+class _State:
+    """State of one key, held in memory."""
+
+    def __init__(self):
+        self.values, self.reads = {}, []
+
+    def getValueState(self, *_):
+        return self
+
+    getMapState = getValueState
+
+    def exists(self):
+        return None in self.values
+
+    def get(self):
+        return self.values[None]
+
+    def update(self, value):
+        self.values[None] = value
+
+    def getValue(self, key):
+        self.reads.append(key[0])
+        return self.values[key]
+
+    def updateValue(self, key, value):
+        self.values[key] = value
+
+
+def _blocks_in_order(lines):
+    """Blocks of a run's lines by one pass in the order of the lines."""
+    found, block = [], None
+    for seq in sorted(lines):
+        text, retain, flush = lines[seq]
+        if block is None and retain and not flush:
+            block = [seq, seq, [], False]
+        if block is not None:
+            block[1], block[3] = seq, flush
+            block[2] += [] if text is None else [text]
+            if flush:
+                found.append(block)
+                block = None
+    return {b[0]: (b[1], "\n".join(b[2]), b[3]) for b in [*found, *([block] if block else [])]}
+
+
+def test_blocks_in_any_arrival_order():
+    """Log lines made up for the test; late markers open, end, join and split blocks that were put out before."""
+    for seed in range(60):
+        draw = random.Random(seed)
+        lines = {i * draw.choice([1, 1, 9]): (draw.choice([None, f"l{i}"]), draw.random() < 0.1, draw.random() < 0.08) for i in range(300)}
+        order = draw.sample(sorted(lines), len(lines))
+        job, put_out, once = RetainedBlocks(), {}, []
+        job.init(_State())
+        for part in range(0, len(order), 40):
+            # some lines of the batch before come again
+            batch = [Row(seq=i, ts=None, level=None, message=None, text=lines[i][0], is_retain=lines[i][1], is_flush=lines[i][2]) for i in order[max(0, part - 9) : part + 40]]
+            for row in job.handleInputRows((7,), iter(batch), None):
+                if row.line:
+                    once.append(row.line.seq)
+                else:
+                    put_out[row.block.start_seq] = row.block
+            now = {k: (b.end_seq, b.text, b.complete) for k, b in put_out.items() if b.end_seq is not None}
+            assert now == _blocks_in_order({i: lines[i] for i in order[: part + 40]})
+        assert sorted(once) == sorted(lines)
+
+
+def test_a_new_line_opens_only_its_own_block():
+    """A run of 100 finished blocks, made up for the test."""
+    line = lambda i: Row(seq=i, ts=None, level=None, message="m", text="m", is_retain=i % 1000 == 0, is_flush=i % 1000 == 500)
+    job, state = RetainedBlocks(), _State()
+    job.init(state)
+    assert len([r for r in job.handleInputRows((1,), map(line, range(0, 100_000, 50)), None) if r.block]) == 100
+    state.reads.clear()
+    changed = [r.block for r in job.handleInputRows((1,), iter([line(42_001)]), None) if r.block]
+    assert [(b.start_seq, b.end_seq, b.line_count) for b in changed] == [(42_000, 42_500, 12)]
+    assert {p * PAGE // 1000 for p in state.reads} <= {41, 42}
+
+
 def test_markers_above_the_threshold_still_open_and_end_blocks(spark):
     """Log lines made up for the test."""
     rows = [(1, 1, "DEBUG", "open", True, False), (1, 2, "PROGRESS", "in", False, False), (1, 3, "DEBUG", "end", False, True),
