@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from heapq import heapify, heapreplace
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,30 +106,34 @@ _PLACED_COLS = ["server_id", "database_name", "file_id", "volume_name", "free_af
 def _place_server(files: pd.DataFrame, vols: pd.DataFrame) -> pd.DataFrame:
     """Greedy placement on one server: biggest file first onto the roomiest volume that fits.
 
-    Each choice changes the free space the next one sees, so the loop is sequential within a
-    server; servers are independent.
+    Each choice changes the free space the next one sees, so files are placed one after another;
+    servers are independent. Volumes that accept the same file types share a heap with the roomiest
+    on top, so a file costs about log2(volumes) steps.
     """
     files = files.sort_values(["size_bytes", "database_name", "file_id"], ascending=[False, True, True], kind="stable")
     vols = vols.sort_values("name", kind="stable")
     names = vols["name"].tolist()
-    free = vols["free_bytes"].to_numpy(dtype=np.int64).copy()
-    tags = [set(t) if t is not None else set() for t in vols["tags"]]
+    heaps: dict[tuple[bool, bool, bool], list[tuple[int, int]]] = {}
+    for i, (free, tags) in enumerate(zip(vols["free_bytes"].tolist(), vols["tags"])):
+        tags = set(tags) if tags is not None else set()
+        # what the volume accepts: data files, log files, all others
+        heaps.setdefault((not tags or "D" in tags, not tags or "L" in tags, not tags), []).append((-int(free), i))
+    for heap in heaps.values():
+        heapify(heap)
+    open_to = [[heap for accepts, heap in heaps.items() if accepts[kind]] for kind in range(3)]
     out_vol, out_free, out_err = [], [], []
-    for size, type_code in zip(files["size_bytes"].to_numpy(), files["type_code"].to_numpy()):
-        best = -1
-        for i in range(len(names)):
-            t = tags[i]
-            ok = (not t) or ("D" in t and type_code == 0) or ("L" in t and type_code == 1)
-            if ok and free[i] >= size and (best < 0 or free[i] > free[best]):
-                best = i
-        if best < 0:
+    for size, type_code in zip(files["size_bytes"].tolist(), files["type_code"].tolist()):
+        # equally free volumes follow each other by name
+        best = min(open_to[type_code if type_code in (0, 1) else 2], key=lambda heap: heap[0], default=None)
+        if best is None or not -best[0][0] >= size:
             out_vol.append(None)
             out_free.append(None)
             out_err.append("no volume")
         else:
-            free[best] -= size
-            out_vol.append(names[best])
-            out_free.append(int(free[best]))
+            free, i = best[0]
+            heapreplace(best, (free + int(size), i))
+            out_vol.append(names[i])
+            out_free.append(-free - int(size))
             out_err.append(None)
     return pd.DataFrame({
         "server_id": files["server_id"].to_numpy(),

@@ -26,68 +26,33 @@ def wait_links(snapshots: DataFrame) -> DataFrame:
 
 
 def _blocked_counts(parent: np.ndarray) -> np.ndarray:
-    """Blocked count of every node of a forest of wait graphs where each node waits on at most one.
+    """Blocked count of every node of a forest of wait graphs where each node waits on at most one (-1: none).
 
     A node X blocks every node whose chain of waits reaches X. Off a cycle that is X's subtree
-    in the reversed forest; on a cycle it is the whole component hanging on the cycle. Both take
-    linear time: cycles by walking each chain once, subtree sizes by adding sizes from the
-    deepest nodes up.
+    in the reversed forest; on a cycle it is the whole component hanging on the cycle. All nodes
+    jump along their chains at once, each time twice as far, so a chain of any length takes about
+    log2(length) steps over whole arrays.
     """
     n = len(parent)
-    state = np.zeros(n, dtype=np.int8)
-    on_cycle = np.zeros(n, dtype=bool)
-    for start in range(n):
-        if state[start]:
-            continue
-        walk = []
-        i = start
-        while i != -1 and state[i] == 0:
-            state[i] = 1
-            walk.append(i)
-            i = parent[i]
-        if i != -1 and state[i] == 1:
-            j = i
-            while True:
-                on_cycle[j] = True
-                j = parent[j]
-                if j == i:
-                    break
-        for k in walk:
-            state[k] = 2
-    depth = np.full(n, -1, dtype=np.int64)
-    for start in range(n):
-        if depth[start] >= 0:
-            continue
-        path = []
-        i = start
-        while depth[i] < 0 and not on_cycle[i] and parent[i] != -1:
-            path.append(i)
-            i = parent[i]
-        if depth[i] < 0:
-            depth[i] = 0
-        d = depth[i]
-        for k in reversed(path):
-            d += 1
-            depth[k] = d
-    size = np.ones(n, dtype=np.int64)
-    for i in np.argsort(-depth, kind="stable"):
-        if not on_cycle[i] and parent[i] != -1:
-            size[parent[i]] += size[i]
-    blocked = size - 1
-    seen = np.zeros(n, dtype=bool)
-    for i in np.nonzero(on_cycle)[0]:
-        if seen[i]:
-            continue
-        members = [i]
-        j = parent[i]
-        while j != i:
-            members.append(j)
-            j = parent[j]
-        total = int(size[members].sum())
-        for m in members:
-            seen[m] = True
-            blocked[m] = total - 1
-    return blocked
+    # node n stands for the end of a chain
+    up = np.append(np.where(parent < 0, n, parent), n)
+    # the lowest node within the jump names a cycle once the jump has gone round it
+    far, lowest, reach = up, np.minimum(np.arange(n + 1), up), 1
+    while reach < n and (far < n).any():
+        lowest = np.minimum(lowest, lowest[far])
+        far, reach = far[far], 2 * reach
+    # jumps of n or more end on a cycle, and every node of a cycle is the end of one
+    on_cycle = np.zeros(n + 1, dtype=bool)
+    on_cycle[far] = True
+    on_cycle[n] = False
+    # without the links of the cycles, trees are left
+    size, jump = np.ones(n + 1, dtype=np.int64), np.where(on_cycle, n, up)
+    while (jump < n).any():
+        open_ = jump < n
+        size = size + np.bincount(jump[open_], weights=size[open_], minlength=n + 1).astype(np.int64)
+        jump = jump[jump]
+    whole = np.bincount(lowest[on_cycle], weights=size[on_cycle], minlength=n + 1).astype(np.int64)
+    return np.where(on_cycle, whole[lowest], size)[:n] - 1
 
 
 def _rank_snapshots(pdf: pd.DataFrame) -> pd.DataFrame:
