@@ -124,7 +124,7 @@ def _place_server(files: pd.DataFrame, vols: pd.DataFrame) -> pd.DataFrame:
     out_vol, out_free, out_err = [], [], []
     for size, type_code in zip(files["size_bytes"].tolist(), files["type_code"].tolist()):
         # equally free volumes follow each other by name
-        best = min(open_to[type_code if type_code in (0, 1) else 2], key=lambda heap: heap[0], default=None)
+        best = min(open_to[{0: 0, 1: 1}.get(type_code, 2)], key=lambda heap: heap[0], default=None)
         if best is None or not -best[0][0] >= size:
             out_vol.append(None)
             out_free.append(None)
