@@ -317,6 +317,22 @@ def test_resampling_keeps_text_like_the_target(spark):
     assert quality.classify(docs.limit(0), labels).count() == 0
 
 
+def test_every_good_document_is_target_text(spark, monkeypatch):
+    seen, fit = [], quality.log_ratios
+    monkeypatch.setattr(quality, "log_ratios", lambda docs, target: seen.append(docs.where(target).count()) or fit(docs, target))
+    docs = spark.range(20_600).select(F.col("id").alias("doc_id"), F.concat(F.lit("some good words "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    assert quality.classify(docs, labels).where("kept").count() >= 0.99 * 20_500 and seen == [20_500]
+
+
+def test_no_text_is_scored_by_a_model_that_learned_it(spark):
+    rng = np.random.default_rng(8)
+    docs = rows_frame(spark, [(i, made_up(rng, "abcdefgh", 40), "en", "s", 1) for i in range(40)] + [(99, "$%&* #!$% " * 30, "en", "s", 1)], DOCS)
+    ratios = quality.log_ratios(docs, F.lit(True))
+    weights = {r.doc_id: r.log_weight for r in quality.importance(docs, ratios, ["doc_id"]).collect()}
+    assert weights[99] < 3 * min(w for i, w in weights.items() if i != 99)
+
+
 def test_a_few_insults_in_a_long_good_text_count(spark):
     rng = np.random.default_rng(6)
     # made-up words stand for insults
