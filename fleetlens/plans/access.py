@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import access as A
 from fleetlens.session import run_dir
+from fleetlens.sources.sinks import write_per_key
 from fleetlens.sources.tables import Tables
 
 
@@ -124,14 +125,11 @@ def access_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def write_scripts(statements: DataFrame, path: str) -> None:
     """One script file per database, statements in order, under ``path/server_id=../database_name=..``."""
-    from fleetlens.session import MANY_FILES, settings
-
-    with settings(statements.sparkSession, MANY_FILES):
-        (statements.where(F.col("statement").isNotNull())
-         .repartition("server_id", "database_name")
-         .sortWithinPartitions("server_id", "database_name", "stmt_no")
-         .select("server_id", "database_name", "statement")
-         .write.mode("errorifexists").partitionBy("server_id", "database_name").text(path))
+    ordered = (statements.where(F.col("statement").isNotNull())
+               .repartition("server_id", "database_name")
+               .sortWithinPartitions("server_id", "database_name", "stmt_no")
+               .select("server_id", "database_name", "statement"))
+    write_per_key(ordered, path, ["server_id", "database_name"], "text")
 
 
 def access_script(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as C
-from fleetlens.session import MANY_FILES, run_dir, settings
+from fleetlens.session import run_dir
+from fleetlens.sources.sinks import write_per_key
 from fleetlens.sources.tables import Tables
 
 # Wildcards of the standard placement policy: every volume is allowed, D: and E: hold data
@@ -91,10 +92,10 @@ def write_shrink_commands(taken: DataFrame, path: str) -> None:
     """
     action = C.shrink_plan(taken).select(*C.FILE_KEY, "action")
     use = F.concat(F.lit("USE ["), F.replace("database_name", F.lit("]"), F.lit("]]")), F.lit("];"))
-    with settings(taken.sparkSession, MANY_FILES):
-        (taken.join(action, C.FILE_KEY).withColumn("command", F.concat(use, "action"))
-         .repartition("server_id").sortWithinPartitions("server_id", "volume_name", "rank")
-         .select("server_id", "command").write.mode("errorifexists").partitionBy("server_id").text(path))
+    commands = (taken.join(action, C.FILE_KEY).withColumn("command", F.concat(use, "action"))
+                .repartition("server_id").sortWithinPartitions("server_id", "volume_name", "rank")
+                .select("server_id", "command"))
+    write_per_key(commands, path, ["server_id"], "text")
 
 
 def shrink_to_target(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import access as A
 from fleetlens.plans import access, loads, metrics
 from fleetlens.sources import curated
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.folders import list_files
+from fleetlens.sources.literals import rows_frame
+from fleetlens.sources.sinks import write_per_key
+from fleetlens.sources.tables import Tables, read_table
 
 
 def text_files(root):
@@ -75,3 +79,19 @@ def test_access_load_writes_what_it_reports(spark, sf001, out):
         assert curated.read_current(spark, folder).count() == r.rows_written
         bad = curated.read_current(spark, folder + "_quarantine")
         assert bad.count() == r.rows_quarantined and bad.where(F.col("reason").isNull()).isEmpty()
+
+
+@pytest.mark.parametrize("form", ["text", "parquet"])
+def test_one_file_per_key_and_nothing_else(spark, tmp_path, form):
+    # made-up names with everything that a folder name must escape
+    names = [None, "plain", "a/b", "c=d %41", "it's \"x\"?", "[é] ü\t{z}", *(f"db{i}" for i in range(60))]
+    rows = rows_frame(spark, [(i % 3, name, f"line {i} of {k}") for i, name in enumerate(names) for k in range(3)], "server bigint, name string, line string")
+    if form == "parquet":
+        rows = rows.withColumn("at", F.lit("2026-03-01 12:00:00.123456").cast("timestamp_ntz"))
+    path = str(tmp_path / form)
+    write_per_key(rows.repartition("server", "name").sortWithinPartitions("server", "name", "line"), path, ["server", "name"], form)
+    back = spark.read.format(form).load(path).withColumnsRenamed({"value": "line"}).withColumn("server", F.col("server").cast("bigint"))
+    assert sorted(back.select(rows.columns).collect(), key=str) == sorted(rows.collect(), key=str)
+    assert sum("part-" in file for _, _, files in os.walk(path) for file in files) == len(names)
+    with pytest.raises(FileExistsError):
+        write_per_key(rows, path, ["server", "name"], form)
