@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.sinks import write_per_key
+
 
 def _fs(spark: SparkSession, path: str):
     """Hadoop file system and path object for a table location."""
@@ -59,15 +61,10 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # contiguous key ranges per task: about one file per key, and a key holding many rows is
         # still split over several tasks by the tie-breaking columns
         ties = [c for c in df.columns if c not in partition_by][:2]
-        df = df.repartitionByRange(*partition_by, *ties)
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        from fleetlens.session import MANY_FILES, settings
-
-        with settings(spark, MANY_FILES):
-            w.partitionBy(*partition_by).parquet(f"{path}/v{n:06d}")
+        df = df.repartitionByRange(*partition_by, *ties).sortWithinPartitions(*partition_by)
+        write_per_key(df, f"{path}/v{n:06d}", partition_by, "parquet")
     else:
-        w.parquet(f"{path}/v{n:06d}")
+        df.write.mode("errorifexists").parquet(f"{path}/v{n:06d}")
     return n
 
 
