@@ -236,13 +236,21 @@ def roles_above(members: DataFrame) -> DataFrame:
     return found
 
 
+# principals and grants that one task works on, with all permissions that follow from them
+TASK_ROWS = 100_000
+
+
 def effective_permissions(principals: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """Permissions each database user holds, by grants to itself, to ``public`` or to any role it belongs to.
 
     A denial anywhere beats every grant. ``is_direct`` tells whether a row that gives the resulting
-    state names the user itself.
+    state names the user itself. Rows are dealt over a number of tasks that grows with the tables:
+    sizes of compressed shuffles say little about the memory that the permissions of all users take.
     """
-    users = principals_snapshot(principals).where(~F.col("type_desc").endswith("_ROLE")).select(*DB_KEY, "principal_id")
+    tasks = max(principals.sparkSession.sparkContext.defaultParallelism, (principals.count() + grants.count()) // TASK_ROWS)
+    user, grantee = [*DB_KEY, "principal_id"], [*DB_KEY, "grantee_principal_id"]
+    users = database_principals(principals.repartition(tasks, *user)).where(
+        _ordinary(F.col("name"), F.col("is_fixed_role")) & ~F.col("type_desc").endswith("_ROLE")).select(*user)
     members = members.distinct()
     direct = users.join(members.withColumnRenamed("member_principal_id", "principal_id"), [*DB_KEY, "principal_id"])
     above = direct.join(roles_above(members), [*DB_KEY, "role_principal_id"])
@@ -251,9 +259,9 @@ def effective_permissions(principals: DataFrame, members: DataFrame, grants: Dat
                .union(above.select(*DB_KEY, "principal_id", "above_id")).distinct())
     permission = ["class_desc", "major_id", "minor_id", "permission_name"]
     denied = F.col("state_desc") == "DENY"
-    rows = grants.groupBy(*DB_KEY, "grantee_principal_id", *permission).agg(F.max(denied).alias("denied"))
+    rows = grants.repartition(tasks, *grantee).groupBy(*grantee, *permission).agg(F.max(denied).alias("denied"))
     own = F.col("principal_id") == F.col("grantee_principal_id")
-    held = rows.join(holders, [*DB_KEY, "grantee_principal_id"]).groupBy(*DB_KEY, "principal_id", *permission).agg(
+    held = rows.join(holders.repartition(tasks, *grantee), grantee).repartition(tasks, *user).groupBy(*user, *permission).agg(
         F.max("denied").alias("denied"), F.max(own).alias("own"), F.max(own & F.col("denied")).alias("own_denied"))
     return held.select(*DB_KEY, "principal_id", *permission, F.when(F.col("denied"), "DENY").otherwise("GRANT").alias("state"),
                        F.when(F.col("denied"), F.col("own_denied")).otherwise(F.col("own")).alias("is_direct"))

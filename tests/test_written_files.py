@@ -95,3 +95,10 @@ def test_one_file_per_key_and_nothing_else(spark, tmp_path, form):
     assert sum("part-" in file for _, _, files in os.walk(path) for file in files) == len(names)
     with pytest.raises(FileExistsError):
         write_per_key(rows, path, ["server", "name"], form)
+
+
+def test_permissions_are_dealt_over_more_tasks_as_tables_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(A, "TASK_ROWS", 200, raising=False)
+    t = Tables(spark, sf001)
+    held = A.effective_permissions(t.db_principals, t.role_members, t.perm_grants)
+    assert held.select(F.spark_partition_id()).distinct().count() > 20
