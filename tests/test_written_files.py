@@ -97,6 +97,16 @@ def test_one_file_per_key_and_nothing_else(spark, tmp_path, form):
         write_per_key(rows, path, ["server", "name"], form)
 
 
+def test_listed_files_do_not_pass_through_the_driver(spark, tmp_path):
+    for name in ("a.bak", "x y/é%20.bak", "x y/deep/er/b.bak", "x y/_hidden", ".c.bak", "d/empty"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if name == "d/empty" else name)
+    files = list_files(spark, str(tmp_path))
+    want = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path)).select("path", "modificationTime", "length")
+    assert sorted(map(tuple, files.collect())) == sorted(map(tuple, want.collect())) and files.count() == 3
+    assert not [f for f in files.inputFiles() if f.endswith(".bak")]
+
+
 def test_permissions_are_dealt_over_more_tasks_as_tables_grow(spark, sf001, monkeypatch):
     monkeypatch.setattr(A, "TASK_ROWS", 200, raising=False)
     t = Tables(spark, sf001)
